@@ -1,0 +1,26 @@
+"""Size checks that gate broadcasting and driver-side literals.
+
+A side is broadcast, or its values inlined into a predicate, only after a
+count proves it holds at most a fixed number of rows. Beyond the bound the
+caller takes a shuffle-based plan instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Rows a side may hold to be broadcast or turned into IN-list literals.
+DEFAULT_ROW_BOUND = 100_000
+
+
+def within_rows(df: DataFrame, bound: int = DEFAULT_ROW_BOUND) -> bool:
+    """True when ``df`` has at most ``bound`` rows; reads at most bound + 1 rows."""
+    return df.limit(bound + 1).count() <= bound
+
+
+def bounded_values(df: DataFrame, column: str, bound: int = DEFAULT_ROW_BOUND):
+    """Distinct values of one column as a Python list, or None when over ``bound``."""
+    rows = df.select(column).distinct().limit(bound + 1).collect()
+    if len(rows) > bound:
+        return None
+    return [r[0] for r in rows]
