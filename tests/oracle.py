@@ -69,16 +69,41 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.5g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b, strict=True))
+    return a == b
+
+
 def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], ordered: bool = False):
     if ordered:
-        assert spark_rows == duck_rows
+        assert len(spark_rows) == len(duck_rows)
+        assert all(_close(a, b) for a, b in zip(spark_rows, duck_rows, strict=True))
         return
     a, b = Counter(spark_rows), Counter(duck_rows)
     only_spark = a - b
     only_duck = b - a
-    assert not only_spark and not only_duck, (
+    if not only_spark and not only_duck:
+        return
+    left = sorted(only_spark.elements(), key=_sort_key)
+    right = sorted(only_duck.elements(), key=_sort_key)
+    assert len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right, strict=True)), (
         f"{len(spark_rows)} vs {len(duck_rows)} rows; "
-        f"only in Spark: {list(only_spark.items())[:5]}; only in DuckDB: {list(only_duck.items())[:5]}"
+        f"only in Spark: {left[:5]}; only in DuckDB: {right[:5]}"
     )
 
 

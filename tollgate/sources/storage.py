@@ -133,6 +133,13 @@ class BatchTable:
             .coalesce(1).write.mode("overwrite").text(self._schema_path)
         )
 
+    def exists(self) -> bool:
+        try:
+            self.spark.read.text(self._schema_path).limit(1).collect()
+            return True
+        except Exception:
+            return False
+
     # -- reads and writes -----------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, path: str, df: DataFrame) -> BatchTable:
