@@ -117,6 +117,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._schema: T.StructType | None = None
 
     # -- schema sidecar -------------------------------------------------
     @property
@@ -124,18 +125,24 @@ class BatchTable:
         return f"{self.path}/_schema"
 
     def schema(self) -> T.StructType:
-        text = self.spark.read.text(self._schema_path).first()[0]
-        return T.StructType.fromJson(json.loads(text))
+        """Declared columns, read from the sidecar once per table object."""
+        if self._schema is None:
+            text = self.spark.read.text(self._schema_path).first()[0]
+            self._schema = T.StructType.fromJson(json.loads(text))
+        return self._schema
 
     def _write_schema(self, schema: T.StructType) -> None:
         (
             self.spark.createDataFrame([(schema.json(),)], "value string")
             .coalesce(1).write.mode("overwrite").text(self._schema_path)
         )
+        self._schema = schema
 
     def exists(self) -> bool:
+        if self._schema is not None:
+            return True
         try:
-            self.spark.read.text(self._schema_path).limit(1).collect()
+            self.schema()
             return True
         except Exception:
             return False
@@ -149,10 +156,18 @@ class BatchTable:
         table._write_batch(df, INITIAL_BATCH)
         return table
 
-    def read(self) -> DataFrame:
+    def read(self, with_batch: bool = False) -> DataFrame:
+        """The table's rows in declared column order (plus the batch id when asked)."""
         schema = self.schema()
         full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.StringType(), True)])
-        return self.spark.read.schema(full).parquet(self.path).select(*schema.fieldNames())
+        names = schema.fieldNames() + ([BATCH_COLUMN] if with_batch else [])
+        return self.spark.read.schema(full).parquet(self.path).select(*names)
+
+    def append_or_create(self, df: DataFrame, batch_id: str, **options) -> None:
+        """Append a batch, creating the table from ``df``'s schema on first use."""
+        if not self.exists():
+            BatchTable.create(self.spark, self.path, df.limit(0))
+        self.append(df, batch_id, **options)
 
     def _write_batch(self, df: DataFrame, batch_id: str) -> None:
         (
