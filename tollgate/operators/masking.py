@@ -28,8 +28,21 @@ def register_is_member(spark: SparkSession, memberships: DataFrame) -> None:
     mb.closure(memberships).select(mb.MEMBER, mb.GROUP).createOrReplaceTempView(CLOSURE_VIEW)
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {IS_MEMBER_FUNCTION}(g STRING) RETURNS BOOLEAN "
-        f"RETURN EXISTS (SELECT 1 FROM {CLOSURE_VIEW} c "
-        f"WHERE c.{mb.MEMBER} = {principal_sql()} AND c.{mb.GROUP} = g)"
+        f"RETURN (SELECT count(1) FROM {CLOSURE_VIEW} c "
+        f"WHERE c.{mb.MEMBER} = {principal_sql()} AND c.{mb.GROUP} = g) > 0"
+    )
+
+
+def membership_check_sql(group: str) -> str:
+    """An uncorrelated scalar subquery: is the current caller in ``group``?
+
+    Evaluated once per query and folded into the projection, so the masked
+    table is streamed without any join.
+    """
+    quoted = group.replace("\\", "\\\\").replace("'", "\\'")
+    return (
+        f"((SELECT count(1) FROM {CLOSURE_VIEW} c "
+        f"WHERE c.{mb.MEMBER} = {principal_sql()} AND c.{mb.GROUP} = '{quoted}') > 0)"
     )
 
 
@@ -38,10 +51,8 @@ def masked_view_sql(view: str, source_view: str, columns: list[str], masked_colu
     select = []
     for c in columns:
         if c in masked_columns:
-            group = masked_columns[c].replace("'", "\\'")
-            select.append(
-                f"CASE WHEN {IS_MEMBER_FUNCTION}('{group}') THEN CAST({c} AS STRING) ELSE '******' END AS {c}"
-            )
+            check = membership_check_sql(masked_columns[c])
+            select.append(f"CASE WHEN {check} THEN CAST({c} AS STRING) ELSE '******' END AS {c}")
         else:
             select.append(c)
     return f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {', '.join(select)} FROM {source_view}"

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.operators import membership as mb
+from tollgate.session import checkpoint_dir
 
 # Privilege names a statement may carry; ALL PRIVILEGES stands for all of them.
 PRIVILEGES = ("USAGE", "SELECT", "CREATE", "MODIFY", "READ_METADATA")
@@ -120,6 +121,12 @@ def apply_log(
     return entries_from_latest(latest_actions(statement_privileges(valid)))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint folder, so later plans reuse it."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ancestors(securables: DataFrame) -> DataFrame:
     """(object_key, ancestor_key) for every object and each object above it, itself included."""
     edges = securables.where(F.col("parent_key").isNotNull()).select(
@@ -129,7 +136,7 @@ def ancestors(securables: DataFrame) -> DataFrame:
         F.col(mb.MEMBER).alias("object_key"), F.col(mb.GROUP).alias("ancestor_key")
     )
     own = securables.select("object_key", F.col("object_key").alias("ancestor_key"))
-    return own.unionByName(up).distinct()
+    return materialize(own.unionByName(up).distinct())
 
 
 def database_of(securables: DataFrame, anc: DataFrame) -> DataFrame:
@@ -153,7 +160,7 @@ def user_principals(memberships: DataFrame, principals: DataFrame, user: str | N
     via = groups.select(F.col(mb.MEMBER).alias("username"), F.col(mb.GROUP).alias("principal")).join(
         users, "username", "left_semi"
     )
-    return users.select("username", F.col("username").alias("principal")).unionByName(via).distinct()
+    return materialize(users.select("username", F.col("username").alias("principal")).unionByName(via).distinct())
 
 
 def outcomes(
@@ -161,6 +168,7 @@ def outcomes(
     entries: DataFrame,
     securables: DataFrame,
     subject_col: str = "username",
+    anc: DataFrame | None = None,
 ) -> DataFrame:
     """Per subject, TABLE/VIEW object and audited privilege with any applicable entry: the outcome.
 
@@ -169,7 +177,7 @@ def outcomes(
     ``no_grant`` without an applicable GRANT, ``no_usage`` without a GRANT
     USAGE (or with a DENY USAGE) on the object's database, else ``allowed``.
     """
-    anc = ancestors(securables)
+    anc = anc if anc is not None else ancestors(securables)
     data_objects = securables.where(F.col("object_type").isin(*DATA_OBJECT_TYPES)).select(
         "object_key", "object_type"
     )
@@ -239,6 +247,8 @@ def access_counts(
     """Per TABLE/VIEW object and audited privilege: users allowed, denied, or blocked by usage."""
     ups = user_principals(memberships, principals)
     subjects, weights = principal_profiles(ups, entries)
+    subjects = materialize(subjects)
+    weights = materialize(weights)
     per_profile = outcomes(subjects, entries, securables, subject_col="profile").join(weights, "profile")
     counts = per_profile.groupBy("object_key", "privilege").agg(
         *[

@@ -25,8 +25,9 @@ MISSING_VIEW = "sales.no_such_view"
 
 
 def entries(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Privilege entries from the log, computed once per job and reused by later joins."""
     t = Tables(spark, data_dir)
-    return pv.apply_log(t.grant_log, t.securables, t.principals, as_of=as_of)
+    return pv.materialize(pv.apply_log(t.grant_log, t.securables, t.principals, as_of=as_of))
 
 
 def first_user(principals: DataFrame) -> str | None:
@@ -321,9 +322,10 @@ def revoke_impact(
     before = entries(spark, data_dir)
     after = before.where(~((F.col("principal") == F.lit(principal)) & (F.col("object_key") == F.lit(object_key))))
     subjects = pv.user_principals(t.memberships, t.principals)
+    anc = pv.ancestors(t.securables)
     key = ["username", "object_key", "privilege"]
-    b = pv.outcomes(subjects, before, t.securables).select(*key, F.col("outcome").alias("outcome_before"))
-    a = pv.outcomes(subjects, after, t.securables).select(*key, F.col("outcome").alias("outcome_after"))
+    b = pv.outcomes(subjects, before, t.securables, anc=anc).select(*key, F.col("outcome").alias("outcome_before"))
+    a = pv.outcomes(subjects, after, t.securables, anc=anc).select(*key, F.col("outcome").alias("outcome_after"))
     return (
         b.join(a, key, "full")
         .select(
