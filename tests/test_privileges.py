@@ -18,6 +18,8 @@ CASES = [
     (pp.revoke_impact, pp.REVOKE_IMPACT_SQL),
     (pp.privilege_conflicts, pp.PRIVILEGE_CONFLICTS_SQL),
     (pp.objects_without_entries, pp.OBJECTS_WITHOUT_ENTRIES_SQL),
+    (pp.inactive_users_with_access, pp.INACTIVE_USERS_WITH_ACCESS_SQL),
+    (pp.privilege_drift, pp.PRIVILEGE_DRIFT_SQL),
 ]
 
 
@@ -94,3 +96,17 @@ def test_deny_never_widens_access(spark, sf001):
     }
     assert before.keys() == after.keys()
     assert all(after[k] <= before[k] for k in before)
+
+
+def test_revoke_all_statement_matches_revoke_impact_shortcut(spark, sf001):
+    from pyspark.sql import functions as F
+    from tollgate.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    last = t.grant_log.agg(F.max("issued_ts"), F.max("stmt_id")).first()
+    revoke = pv.revoke_all(spark, "DATABASE", "logistics", "DC_CHAMPS", last[1] + 1,
+                           last[0] + dt.timedelta(seconds=1))
+    after = pv.apply_log(t.grant_log.unionByName(revoke), t.securables, t.principals)
+    before = pp.entries(spark, sf001)
+    shortcut = before.where(~((F.col("principal") == "DC_CHAMPS") & (F.col("object_key") == "logistics")))
+    assert sorted(rows_of_spark(after)) == sorted(rows_of_spark(shortcut))

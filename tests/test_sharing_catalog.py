@@ -99,3 +99,12 @@ def test_anomaly_job_scores_every_trip(spark, sf001):
     trips = Tables(spark, sf001).taxi_trips.select("trip_id").distinct().count()
     assert out.count() == trips
     assert out.where("reason = 'missing_total'").count() > 0
+
+
+def test_use_database_and_ordinal_sort(spark, sf001):
+    cat.describe_database(spark, sf001)
+    cat.use_database(spark, "logistics")
+    assert spark.catalog.currentDatabase() == "logistics"
+    cat.use_database(spark, "default")
+    df = spark.createDataFrame([(1, "b", None), (2, "a", 5), (3, "a", 1)], "x int, y string, z int")
+    assert [r[0] for r in cat.order_by_positions(df, 2, 3).collect()] == [3, 2, 1]

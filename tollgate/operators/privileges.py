@@ -30,6 +30,48 @@ DATA_OBJECT_TYPES = ("TABLE", "VIEW")
 AUDITED_PRIVILEGES = ("SELECT", "MODIFY")
 
 ENTRY_COLUMNS = ["principal", "effect", "privilege", "object_type", "object_key"]
+STATEMENT_SCHEMA = (
+    "stmt_id bigint, issued_ts timestamp, action string, privileges array<string>, "
+    "object_type string, object_key string, principal string, issued_by string"
+)
+
+
+def statement(
+    spark,
+    action: str,
+    privileges: list[str],
+    object_type: str,
+    object_key: str,
+    principal: str,
+    stmt_id: int,
+    issued_ts,
+    issued_by: str = "",
+) -> DataFrame:
+    """One GRANT, DENY or REVOKE statement as a log row, to append to a statement log.
+
+    ``REVOKE ALL PRIVILEGES ON <type> <object> FROM <principal>`` is
+    ``statement(spark, "REVOKE", ["ALL PRIVILEGES"], ...)``.
+    """
+    if action not in ("GRANT", "DENY", "REVOKE"):
+        raise ValueError(f"unknown action {action!r}")
+    return spark.createDataFrame(
+        [(stmt_id, issued_ts, action, list(privileges), object_type, object_key, principal, issued_by)],
+        STATEMENT_SCHEMA,
+    )
+
+
+def grant(spark, privileges, object_type, object_key, principal, stmt_id, issued_ts, issued_by=""):
+    return statement(spark, "GRANT", privileges, object_type, object_key, principal, stmt_id, issued_ts, issued_by)
+
+
+def deny(spark, privileges, object_type, object_key, principal, stmt_id, issued_ts, issued_by=""):
+    return statement(spark, "DENY", privileges, object_type, object_key, principal, stmt_id, issued_ts, issued_by)
+
+
+def revoke_all(spark, object_type, object_key, principal, stmt_id, issued_ts, issued_by=""):
+    return statement(
+        spark, "REVOKE", [ALL_PRIVILEGES], object_type, object_key, principal, stmt_id, issued_ts, issued_by
+    )
 
 
 def classify(grant_log: DataFrame, securables: DataFrame, principals: DataFrame) -> DataFrame:

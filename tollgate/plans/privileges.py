@@ -48,10 +48,11 @@ def grant_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _entries_sql(as_of: str | None = None, extra_where: str = "") -> str:
+def _entries_sql(as_of: str | None = None, extra_where: str = "", p: str = "") -> str:
+    """CTEs ending in ``{p}entries``: the entries left after replaying valid statements."""
     when = f"AND g.issued_ts <= TIMESTAMPTZ '{as_of}'" if as_of else ""
     return f"""
-valid AS (
+{p}valid AS (
   SELECT g.stmt_id, g.issued_ts, g.action, g.principal, g.object_key, s.object_type, g.privileges
   FROM grant_log g
   JOIN securables s ON s.object_key = g.object_key AND s.object_type = g.object_type
@@ -61,27 +62,27 @@ valid AS (
     AND EXISTS (SELECT 1 FROM principals p WHERE p.principal_name = g.principal)
     {when} {extra_where}
 ),
-sp AS (
+{p}sp AS (
   SELECT DISTINCT stmt_id, issued_ts, action, principal, object_key, object_type,
     unnest(flatten(list_transform(privileges, lambda x: CASE WHEN upper(x) = 'ALL PRIVILEGES'
       THEN ['USAGE', 'SELECT', 'CREATE', 'MODIFY', 'READ_METADATA'] ELSE [upper(x)] END))) AS privilege
-  FROM valid
+  FROM {p}valid
 ),
-g_last AS (
+{p}g_last AS (
   SELECT *, row_number() OVER (PARTITION BY principal, object_key, privilege
                                ORDER BY issued_ts DESC, stmt_id DESC) AS rn
-  FROM sp WHERE action IN ('GRANT', 'REVOKE')
+  FROM {p}sp WHERE action IN ('GRANT', 'REVOKE')
 ),
-d_last AS (
+{p}d_last AS (
   SELECT *, row_number() OVER (PARTITION BY principal, object_key, privilege
                                ORDER BY issued_ts DESC, stmt_id DESC) AS rn
-  FROM sp WHERE action IN ('DENY', 'REVOKE')
+  FROM {p}sp WHERE action IN ('DENY', 'REVOKE')
 ),
-entries AS (
-  SELECT principal, 'GRANT' AS effect, privilege, object_type, object_key FROM g_last
+{p}entries AS (
+  SELECT principal, 'GRANT' AS effect, privilege, object_type, object_key FROM {p}g_last
   WHERE rn = 1 AND action = 'GRANT'
   UNION ALL
-  SELECT principal, 'DENY' AS effect, privilege, object_type, object_key FROM d_last
+  SELECT principal, 'DENY' AS effect, privilege, object_type, object_key FROM {p}d_last
   WHERE rn = 1 AND action = 'DENY'
 )"""
 
@@ -379,3 +380,65 @@ SELECT object_key, object_type, owner FROM securables s
 WHERE object_type IN ('TABLE', 'VIEW', 'FUNCTION')
   AND NOT EXISTS (SELECT 1 FROM entries e WHERE e.object_key = s.object_key)
 """
+
+
+def inactive_users_with_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inactive user principals still allowed to read or modify a table or view, for access reviews."""
+    t = Tables(spark, data_dir)
+    inactive = t.principals.where((F.col("kind") == "USER") & ~F.col("active"))
+    subjects = pv.user_principals(t.memberships, t.principals).join(
+        inactive.select(F.col("principal_name").alias("username")), "username", "left_semi"
+    )
+    return (
+        pv.outcomes(subjects, entries(spark, data_dir), t.securables)
+        .where(F.col("outcome") == "allowed")
+        .select("username", "object_type", "object_key", "privilege")
+    )
+
+
+INACTIVE_USERS_WITH_ACCESS_SQL = (
+    "WITH RECURSIVE " + _entries_sql() + "," + _ANCESTRY_CTE + ",\n"
+    + "u AS (SELECT principal_name AS name FROM principals WHERE kind = 'USER' AND NOT active),"
+    + _OUTCOME_SQL
+    + "\nSELECT username, object_type, object_key, privilege FROM outcomes WHERE outcome = 'allowed'"
+)
+
+DRIFT_FROM = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+DRIFT_TO = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def privilege_drift(
+    spark: SparkSession, data_dir: str, start: dt.datetime = DRIFT_FROM, end: dt.datetime = DRIFT_TO
+) -> DataFrame:
+    """Per user, table/view and privilege: outcomes that changed between two moments of the log."""
+    t = Tables(spark, data_dir)
+    subjects = pv.user_principals(t.memberships, t.principals)
+    anc = pv.ancestors(t.securables)
+    key = ["username", "object_key", "privilege"]
+    then = pv.outcomes(subjects, entries(spark, data_dir, as_of=start), t.securables, anc=anc)
+    now = pv.outcomes(subjects, entries(spark, data_dir, as_of=end), t.securables, anc=anc)
+    return (
+        then.select(*key, F.col("outcome").alias("outcome_before"))
+        .join(now.select(*key, F.col("outcome").alias("outcome_after")), key, "full")
+        .select(
+            *key,
+            F.coalesce("outcome_before", F.lit("no_grant")).alias("outcome_before"),
+            F.coalesce("outcome_after", F.lit("no_grant")).alias("outcome_after"),
+        )
+        .where(F.col("outcome_before") != F.col("outcome_after"))
+    )
+
+
+PRIVILEGE_DRIFT_SQL = (
+    "WITH RECURSIVE " + _entries_sql(as_of="2024-04-01 00:00:00+00") + ","
+    + _entries_sql(as_of="2024-10-01 00:00:00+00", p="later_") + "," + _ANCESTRY_CTE + ",\n"
+    + "u AS (SELECT principal_name AS name FROM principals WHERE kind = 'USER'),"
+    + _OUTCOME_SQL + ","
+    + _outcome_sql("later_entries", "outcomes_after")
+    + """
+SELECT b.username, b.object_key, b.privilege, b.outcome AS outcome_before, a.outcome AS outcome_after
+FROM outcomes b JOIN outcomes_after a
+  ON a.username = b.username AND a.object_key = b.object_key AND a.privilege = b.privilege
+WHERE a.outcome <> b.outcome
+"""
+)
