@@ -101,3 +101,13 @@ def test_secure_view_streams_facts_without_shuffle(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ExistenceJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_compiled_policy_reaches_the_scan(spark, sf001):
+    t = rs.register_inputs(spark, sf001)
+    user = rs.first_username(t.entitlements)
+    compiled = rp.secure_rows(t.geo_orders, t.entitlements, user)
+    joined = rp.secure_rows(t.geo_orders, t.entitlements, user, literal_bound=0)
+    assert sorted(rows_of_spark(compiled)) == sorted(rows_of_spark(joined))
+    plan = compiled._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(" in plan or "PushedFilters: [Or(In(" in plan or "Join" not in plan

@@ -26,25 +26,29 @@ OUTCOME_COLUMNS = ["file_name", "outcome", "parsed_rows", "quarantined_rows", "w
 
 def file_outcomes(
     lines: DataFrame,
-    parsed: DataFrame,
-    quarantined: DataFrame,
+    typed_lines: DataFrame,
     issues: DataFrame,
     reject_issues: tuple[str, ...] = STRICT_REJECTS,
 ) -> DataFrame:
-    """Per file: accepted or rejected, and its parsed, quarantined and written line counts."""
+    """Per file: accepted or rejected, and its parsed, quarantined and written line counts.
+
+    ``typed_lines`` carries a ``reason`` per data line (NULL when it parsed);
+    both counts come from one grouped pass over it.
+    """
     files = lines.select("file_name").distinct()
     rejected = (
         issues.where(F.col("issue").isin(*reject_issues)).select("file_name").distinct()
         .withColumn("_rejected", F.lit(True))
     )
-    p = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("_p"))
-    q = quarantined.groupBy("file_name").agg(F.count(F.lit(1)).alias("_q"))
+    counts = typed_lines.groupBy("file_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("_p"),
+        F.count_if(F.col("reason").isNotNull()).alias("_q"),
+    )
     accepted = F.col("_rejected").isNull()
     parsed_rows = F.coalesce("_p", F.lit(0)).cast("bigint")
     return (
         files.join(rejected, "file_name", "left")
-        .join(p, "file_name", "left")
-        .join(q, "file_name", "left")
+        .join(counts, "file_name", "left")
         .select(
             "file_name",
             F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),

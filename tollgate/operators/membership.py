@@ -20,7 +20,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.session import checkpoint_dir
+from tollgate.session import materialize
 
 MEMBER = "member"
 GROUP = "group_name"
@@ -31,11 +31,6 @@ def edges_of(memberships: DataFrame) -> DataFrame:
     return memberships.select(MEMBER, GROUP).distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def reachable(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Shortest depth from each start member to every group reachable from it.
 
@@ -43,7 +38,7 @@ def reachable(edges: DataFrame, start: DataFrame) -> DataFrame:
     Returns (member, group_name, depth); a member on a cycle reaches itself.
     """
     e = edges.select(F.col(MEMBER).alias("_via"), F.col(GROUP).alias("_next"))
-    frontier = _cut(start.select(MEMBER, GROUP).distinct().withColumn("depth", F.lit(1)))
+    frontier = materialize(start.select(MEMBER, GROUP).distinct().withColumn("depth", F.lit(1)))
     reach = frontier
     depth = 1
     while True:
@@ -55,10 +50,10 @@ def reachable(edges: DataFrame, start: DataFrame) -> DataFrame:
             .join(reach.select(MEMBER, GROUP), [MEMBER, GROUP], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        step = _cut(step)
+        step = materialize(step)
         if step.isEmpty():
             return reach
-        reach = _cut(reach.unionByName(step))
+        reach = materialize(reach.unionByName(step))
         frontier = step
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.operators import membership as mb
-from tollgate.session import checkpoint_dir
+from tollgate.session import materialize
 
 # Privilege names a statement may carry; ALL PRIVILEGES stands for all of them.
 PRIVILEGES = ("USAGE", "SELECT", "CREATE", "MODIFY", "READ_METADATA")
@@ -163,12 +163,6 @@ def apply_log(
     return entries_from_latest(latest_actions(statement_privileges(valid)))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder, so later plans reuse it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def ancestors(securables: DataFrame) -> DataFrame:
     """(object_key, ancestor_key) for every object and each object above it, itself included."""
     edges = securables.where(F.col("parent_key").isNotNull()).select(

@@ -6,10 +6,13 @@ rows whose geography is NULL; every other level names the fact column its
 value is compared with. Matching is exact and case-sensitive, NULL matches
 nothing, unknown levels grant nothing, and a user without rules sees nothing.
 
-Plans are built so the fact table is only ever streamed: per-level rule
-values become IN-subqueries (existence joins whose build side is one user's
-rules), and all-user reports first collapse the facts to one row per
-geography cell with a partial aggregate, so a hot country costs nothing extra.
+Plans are built so the fact table is only ever streamed. In DataFrame code a
+user's rules, counted to be few, become literal IN-lists that Parquet scans
+use to skip data; in the per-caller SQL view (and for large rule sets) the
+per-level rule values become IN-subqueries, i.e. existence joins whose build
+side is one user's rules. All-user reports first collapse the facts to one
+row per geography cell with a partial aggregate, so a hot country costs
+nothing extra.
 """
 
 from __future__ import annotations
@@ -62,15 +65,45 @@ def visibility(
     return cond
 
 
+def compiled_visibility(
+    rules: list[tuple[str, str | None]],
+    levels: Mapping[str, str] = GEO_LEVELS,
+    all_rows_level: str = ALL_ROWS_LEVEL,
+) -> Column:
+    """The policy of a known, small rule list as a literal predicate.
+
+    IN-lists on plain columns are pushed into the Parquet scan, so row groups
+    (and partitions, when the facts are partitioned by a policy column) that
+    the user cannot see are never read.
+    """
+    if any(level == all_rows_level for level, _ in rules):
+        return F.lit(True)
+    cond = F.lit(False)
+    for level, column in levels.items():
+        values = sorted({v for lv, v in rules if lv == level and v is not None})
+        if values:
+            cond = cond | F.col(column).isin(values)
+    return cond
+
+
 def secure_rows(
     facts: DataFrame,
     entitlements: DataFrame,
     user: str,
     levels: Mapping[str, str] = GEO_LEVELS,
     all_rows_level: str = ALL_ROWS_LEVEL,
+    literal_bound: int = RULE_BROADCAST_BOUND,
 ) -> DataFrame:
-    """Fact rows visible to ``user``, each input row once, columns unchanged."""
-    mine = rules_of(entitlements, user)
+    """Fact rows visible to ``user``, each input row once, columns unchanged.
+
+    A user's rules, once counted to be at most ``literal_bound``, become
+    literal IN-lists pushed into the fact scan; larger rule sets are applied
+    through existence joins instead.
+    """
+    mine = rules_of(entitlements, user).select(LEVEL, VALUE)
+    rows = mine.limit(literal_bound + 1).collect()
+    if len(rows) <= literal_bound:
+        return facts.where(compiled_visibility([(r[0], r[1]) for r in rows], levels, all_rows_level))
     return facts.where(visibility(facts, mine, levels, all_rows_level))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tollgate.functions import cards as fc
 from tollgate.functions.identity import set_principal
 from tollgate.operators import masking as mk
+from tollgate.operators import row_policy as rp
 from tollgate.plans import principals as pr
 from tollgate.plans import row_security as rs
 from tollgate.sources.storage import write_quarantine
@@ -47,12 +48,13 @@ def secure_masked_order_report(
 ) -> DataFrame:
     """Orders one user may see with their card holder; card numbers masked unless an admin.
 
-    The row policy runs first. Membership is resolved once to a literal, so
-    for non-members Catalyst drops the card column from the scan entirely.
+    The row policy runs first, compiled to filters pushed into the order
+    scan. Membership is resolved once to a literal, so for non-members
+    Catalyst drops the card column from the scan entirely.
     """
     t = Tables(spark, data_dir)
     user = user if user is not None else rs.first_username(t.entitlements)
-    orders = rs.secure_orders_for_user(spark, data_dir, user)
+    orders = rp.secure_rows(t.geo_orders, t.entitlements, user)
     visible = mk.is_member(t.memberships, user, group)
     holders = t.card_holders.select("customer_id", "customer_name", "credit_card_number")
     return orders.join(holders, "customer_id", "left").select(

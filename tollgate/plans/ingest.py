@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import ingest as ig
-from tollgate.session import run_path
+from tollgate.session import materialize, run_path
 from tollgate.sources import csv_lines as cl
 from tollgate.sources.storage import BatchTable, write_quarantine
 from tollgate.sources.tables import Tables
@@ -145,8 +145,13 @@ PAYMENT_FILE_SCHEMA_DIFF_SQL = _PARSE_CTE + "\nSELECT * FROM diff"
 
 
 def _outcomes(t: Tables, reject_issues) -> tuple[DataFrame, DataFrame]:
-    good, bad = _parse(t)
-    return good, ig.file_outcomes(t.payment_csv_lines, good, bad, _issues(t), reject_issues)
+    """(parsed rows, per-file outcomes); the lines are split and typed once, into a checkpoint."""
+    lines = t.payment_csv_lines
+    typed = materialize(cl.typed(cl.split_lines(lines)))
+    good, _ = cl.parsed_and_quarantined(typed)
+    target = t.silver_payments.select(*TARGET_COLUMNS).schema
+    issues = cl.file_schema_issues(lines, target, split=typed)
+    return good, ig.file_outcomes(lines, typed, issues, reject_issues)
 
 
 def payment_enforced_append(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:

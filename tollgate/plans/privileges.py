@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import privileges as pv
 from tollgate.sources.storage import BatchTable, write_quarantine
-from tollgate.session import run_path
+from tollgate.session import materialize, run_path
 from tollgate.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -27,7 +27,7 @@ MISSING_VIEW = "sales.no_such_view"
 def entries(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Privilege entries from the log, computed once per job and reused by later joins."""
     t = Tables(spark, data_dir)
-    return pv.materialize(pv.apply_log(t.grant_log, t.securables, t.principals, as_of=as_of))
+    return materialize(pv.apply_log(t.grant_log, t.securables, t.principals, as_of=as_of))
 
 
 def first_user(principals: DataFrame) -> str | None:

@@ -46,7 +46,10 @@ WITH m AS (
 clash AS (
   SELECT lower(q) AS lq FROM (SELECT DISTINCT q FROM m) GROUP BY lower(q) HAVING count(*) > 1
 ),
-files AS (SELECT view_name || '.parquet' AS location FROM duckdb_views() WHERE NOT internal)
+files AS (
+  SELECT view_name || '.parquet' AS location FROM duckdb_views() WHERE NOT internal
+  UNION SELECT table_name || '.parquet' FROM duckdb_tables()
+)
 SELECT * FROM (
   SELECT share_name, schema_name, table_name, location, format,
     CASE

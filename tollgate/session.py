@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.tollgate.workspace"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -41,6 +41,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+
+    Later plans read the checkpointed rows instead of recomputing them, and a
+    lost executor costs a re-read of those files, not a replay of the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def workspace(spark: SparkSession) -> str:
     """Root folder for tables written by jobs."""
     configured = spark.conf.get(WORKSPACE_CONF, None)

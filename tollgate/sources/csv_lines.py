@@ -108,18 +108,24 @@ def typed(split: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> DataFrame:
         .when(bad_date, F.lit("bad_date"))
         .when(bad_number, F.lit("bad_number"))
     )
-    return split.select("file_name", "line_no", "line", "_header", *values.values(), reason.alias("reason"))
+    return split.select(
+        "file_name", "line_no", "line", "_header", "_fields", *values.values(), reason.alias("reason")
+    )
 
 
 def parse(lines: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, quarantined lines) of raw CSV lines."""
-    t = typed(split_lines(lines), schema)
+    return parsed_and_quarantined(typed(split_lines(lines), schema), schema)
+
+
+def parsed_and_quarantined(t: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """Split typed lines into parsed rows and quarantined lines with their reason."""
     good = t.where(F.col("reason").isNull()).select("file_name", "line_no", *schema.fieldNames())
     bad = t.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return good, bad
 
 
-def file_schema_issues(lines: DataFrame, target: T.StructType) -> DataFrame:
+def file_schema_issues(lines: DataFrame, target: T.StructType, split: DataFrame | None = None) -> DataFrame:
     """Per file and column: extra, missing, or a date column with values that are not ISO dates.
 
     Missing and extra columns come from set differences of each file's header
@@ -144,7 +150,9 @@ def file_schema_issues(lines: DataFrame, target: T.StructType) -> DataFrame:
     dates = [f.name for f in target.fields if isinstance(f.dataType, T.DateType)]
     out = extra.unionByName(missing)
     if dates:
-        split = split_lines(lines).where(F.size("_fields") == F.size("_header"))
+        split = (split if split is not None else split_lines(lines)).where(
+            F.size("_fields") == F.size("_header")
+        )
         for d in dates:
             raw = _field(d)
             wrong = (

@@ -75,15 +75,15 @@ def payment_file_stream(
     columns = target_schema.fieldNames()
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        typed = cl.typed(cl.split_lines(batch)).persist()
         try:
-            good, bad = cl.parse(batch)
-            issues = cl.file_schema_issues(batch, target_schema)
-            outcomes = ig.file_outcomes(batch, good, bad, issues, ig.STRICT_REJECTS)
+            good, bad = cl.parsed_and_quarantined(typed)
+            issues = cl.file_schema_issues(batch, target_schema, split=typed)
+            outcomes = ig.file_outcomes(batch, typed, issues, ig.STRICT_REJECTS)
             ig.append_files(target, good, outcomes, columns)
             quarantine.append_or_create(bad, epoch_batch(epoch_id))
         finally:
-            batch.unpersist()
+            typed.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
 
