@@ -16,11 +16,3 @@ DEFAULT_ROW_BOUND = 100_000
 def within_rows(df: DataFrame, bound: int = DEFAULT_ROW_BOUND) -> bool:
     """True when ``df`` has at most ``bound`` rows; reads at most bound + 1 rows."""
     return df.limit(bound + 1).count() <= bound
-
-
-def bounded_values(df: DataFrame, column: str, bound: int = DEFAULT_ROW_BOUND):
-    """Distinct values of one column as a Python list, or None when over ``bound``."""
-    rows = df.select(column).distinct().limit(bound + 1).collect()
-    if len(rows) > bound:
-        return None
-    return [r[0] for r in rows]
