@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import ingest as ig
-from tollgate.session import materialize, run_path
+from tollgate.session import run_path
 from tollgate.sources import csv_lines as cl
 from tollgate.sources.storage import BatchTable, write_quarantine
 from tollgate.sources.tables import Tables
@@ -147,7 +147,7 @@ PAYMENT_FILE_SCHEMA_DIFF_SQL = _PARSE_CTE + "\nSELECT * FROM diff"
 def _outcomes(t: Tables, reject_issues) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, per-file outcomes); the lines are split and typed once, into a checkpoint."""
     lines = t.payment_csv_lines
-    typed = materialize(cl.typed(cl.split_lines(lines)))
+    typed = cl.typed_lines(lines)
     good, _ = cl.parsed_and_quarantined(typed)
     target = t.silver_payments.select(*TARGET_COLUMNS).schema
     issues = cl.file_schema_issues(lines, target, split=typed)
@@ -255,7 +255,7 @@ SILVER_OVERWRITE_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM silver_payments"
 def resent_payment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows whose row id is stored, with the columns whose values changed."""
     t = Tables(spark, data_dir)
-    split = cl.typed(cl.split_lines(t.payment_csv_lines)).where(F.col("reason").isNull())
+    split = cl.typed_lines(t.payment_csv_lines).where(F.col("reason").isNull())
     return ig.changed_columns(split, t.silver_payments, "row_id", COMPARED_COLUMNS)
 
 

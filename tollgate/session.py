@@ -10,7 +10,6 @@ fresh folder under the system temp directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,17 +66,3 @@ def workspace(spark: SparkSession) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the workspace for one job run."""
     return f"{workspace(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system form of a path, or None for remote URIs."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def path_exists_locally(path: str) -> bool:
-    lp = local_path(path)
-    return lp is not None and os.path.exists(lp)

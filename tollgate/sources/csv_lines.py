@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tollgate.session import materialize
+
 # Commas not inside a double-quoted field.
 FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Accepted date spellings: ISO and US month/day/year.
@@ -71,6 +73,10 @@ def _field(name: str) -> Column:
     return F.when(raw != "", raw)
 
 
+def _raw_name(name: str) -> str:
+    return f"_raw_{name}"
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Data lines joined to their file's header, split into fields.
 
@@ -88,34 +94,54 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed(split: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> DataFrame:
-    """Every split line with typed columns and ``reason`` (NULL for good lines)."""
-    values = {}
+    """Every split line with typed columns and ``reason`` (NULL for good lines).
+
+    Raw field texts are looked up in one projection and typed in the next,
+    so each lookup runs once per line rather than once per use.
+    """
+    raw = split.select(
+        "file_name", "line_no", "line", "_header", "_fields",
+        *[_field(f.name).alias(_raw_name(f.name)) for f in schema.fields],
+    )
+    values = []
     bad_date = F.lit(False)
     bad_number = F.lit(False)
     for f in schema.fields:
-        raw = _field(f.name)
+        text = F.col(_raw_name(f.name))
         if isinstance(f.dataType, T.DateType):
-            v = parse_date(raw)
-            bad_date = bad_date | (raw.isNotNull() & v.isNull())
+            v = parse_date(text)
+            bad_date = bad_date | (text.isNotNull() & v.isNull())
         elif isinstance(f.dataType, T.StringType):
-            v = raw
+            v = text
         else:
-            v = raw.try_cast(f.dataType)
-            bad_number = bad_number | (raw.isNotNull() & v.isNull())
-        values[f.name] = v.alias(f.name)
+            v = text.try_cast(f.dataType)
+            bad_number = bad_number | (text.isNotNull() & v.isNull())
+        values.append(v.alias(f.name))
     reason = (
         F.when(F.size("_fields") != F.size("_header"), F.lit("field_count"))
         .when(bad_date, F.lit("bad_date"))
         .when(bad_number, F.lit("bad_number"))
     )
-    return split.select(
-        "file_name", "line_no", "line", "_header", "_fields", *values.values(), reason.alias("reason")
+    return raw.select(
+        "file_name", "line_no", "line", "_header", "_fields", *values, reason.alias("reason")
     )
 
 
+def typed_lines(lines: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> DataFrame:
+    """Split and typed lines, computed once into a reliable checkpoint.
+
+    Both the parsed rows and the quarantine are filters on ``reason``;
+    pushing such a filter below the typing projection would make Catalyst
+    inline the quote-aware split once per field reference. Materializing the
+    typed lines first keeps the split to one evaluation per line, and gives
+    downstream writes a stable input if an executor is lost.
+    """
+    return materialize(typed(split_lines(lines), schema))
+
+
 def parse(lines: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, quarantined lines) of raw CSV lines."""
-    return parsed_and_quarantined(typed(split_lines(lines), schema), schema)
+    return parsed_and_quarantined(typed_lines(lines, schema), schema)
 
 
 def parsed_and_quarantined(t: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> tuple[DataFrame, DataFrame]:
