@@ -5,12 +5,14 @@ belongs to. The transitive closure is computed breadth-first and
 semi-naively: each round joins only the pairs found in the previous round
 with the edge table, and an anti-join drops pairs already known, so cycles
 and diamonds terminate and every pair is found at its shortest depth. The
-rounds are a loop over joins, each cut from its lineage with a reliable
-checkpoint, so the plan size stays constant however deep the nesting goes.
-
-For the full closure the loop runs over group-to-group edges only; user
-pairs then come from a single join of each direct edge with its group's
-ancestors, so the iteration cost does not grow with the number of users.
+rounds are a loop over joins; each round's new pairs are cut from their
+lineage with a reliable checkpoint, so every round's plan reads only
+checkpointed frontiers, however deep the nesting goes.
+
+For the full closure the group-to-group edges are closed by path doubling
+(logarithmically many rounds in the nesting depth); user pairs then come
+from a single join of each direct edge with its group's ancestors, so the
+iteration cost does not grow with the number of users.
 """
 
 from __future__ import annotations
@@ -53,16 +55,41 @@ def reachable(edges: DataFrame, start: DataFrame) -> DataFrame:
         step = materialize(step)
         if step.isEmpty():
             return reach
-        reach = materialize(reach.unionByName(step))
+        reach = reach.unionByName(step)
         frontier = step
 
 
+def reachable_all(edges: DataFrame) -> DataFrame:
+    """Shortest depth between every pair connected by one or more edges, by path doubling.
+
+    Round k holds every pair whose shortest path has at most 2^k edges, with
+    that exact length: joining the set with itself and keeping the minimum
+    depth per pair doubles the covered length. The loop stops when a round
+    adds no pair, after about log2(longest shortest path) rounds.
+    """
+    reach = materialize(edges.select(MEMBER, GROUP).distinct().withColumn("depth", F.lit(1)))
+    size = reach.count()
+    while True:
+        left = reach.select(MEMBER, F.col(GROUP).alias("_mid"), F.col("depth").alias("_d1"))
+        right = reach.select(F.col(MEMBER).alias("_mid"), F.col(GROUP).alias("_to"), F.col("depth").alias("_d2"))
+        longer = left.join(right, "_mid").select(
+            MEMBER, F.col("_to").alias(GROUP), (F.col("_d1") + F.col("_d2")).alias("depth")
+        )
+        grown = materialize(
+            reach.unionByName(longer).groupBy(MEMBER, GROUP).agg(F.min("depth").cast("int").alias("depth"))
+        )
+        grown_size = grown.count()
+        if grown_size == size:
+            return grown
+        reach, size = grown, grown_size
+
+
 def closure(memberships: DataFrame) -> DataFrame:
     """Every (member, group_name, depth) pair reachable over one or more edges."""
     edges = edges_of(memberships)
     groups = edges.select(F.col(GROUP).alias(MEMBER)).distinct()
     group_edges = edges.join(groups, MEMBER, "left_semi")
-    ancestors = reachable(group_edges, group_edges)
+    ancestors = reachable_all(group_edges)
     up = ancestors.select(
         F.col(MEMBER).alias("_via"), F.col(GROUP).alias("_up"), F.col("depth").alias("_d")
     )

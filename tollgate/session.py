@@ -47,7 +47,13 @@ def materialize(df: DataFrame) -> DataFrame:
     lost executor costs a re-read of those files, not a replay of the lineage.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        # The rows are computed once, cached, and written to the checkpoint
+        # folder from the cache rather than by recomputing the plan.
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def workspace(spark: SparkSession) -> str:
