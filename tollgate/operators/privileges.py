@@ -332,3 +332,44 @@ def unnamed_objects(securables: DataFrame, entries: DataFrame) -> DataFrame:
         .join(entries.select("object_key"), "object_key", "left_anti")
         .select("object_key", "object_type", "owner")
     )
+
+
+def outcome_changes(
+    subjects: DataFrame,
+    before: DataFrame,
+    after: DataFrame,
+    securables: DataFrame,
+    anc: DataFrame | None = None,
+) -> DataFrame:
+    """(username, object_key, privilege, outcome_before, outcome_after) wherever the outcome differs.
+
+    Only entries that differ between ``before`` and ``after`` can change an
+    outcome, and only for users acting as their principal, on objects at or
+    below their object. Outcomes are computed for that slice alone, not for
+    every user and object; a missing outcome is ``no_grant``.
+    """
+    anc = anc if anc is not None else ancestors(securables)
+    changed = before.select(*ENTRY_COLUMNS).subtract(after.select(*ENTRY_COLUMNS)).unionByName(
+        after.select(*ENTRY_COLUMNS).subtract(before.select(*ENTRY_COLUMNS))
+    )
+    touched_users = (
+        subjects.join(changed.select("principal").distinct(), "principal", "left_semi").select("username").distinct()
+    )
+    affected = materialize(subjects.join(touched_users, "username", "left_semi"))
+    touched_objects = (
+        anc.join(changed.select(F.col("object_key").alias("ancestor_key")).distinct(), "ancestor_key", "left_semi")
+        .select("object_key").distinct()
+    )
+    key = ["username", "object_key", "privilege"]
+    b = outcomes(affected, before, securables, anc=anc).join(touched_objects, "object_key", "left_semi")
+    a = outcomes(affected, after, securables, anc=anc).join(touched_objects, "object_key", "left_semi")
+    return (
+        b.select(*key, F.col("outcome").alias("outcome_before"))
+        .join(a.select(*key, F.col("outcome").alias("outcome_after")), key, "full")
+        .select(
+            *key,
+            F.coalesce("outcome_before", F.lit("no_grant")).alias("outcome_before"),
+            F.coalesce("outcome_after", F.lit("no_grant")).alias("outcome_after"),
+        )
+        .where(F.col("outcome_before") != F.col("outcome_after"))
+    )

@@ -323,19 +323,7 @@ def revoke_impact(
     before = entries(spark, data_dir)
     after = before.where(~((F.col("principal") == F.lit(principal)) & (F.col("object_key") == F.lit(object_key))))
     subjects = pv.user_principals(t.memberships, t.principals)
-    anc = pv.ancestors(t.securables)
-    key = ["username", "object_key", "privilege"]
-    b = pv.outcomes(subjects, before, t.securables, anc=anc).select(*key, F.col("outcome").alias("outcome_before"))
-    a = pv.outcomes(subjects, after, t.securables, anc=anc).select(*key, F.col("outcome").alias("outcome_after"))
-    return (
-        b.join(a, key, "full")
-        .select(
-            *key,
-            F.coalesce("outcome_before", F.lit("no_grant")).alias("outcome_before"),
-            F.coalesce("outcome_after", F.lit("no_grant")).alias("outcome_after"),
-        )
-        .where(F.col("outcome_before") != F.col("outcome_after"))
-    )
+    return pv.outcome_changes(subjects, before, after, t.securables)
 
 
 REVOKE_IMPACT_SQL = (
@@ -413,20 +401,9 @@ def privilege_drift(
     """Per user, table/view and privilege: outcomes that changed between two moments of the log."""
     t = Tables(spark, data_dir)
     subjects = pv.user_principals(t.memberships, t.principals)
-    anc = pv.ancestors(t.securables)
-    key = ["username", "object_key", "privilege"]
-    then = pv.outcomes(subjects, entries(spark, data_dir, as_of=start), t.securables, anc=anc)
-    now = pv.outcomes(subjects, entries(spark, data_dir, as_of=end), t.securables, anc=anc)
-    return (
-        then.select(*key, F.col("outcome").alias("outcome_before"))
-        .join(now.select(*key, F.col("outcome").alias("outcome_after")), key, "full")
-        .select(
-            *key,
-            F.coalesce("outcome_before", F.lit("no_grant")).alias("outcome_before"),
-            F.coalesce("outcome_after", F.lit("no_grant")).alias("outcome_after"),
-        )
-        .where(F.col("outcome_before") != F.col("outcome_after"))
-    )
+    then = entries(spark, data_dir, as_of=start)
+    now = entries(spark, data_dir, as_of=end)
+    return pv.outcome_changes(subjects, then, now, t.securables)
 
 
 PRIVILEGE_DRIFT_SQL = (
