@@ -21,6 +21,8 @@ CASES = [
     (tp.trips_late_arrivals, tp.TRIPS_LATE_ARRIVALS_SQL),
     (tp.trips_time_order_violations, tp.TRIPS_TIME_ORDER_VIOLATIONS_SQL),
     (tp.trips_top_pickup_zones, tp.TRIPS_TOP_PICKUP_ZONES_SQL),
+    (q.payments_column_profile, q.PAYMENTS_COLUMN_PROFILE_SQL),
+    (tp.trips_lateness_by_source_file, tp.TRIPS_LATENESS_BY_SOURCE_FILE_SQL),
 ]
 
 

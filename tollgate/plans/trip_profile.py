@@ -62,21 +62,22 @@ def trips_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(Tables(spark, data_dir).taxi_trips, NUMERIC_TRIP_COLUMNS)
 
 
-def _profile_sql() -> str:
+def profile_sql(table: str, columns: list[str]) -> str:
+    """Plain SQL of :func:`column_profile` for ``columns`` of ``table``."""
     parts = []
-    for c in NUMERIC_TRIP_COLUMNS:
+    for c in columns:
         v = f"CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END"
         parts.append(
             f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
             f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
             f"CAST(count(*) FILTER (WHERE isnan(CAST({c} AS DOUBLE))) AS BIGINT) AS nan_count, "
             f"min({v}) AS min_value, max({v}) AS max_value, "
-            f"CAST(count(DISTINCT {v}) AS BIGINT) AS distinct_count FROM taxi_trips"
+            f"CAST(count(DISTINCT {v}) AS BIGINT) AS distinct_count FROM {table}"
         )
     return "\nUNION ALL\n".join(parts)
 
 
-TRIPS_COLUMN_PROFILE_SQL = _profile_sql()
+TRIPS_COLUMN_PROFILE_SQL = profile_sql("taxi_trips", NUMERIC_TRIP_COLUMNS)
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities: list[float],
@@ -213,3 +214,27 @@ def orders_distinct_customers_approx(spark: SparkSession, data_dir: str, rsd: fl
         F.count(F.lit(1)).cast("bigint").alias("order_rows"),
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
     )
+
+
+def lateness_by_source(trips: DataFrame, delay_hours: float = 24.0) -> DataFrame:
+    """Per source file: distinct trips, distinct trips arriving more than ``delay_hours`` late, worst delay."""
+    delay = hours_between(F.col("ingest_ts"), F.col("pickup_ts"))
+    return trips.groupBy("source_file").agg(
+        F.count_distinct("trip_id").cast("bigint").alias("trips"),
+        F.count_distinct(F.when(delay > F.lit(float(delay_hours)), F.col("trip_id"))).cast("bigint").alias("late_trips"),
+        F.max(delay).alias("max_delay_hours"),
+    )
+
+
+def trips_lateness_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trip feeds deliver late: per source file, late trips and the worst delay in hours."""
+    return lateness_by_source(Tables(spark, data_dir).taxi_trips)
+
+
+TRIPS_LATENESS_BY_SOURCE_FILE_SQL = """
+SELECT source_file, CAST(count(DISTINCT trip_id) AS BIGINT) AS trips,
+  CAST(count(DISTINCT CASE WHEN epoch_us(ingest_ts) - epoch_us(pickup_ts) > 24 * 3600000000 THEN trip_id END)
+       AS BIGINT) AS late_trips,
+  max((epoch_us(ingest_ts) - epoch_us(pickup_ts)) / 3600000000.0) AS max_delay_hours
+FROM taxi_trips GROUP BY source_file
+"""
