@@ -21,6 +21,7 @@ def ddir(request):
         (rs.rls_coverage_by_sub_region, rs.RLS_COVERAGE_BY_SUB_REGION_SQL),
         (rs.entitlement_rule_audit, rs.ENTITLEMENT_RULE_AUDIT_SQL),
         (rs.users_without_entitlement, rs.USERS_WITHOUT_ENTITLEMENT_SQL),
+        (rs.rls_visible_totals_as_of, rs.RLS_VISIBLE_TOTALS_AS_OF_SQL),
     ],
 )
 def test_matches_sql(spark, ddir, job, sql):

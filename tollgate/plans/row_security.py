@@ -7,10 +7,13 @@ tables registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.identity import set_principal
+from tollgate.functions.timefmt import utc_literal
 from tollgate.operators import row_policy as rp
 from tollgate.sources.storage import write_quarantine
 from tollgate.sources.tables import Tables
@@ -156,3 +159,29 @@ USERS_WITHOUT_ENTITLEMENT_SQL = """
 SELECT principal_name, display_name, active FROM principals p
 WHERE kind = 'USER' AND NOT EXISTS (SELECT 1 FROM entitlements e WHERE e.username = p.principal_name)
 """
+
+
+DEFAULT_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def rls_visible_totals_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rows and amount each user could see with only the rules granted by ``as_of``, for access audits."""
+    t = Tables(spark, data_dir)
+    granted = t.entitlements.where(F.col("granted_ts") <= utc_literal(as_of))
+    return rp.visible_totals(t.geo_orders, granted, "amount")
+
+
+RLS_VISIBLE_TOTALS_AS_OF_SQL = """
+WITH e AS (SELECT * FROM entitlements WHERE granted_ts <= TIMESTAMPTZ '2024-07-01 00:00:00+00')
+SELECT u.username,
+       CAST(count(g.order_id) AS BIGINT) AS visible_rows,
+       CAST(coalesce(sum(g.amount), 0.0) AS DOUBLE) AS visible_amount
+FROM (SELECT DISTINCT username FROM e) u
+LEFT JOIN geo_orders g ON EXISTS (
+  SELECT 1 FROM e m
+  WHERE m.username = u.username
+    AND (m.restriction_level = 'Region'
+         OR (m.restriction_level = 'Sub Region' AND m.data_restriction_level = g.sub_region)
+         OR (m.restriction_level = 'Country' AND m.data_restriction_level = g.country_code)))
+GROUP BY u.username
+"""
