@@ -78,3 +78,9 @@ def test_rejected_write_changes_nothing(spark, tmp_path):
     assert sorted(rows_of_spark(table.read())) == [(1, "a", None), (3, "c", None), (4, "d", "x")]
     table.overwrite(table.read().where("id > 1"))
     assert sorted(rows_of_spark(table.read())) == [(3, "c", None), (4, "d", "x")]
+
+
+def test_empty_batch_append_changes_nothing(spark, tmp_path):
+    table = BatchTable.create(spark, str(tmp_path / "t"), spark.createDataFrame([(1, "a")], "id bigint, v string"))
+    table.append(spark.createDataFrame([], "id bigint, v string"), "empty")
+    assert rows_of_spark(table.read()) == [(1, "a")]

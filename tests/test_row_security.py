@@ -112,3 +112,21 @@ def test_compiled_policy_reaches_the_scan(spark, sf001):
     assert sorted(rows_of_spark(compiled)) == sorted(rows_of_spark(joined))
     plan = compiled._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(" in plan or "PushedFilters: [Or(In(" in plan or "Join" not in plan
+
+
+def test_fact_column_named_like_the_session_variable(spark):
+    from tollgate.functions.identity import PRINCIPAL_VARIABLE
+
+    # Invented rows: the fact carries a column with the same name as the caller variable.
+    facts = spark.createDataFrame(
+        [(1, "C1", "S1", "someone-else"), (2, "C2", "S2", "ann")],
+        f"order_id bigint, country_code string, sub_region string, {PRINCIPAL_VARIABLE} string",
+    )
+    rules = spark.createDataFrame(
+        [("ann", "Country", "C1")], "username string, restriction_level string, data_restriction_level string"
+    )
+    facts.createOrReplaceTempView("shadow_facts")
+    rules.createOrReplaceTempView("shadow_rules")
+    rp.publish_secure_view(spark, "shadow_secure", "shadow_facts", "shadow_rules")
+    set_principal(spark, "ann")
+    assert [r[0] for r in spark.table("shadow_secure").select("order_id").collect()] == [1]
