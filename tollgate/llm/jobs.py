@@ -1,13 +1,35 @@
-"""The text-corpus jobs over the tables of a data folder, each a function of (spark, data_dir)."""
+"""The text-corpus jobs over the tables of a data folder, each a function of (spark, data_dir).
+
+Tokenizer files are looked up in the folder that TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.llm import ngram_join
+from tollgate.llm import ngram_join, token_counts, token_files
+from tollgate.session import run_path
 from tollgate.sources.tables import read_table
 
 
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by near-equal texts."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each document in bytes and in tokens, and whether it exceeds a model's context."""
+    return token_counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def corpus_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token ids, and index the files by document."""
+    path = run_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
+    return token_files.read_token_files(spark, path)
