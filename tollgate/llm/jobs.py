@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.llm import ngram_join, token_counts, token_files
+from tollgate.llm import ngram_join, piece_transducer, token_counts, token_files
 from tollgate.session import run_path
 from tollgate.sources.tables import read_table
 
@@ -33,3 +33,8 @@ def corpus_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_path(spark, "token-files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
     return token_files.read_token_files(spark, path)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of each document for a SentencePiece model."""
+    return piece_transducer.encode(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))

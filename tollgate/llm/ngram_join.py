@@ -34,8 +34,9 @@ FAMILY_ROUNDS = 2
 
 def _shingles(batch: pa.RecordBatch, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = tb.buffers(tb.column(batch, text))
+    data = tb.folded(data)
     starts, ends, first = tb.words(data, offsets)
-    return tb.shingles(tb.hashes(data, starts, ends, tb.BYTES_FOLDED), first, size)
+    return tb.shingles(tb.hashes(data, starts, ends), first, size)
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:

@@ -18,12 +18,6 @@ _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
-#: Random weight of each byte value in the hash of a word.
-BYTES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)
-#: The same, with A-Z hashed as a-z.
-BYTES_FOLDED = BYTES.copy()
-BYTES_FOLDED[65:91] = BYTES[97:123]
-
 _powers = [np.ones(0, np.uint64), np.ones(0, np.uint64)]
 
 
@@ -53,8 +47,16 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each white-space separated word, and each text's first word (with the end)."""
+def folded(data: np.ndarray) -> np.ndarray:
+    """A-Z as a-z."""
+    return data + ((data - np.uint8(65)) < 26) * np.uint8(32)
+
+
+def words(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each white-space separated word, and each text's first word (with the end).
+
+    Words are also cut at the positions ``cuts``, which lie after a byte of a word.
+    """
     white = WHITE[data]
     inside = ~white
     first, last = inside.copy(), inside.copy()
@@ -63,6 +65,8 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     full = offsets[:-1] < offsets[1:]
     a, b = offsets[:-1][full], offsets[1:][full] - 1
     first[a], last[b] = inside[a], inside[b]
+    if cuts is not None:
+        first[cuts] = last[cuts - 1] = True
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
@@ -83,7 +87,7 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = BYTES) -> np.ndarray:
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; ranges are in order and don't overlap.
 
     A prefix sum of weighted bytes gives the hash of every range at once, block
@@ -97,7 +101,7 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.nda
         n = int(ends[j - 1] - at)
         up, down = _power(n)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(table[data[at : at + n]] * up[:n], out=sums[1:])
+        np.cumsum(data[at : at + n] * up[:n], out=sums[1:])
         s = starts[i:j] - at
         out[i:j] = (sums[ends[i:j] - at] - sums[s]) * down[np.minimum(s, len(down) - 1)]
         i = j

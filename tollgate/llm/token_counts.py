@@ -1,9 +1,9 @@
 """Token counts of whole texts, huge ones in overlapping windows.
 
 A text longer than a window is encoded in windows that overlap. A window's first
-and last words may be cut, so two neighbours are joined where both have a word
-start after white space: the tokenizer treats words apart, hence both agree from
-there on. Where an overlap has no such place, it is widened until it has one.
+and last words may be cut, so two neighbours are joined where both have the start
+of a word after white space, or of punctuation after a letter: the tokenizer cuts
+texts there, hence both agree from there on. Where an overlap has no such place, it is widened until it has one.
 """
 
 from __future__ import annotations
@@ -13,16 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tollgate.llm import textbuf as tb
-from tollgate.llm.units import UnitTable, library_units
+from tollgate.llm.units import UnitTable, library_units, mark_starts
 
 WINDOW_BYTES, OVERLAP_BYTES = 1 << 16, 1 << 8
 TOKEN_LIMIT = 2048
 
 
+def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, with punctuation after letters apart."""
+    return tb.words(data, offsets, mark_starts(data))
+
+
 def _encoded(table: UnitTable, data: np.ndarray, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
     """Offsets of the words between two bytes, and each word's tokens."""
     part = data[a:b]
-    starts, ends, _ = tb.words(part, np.array([0, len(part)]))
+    starts, ends, _ = _units(part, np.array([0, len(part)]))
     return starts + a, table.counts(part, starts, ends)
 
 
@@ -74,7 +79,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT) -> D
                 n = np.array([count_in_windows(table, data)])
             else:
                 long = np.flatnonzero(size > WINDOW_BYTES)
-                starts, ends, first = tb.words(data, offsets)
+                starts, ends, first = _units(data, offsets)
                 short = np.ones(len(starts), bool)
                 for d in long:
                     short[first[d] : first[d + 1]] = False

@@ -21,8 +21,8 @@ from tollgate.llm.units import library_units, unit_starts
 
 BLOCK_IDS = 1 << 20
 END_ID = 0
-#: Pairs replaced in one round, rounds, and how often a pair must occur.
-PAIRS, ROUNDS, LEAST_PAIRS = 1024, 6, 64
+#: Pairs replaced in one round, and how often a pair must occur. Rounds end when one shortens the sequence by less than LEAST_GAIN.
+PAIRS, LEAST_PAIRS, LEAST_GAIN = 1024, 64, 0.05
 
 BLOCK_SCHEMA = "shard int, block int, n_ids long, doc_ids array<long>, ends array<long>, first_symbol int, rules binary, rounds array<int>, symbols binary"
 
@@ -40,9 +40,8 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     occurrences can't overlap and all are replaced at once.
     """
     seq, rules, rounds = ids.astype(np.int64), np.zeros((0, 2), np.int64), []
-    for _ in range(ROUNDS):
-        if len(seq) < 2:
-            break
+    gain = 1.0
+    while gain >= LEAST_GAIN and len(seq) > 1:
         pair = seq[:-1] << 20 | seq[1:]
         bucket = (pair * 0x9E3779B1 >> 13) & 0xFFFFF
         often = np.bincount(bucket, minlength=1 << 20) >= LEAST_PAIRS
@@ -70,6 +69,7 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         seq[at] = first_symbol + len(rules) + i
         keep = np.ones(len(seq), bool)
         keep[at + 1] = False
+        gain = 1 - keep.mean()
         seq = seq[keep]
         rules = np.concatenate([rules, np.stack([chosen >> 20, chosen & 0xFFFFF], 1)])
         rounds.append(len(rules))

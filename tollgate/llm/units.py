@@ -7,6 +7,7 @@ a hash table of bounded size; the ids of whole texts are then gathered with nump
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -16,8 +17,8 @@ from tollgate.llm import textbuf as tb
 MOST_UNITS = 1 << 21
 
 
-def unit_starts(data: np.ndarray, offsets: np.ndarray, white: np.ndarray, also_white: Callable) -> np.ndarray:
-    """Starts of units: a text's start, and each white space that follows something else.
+def unit_starts(data: np.ndarray, offsets: np.ndarray, white: np.ndarray, also_white: Callable, marks: bool = True) -> np.ndarray:
+    """Starts of units: a text's start, white space after something else, and with ``marks`` punctuation after a letter.
 
     ``white`` marks the white-space bytes; ``also_white(data, at)`` tells which
     positions follow another character that may join the white space after it.
@@ -30,10 +31,29 @@ def unit_starts(data: np.ndarray, offsets: np.ndarray, white: np.ndarray, also_w
     at = np.flatnonzero(start)
     wide = at[data[at - 1] >= 0x80]
     start[wide[also_white(data, wide)]] = False
+    if marks:
+        start[mark_starts(data)] = True
     start[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     return np.flatnonzero(start)
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_LATIN = np.zeros(256, bool)
+_LATIN[0x80:0xC0] = True
+_LATIN[[0x97, 0xB7]] = False
+#: ASCII punctuation that opens a unit after a letter. An apostrophe may belong to the word, and special tokens are written <|so|>.
+_MARK = np.zeros(256, bool)
+_MARK[[ord(c) for c in "!\"#$%&()*+,-./:;=>?@[\\]^_`{}~"]] = True
+
+
+def mark_starts(data: np.ndarray) -> np.ndarray:
+    """Positions of punctuation right after a letter, where tokenizers cut a word too."""
+    letter = _LETTER[data]
+    letter[1:] |= _LATIN[data[1:]] & (data[:-1] == 0xC3)
+    return np.flatnonzero(_MARK[data[1:]] & letter[:-1]) + 1
+
+
 class UnitTable:
     """Ids of encoded units, found by the hash of their bytes."""
 
@@ -117,19 +137,67 @@ class UnitTable:
         return self.ids[np.repeat(self.at[numbers] - ends + n, n) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+#: One space at most, then letters only.
+_PLAIN = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def _byte_characters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies use for each byte."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def _encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes units with one tokenizers file.
+
+    A plain word is a single piece to the pre-tokenizer, so it goes straight to
+    the file's model, which is several times faster; all else takes the full way.
+    """
+    import os
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each Spark task has one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+    shown, model = _byte_characters(), tokenizer.model
+
+    def plain(text: str) -> list[int]:
+        raw = (text.lower() if lower else text).encode()
+        return [t.id for t in model.tokenize(raw.decode("latin-1").translate(shown))]
+
+    def full(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    samples = ["Hello", "straße", "Été", "a", "unbelievably"]
+    if [plain(t) for t in samples] != full(samples):
+        return full
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        out = [plain(t) if _PLAIN.fullmatch(t) else None for t in texts]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, full([texts[i] for i in rest]), strict=True):
+            out[i] = ids
+        return out
+
+    return encode
+
+
 _open: dict[tuple, UnitTable] = {}
 
 
 def library_units(path: str) -> UnitTable:
     """The table of this Python worker for one tokenizer file, kept from task to task."""
     if ("library", path) not in _open:
-        import os
+        _open["library", path] = UnitTable(_encoder(path))
+    return _open["library", path]
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each Spark task has one core
-        from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        _open["library", path] = UnitTable(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-    return _open["library", path]
+def kept_units(key: tuple, encode: Callable[[], Callable]) -> UnitTable:
+    """The table of this Python worker for another encoder, made on first use."""
+    if key not in _open:
+        _open[key] = UnitTable(encode())
+    return _open[key]
