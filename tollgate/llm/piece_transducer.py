@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tollgate.llm import textbuf as tb
-from tollgate.llm.units import UnitTable, kept_units, unit_starts
+from tollgate.llm.units import Numbers, UnitTable, flat, kept_units, unit_starts
 
 MARK = "▁"
 _SPACE = np.zeros(256, bool)
 _SPACE[32] = True
 MOST_PAIRS = 1 << 20
+#: Units up to this many characters are composed together, longer ones by themselves.
+SHORT_UNIT = 48
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceTransducer:
@@ -47,6 +50,16 @@ class PieceTransducer:
             self.output.append(text)
         self.longest = max(map(len, self.pieces))
         self.follows: dict[tuple[str, str], bool] = {}
+        self.names = {i: piece for piece, i in self.pieces.items()}
+        code, lengths = self._characters(list(self.pieces))
+        at = np.cumsum(lengths) - lengths
+        key = np.zeros(len(lengths), np.uint64)
+        for k in range(self.longest):
+            more = lengths > k
+            key[more] = (key[more] + code[at[more] + k]) * _STEP
+        self.arcs = Numbers(1 << 18)
+        self.arcs.add(tb.mix(key) | np.uint64(1), np.fromiter(self.pieces.values(), np.int32))
+        self.pairs, self.known = Numbers(2 * MOST_PAIRS), 0
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by the model's own definition: merge the best neighbours, leftmost first."""
@@ -87,18 +100,87 @@ class PieceTransducer:
             end -= len(last[end])
         return out[::-1]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        out = []
-        for text in texts:
-            ids = []
-            for piece in self.path(text.replace(" ", MARK)):
-                i = self.pieces.get(piece)
-                if i is None:
-                    ids += [self.bytes[b] for b in piece.encode()]
-                else:
-                    ids.append(i)
-            out.append(ids)
-        return out
+    def _ids(self, text: str) -> list[int]:
+        ids = []
+        for piece in self.path(text):
+            i = self.pieces.get(piece)
+            ids += [self.bytes[b] for b in piece.encode()] if i is None else [i]
+        return ids
+
+    @staticmethod
+    def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Code points of all texts, and the texts' lengths."""
+        return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64), np.fromiter(map(len, texts), np.int64, len(texts))
+
+    def _free(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """``may_follow`` for arrays of ids; 0 stands for the start."""
+        key = tb.mix(before.astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)) | np.uint64(1)
+        found = self.pairs.find(key)
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            keys, first = np.unique(key[new], return_index=True)
+            if self.known + len(keys) > MOST_PAIRS:
+                self.pairs, self.known = Numbers(2 * max(MOST_PAIRS, 1 << len(keys).bit_length())), 0
+            at = new[first]
+            free = [self.merged(self.names.get(a, "") + self.names[b]) == ([self.names[a], self.names[b]] if a else [self.names[b]]) for a, b in zip(before[at].tolist(), piece[at].tolist(), strict=True)]
+            self.pairs.add(keys, np.array(free, np.int32))
+            self.known += len(keys)
+            found[new] = np.array(free, np.int32)[np.searchsorted(keys, key[new])]
+        return found == 1
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units as one array, and their lengths.
+
+        Short units are composed with the transducer side by side, one position
+        at a time. Those with characters that no piece reads go one by one.
+        """
+        texts = [t.replace(" ", MARK) for t in texts]
+        code, n = self._characters([t if len(t) <= SHORT_UNIT else "" for t in texts])
+        first = np.cumsum(n) - n
+        place = np.arange(len(code)) - np.repeat(first, n)
+        left = np.repeat(n, n) - place
+        key = np.zeros(len(code), np.uint64)
+        starts, ends, arcs = [], [], []
+        for k in range(min(self.longest, SHORT_UNIT)):
+            at = np.flatnonzero(left > k)
+            key[at] = (key[at] + code[at + k]) * _STEP
+            found = self.arcs.find(tb.mix(key[at]) | np.uint64(1))
+            hit = found >= 0
+            starts.append(at[hit])
+            ends.append(at[hit] + k)
+            arcs.append(found[hit])
+        start, end, arc = np.concatenate(starts), np.concatenate(ends), np.concatenate(arcs)
+        order = np.argsort(place[end], kind="stable")
+        start, end, arc = start[order], end[order], arc[order]
+        steps = np.searchsorted(place[end], np.arange(SHORT_UNIT + 1))
+        last, back = np.zeros(len(code), np.int32), np.zeros(len(code), np.int64)
+        for a, b in zip(steps[:-1], steps[1:], strict=True):
+            s, e, i = start[a:b], end[a:b], arc[a:b]
+            before = np.where(place[s] > 0, last[s - 1], 0)
+            ok = np.flatnonzero((place[s] == 0) | (before > 0))
+            ok = ok[self._free(before[ok], i[ok])]
+            last[e[ok]], back[e[ok]] = i[ok], s[ok]
+        on = np.zeros(len(code), bool)
+        at = (first + n - 1)[n > 0]
+        failed = np.zeros(len(texts), bool)
+        unit = np.repeat(np.arange(len(texts)), n)
+        while len(at):
+            failed[unit[at[last[at] == 0]]] = True
+            at = at[last[at] > 0]
+            on[at] = True
+            at = back[at]
+            at = at[place[at] > 0] - 1
+        failed |= n == 0
+        counts = np.bincount(unit[on], minlength=len(texts))
+        ids = last[on]
+        alone = np.flatnonzero(failed)
+        if len(alone):
+            parts, sizes = flat([self._ids(texts[u]) for u in alone.tolist()])
+            keep = ~failed[unit[on]]
+            ids, owner = np.concatenate([ids[keep], parts]), np.concatenate([unit[on][keep], np.repeat(alone, sizes)])
+            ids = ids[np.argsort(owner, kind="stable")]
+            counts[alone] = sizes
+        return ids, counts
 
 
 def _after_mark(data: np.ndarray, at: np.ndarray) -> np.ndarray:

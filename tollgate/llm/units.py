@@ -54,75 +54,89 @@ def mark_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_MARK[data[1:]] & letter[:-1]) + 1
 
 
-class UnitTable:
-    """Ids of encoded units, found by the hash of their bytes."""
+def flat(encoded: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array and their lengths."""
+    n = np.fromiter(map(len, encoded), np.int32, len(encoded))
+    return np.fromiter((i for ids in encoded for i in ids), np.int32, int(n.sum())), n
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], most: int = MOST_UNITS):
-        self.encode, self.most = encode, most
-        self._clear()
 
-    def _clear(self) -> None:
-        self.keys = np.zeros(2 * self.most, np.uint64)
-        self.slots = np.zeros(2 * self.most, np.int32)
-        self.used = 0
-        self.at = np.zeros(1 << 16, np.int64)
-        self.n = np.zeros(1 << 16, np.int32)
-        self.ids = np.zeros(1 << 18, np.int32)
-        self.filled = 0
+class Numbers:
+    """A hash table from well-mixed odd keys to numbers, for whole arrays at a time."""
+
+    def __init__(self, room: int):
+        self.keys, self.values = np.zeros(room, np.uint64), np.zeros(room, np.int32)
 
-    def _find(self, h: np.ndarray) -> np.ndarray:
-        """Number of each hash's unit, or -1."""
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Number of each key, or -1."""
         mask = np.uint64(len(self.keys) - 1)
-        found = np.full(len(h), -1, np.int32)
-        left = np.arange(len(h))
-        place = h & mask
+        found = np.full(len(keys), -1, np.int32)
+        left, place = np.arange(len(keys)), (keys >> np.uint64(1)) & mask
         while len(left):
             key = self.keys[place]
-            hit = key == h[left]
-            found[left[hit]] = self.slots[place[hit]]
+            hit = key == keys[left]
+            found[left[hit]] = self.values[place[hit]]
             on = ~hit & (key != 0)
             left, place = left[on], (place[on] + np.uint64(1)) & mask
         return found
 
-    def _add(self, h: np.ndarray, encoded: Sequence[Sequence[int]]) -> None:
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add distinct keys that aren't in the table."""
         mask = np.uint64(len(self.keys) - 1)
-        n = np.fromiter(map(len, encoded), np.int32, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(n.sum()))
-        while self.used + len(h) > len(self.at):
-            self.at, self.n = np.concatenate([self.at, np.zeros_like(self.at)]), np.concatenate([self.n, np.zeros_like(self.n)])
-        while self.filled + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        new = np.arange(self.used, self.used + len(h), dtype=np.int32)
-        self.at[new], self.n[new] = self.filled + np.cumsum(n) - n, n
-        self.ids[self.filled : self.filled + len(flat)] = flat
-        self.used, self.filled = self.used + len(h), self.filled + len(flat)
-        left, place = np.arange(len(h)), h & mask
+        left, place = np.arange(len(keys)), (keys >> np.uint64(1)) & mask
         while len(left):
             free = np.flatnonzero(self.keys[place] == 0)
             _, one = np.unique(place[free], return_index=True)
             put = free[one]
-            self.keys[place[put]], self.slots[place[put]] = h[left[put]], new[left[put]]
+            self.keys[place[put]], self.values[place[put]] = keys[left[put]], values[left[put]]
             on = np.ones(len(left), bool)
             on[put] = False
             left, place = left[on], (place[on] + np.uint64(1)) & mask
 
+
+class UnitTable:
+    """Ids of encoded units, found by the hash of their bytes.
+
+    ``encode`` gives the ids of a list of units as one array, and their lengths.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = MOST_UNITS):
+        self.encode, self.most = encode, most
+        self._clear(2 * most)
+
+    def _clear(self, room: int) -> None:
+        self.table = Numbers(room)
+        self.used = 0
+        self.at = np.zeros(1 << 16, np.int64)
+        self.n = np.zeros(1 << 16, np.int32)
+        self.ids = np.zeros(1 << 18, np.int32)
+        self.filled = 0
+
+    def _add(self, h: np.ndarray, ids: np.ndarray, n: np.ndarray) -> None:
+        while self.used + len(h) > len(self.at):
+            self.at, self.n = np.concatenate([self.at, np.zeros_like(self.at)]), np.concatenate([self.n, np.zeros_like(self.n)])
+        while self.filled + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        new = np.arange(self.used, self.used + len(h), dtype=np.int32)
+        self.at[new], self.n[new] = self.filled + np.cumsum(n) - n, n
+        self.ids[self.filled : self.filled + len(ids)] = ids
+        self.used, self.filled = self.used + len(h), self.filled + len(ids)
+        self.table.add(h, new)
+
     def numbers(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of each unit, after encoding those not met before."""
         h = tb.hashes(data, starts, ends) | np.uint64(1)
-        found = self._find(h)
+        found = self.table.find(h)
         new = np.flatnonzero(found < 0)
         if len(new):
             keys, first = np.unique(h[new], return_index=True)
             if self.used + len(keys) > self.most:
-                self._clear()
-                while len(self.keys) < 2 * len(np.unique(h)):  # only for a slice with more units than the table holds
-                    self.keys, self.slots = np.zeros(2 * len(self.keys), np.uint64), np.zeros(2 * len(self.keys), np.int32)
                 new = np.arange(len(h))
                 keys, first = np.unique(h, return_index=True)
+                self._clear(max(2 * self.most, 1 << (2 * len(keys)).bit_length()))
             raw, at = data.tobytes(), new[first]
             texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-            self._add(keys, self.encode(texts))
-            found[new] = self._find(h[new])
+            self._add(keys, *self.encode(texts))
+            found[new] = self.table.find(h[new])
         return found
 
     def counts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -148,7 +162,7 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-def _encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
+def _encoder(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """Encodes units with one tokenizers file.
 
     A plain word is a single piece to the pre-tokenizer, so it goes straight to
@@ -174,14 +188,14 @@ def _encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
 
     samples = ["Hello", "straße", "Été", "a", "unbelievably"]
     if [plain(t) for t in samples] != full(samples):
-        return full
+        return lambda texts: flat(full(texts))
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         out = [plain(t) if _PLAIN.fullmatch(t) else None for t in texts]
         rest = [i for i, ids in enumerate(out) if ids is None]
         for i, ids in zip(rest, full([texts[i] for i in rest]), strict=True):
             out[i] = ids
-        return out
+        return flat(out)
 
     return encode
 
