@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.llm import ngram_join, piece_transducer, token_counts, token_files
+from tollgate.llm import decontaminate, ngram_join, piece_transducer, token_counts, token_files, warc, wrapper
 from tollgate.session import run_path
 from tollgate.sources.tables import read_table
 
@@ -38,3 +38,20 @@ def corpus_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of each document for a SentencePiece model."""
     return piece_transducer.encode(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page, without the site around it."""
+    return wrapper.main_text(read_table(spark, data_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return decontaminate.leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, and list the records read back from them."""
+    path = run_path(spark, "archives")
+    warc.write_warc(read_table(spark, data_dir, "pages"), path)
+    return warc.read_pages(spark, path)
