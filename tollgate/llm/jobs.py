@@ -9,7 +9,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.llm import decontaminate, ngram_join, piece_transducer, token_counts, token_files, warc, wrapper
+from tollgate.llm import (
+    decontaminate,
+    language_mixture,
+    ngram_join,
+    piece_transducer,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    token_files,
+    warc,
+    wrapper,
+)
 from tollgate.session import run_path
 from tollgate.sources.tables import read_table
 
@@ -55,3 +66,18 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_path(spark, "archives")
     warc.write_warc(read_table(spark, data_dir, "pages"), path)
     return warc.read_pages(spark, path)
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass plain counts and the perplexity band of their language."""
+    return quality_rules.judged(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score of each document."""
+    return quality_classifier.scored(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document by its text."""
+    return language_mixture.identified(read_table(spark, data_dir, "documents"))

@@ -96,11 +96,12 @@ class Numbers:
 class UnitTable:
     """Ids of encoded units, found by the hash of their bytes.
 
-    ``encode`` gives the ids of a list of units as one array, and their lengths.
+    ``encode`` gives the ids of a list of units as one array, and their lengths. Other
+    values than ids, of type ``kind``, can be kept the same way.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = MOST_UNITS):
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = MOST_UNITS, kind: type = np.int32):
+        self.encode, self.most, self.kind = encode, most, kind
         self._clear(2 * most)
 
     def _clear(self, room: int) -> None:
@@ -108,7 +109,7 @@ class UnitTable:
         self.used = 0
         self.at = np.zeros(1 << 16, np.int64)
         self.n = np.zeros(1 << 16, np.int32)
-        self.ids = np.zeros(1 << 18, np.int32)
+        self.ids = np.zeros(1 << 18, self.kind)
         self.filled = 0
 
     def _add(self, h: np.ndarray, ids: np.ndarray, n: np.ndarray) -> None:
@@ -210,8 +211,14 @@ def library_units(path: str) -> UnitTable:
     return _open["library", path]
 
 
-def kept_units(key: tuple, encode: Callable[[], Callable]) -> UnitTable:
-    """The table of this Python worker for another encoder, made on first use."""
+def kept_units(key: tuple, encode: Callable[[], Callable], most: int = MOST_UNITS, kind: type = np.int32) -> UnitTable:
+    """The table of this Python worker for another encoder, made on first use.
+
+    ``key`` starts with what the table is for and the model it belongs to; tables of
+    earlier models for the same use are dropped.
+    """
     if key not in _open:
-        _open[key] = UnitTable(encode())
+        for old in [k for k in _open if k[0] == key[0] and k[1] != key[1]]:
+            del _open[old]
+        _open[key] = UnitTable(encode(), most, kind)
     return _open[key]
