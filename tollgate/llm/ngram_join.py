@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm import textbuf as tb
-from tollgate.llm.store import components, stored
+from tollgate.llm.store import components, near, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 80  # per cent
@@ -121,7 +121,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, threshold: int) -> Da
                     keep[i] = both > 0 and 100 * both >= threshold * (len(x) + len(y) - both)
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    text = docs.select("doc_id", "text")
+    pairs = stored(pairs, "candidate-pairs")
+    text = near(docs.select("doc_id", "text"), pairs.select("a").union(pairs.select("b")), "doc_id").dropDuplicates(["doc_id"])
     joined = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(intersect, pairs.select("a", "b").schema)
 
@@ -151,7 +152,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int =
 
     def joined(pairs: DataFrame) -> DataFrame:
         nonlocal links
-        found = _similar(pairs, docs.dropDuplicates(["doc_id"]), size, threshold)
+        found = _similar(pairs, docs, size, threshold)
         links = stored(found if links is None else links.union(found), "similar-pairs")
         group = components(links)
         return stored(sketch.select("doc_id").join(group, sketch.doc_id == group.id, "left")

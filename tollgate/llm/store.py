@@ -15,6 +15,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Ids are sent to all tasks only as this many hash buckets at most.
+BUCKETS = 1 << 20
+
+
+def near(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is among ``ids``, and few others: a filter before a join, so that wide rows aren't shuffled in vain.
+
+    It sends hash buckets, not ids. With very many ids nearly all rows pass, and the join does the work.
+    """
+    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(BUCKETS))
+    buckets = ids.select(bucket(ids.columns[0]).alias("bucket")).distinct()
+    return rows.withColumn("bucket", bucket(key)).join(F.broadcast(buckets), "bucket", "left_semi").drop("bucket")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Smallest reachable id of each id that occurs in ``edges`` (a, b).
 

@@ -102,7 +102,7 @@ def write_warc(pages: DataFrame, path: str, most: int = SEGMENT_CHARS, written:
         line("Content-Length", F.octet_length("segment")),
         F.lit("\r\n"),
         F.col("segment"),
-    ).alias("value")).write.option("lineSep", END).text(path)
+    ).alias("value")).write.option("lineSep", END).text(path, compression="gzip")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm import textbuf as tb
-from tollgate.llm.store import stored
+from tollgate.llm.store import near, stored
 
 #: Pages of a host that its wrapper is learned from, and fewest different ones that make a template.
 SAMPLE_PAGES, LEAST_PAGES = 8, 4
@@ -171,7 +171,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
     """
     order = F.xxhash64("page_id")
     chosen = pages.where("html is not null").groupBy(_host("url").alias("host"), F.pmod(order, F.lit(SAMPLE_PAGES)).alias("slot")).agg(F.min(F.struct(order.alias("o"), F.col("page_id"))).alias("m"))
-    sample = pages.select("page_id", "html").join(chosen.select("host", "m.page_id"), "page_id")
+    chosen = stored(chosen.select("host", "m.page_id"), "sample-pages")
+    sample = near(pages.select("page_id", "html"), chosen.select("page_id"), "page_id").join(chosen, "page_id")
 
     def learn(pdf):
         import pandas as pd
