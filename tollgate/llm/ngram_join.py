@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 80  # per cent
 BITMAP_LONGS = 16
 #: Frequent shingles put last: seen this often in one slice of text, and in all of them.
-SLICE_COUNT, TOTAL_COUNT = 3, 64
+SLICE_COUNT, TOTAL_COUNT, COUNTED_BYTES = 3, 64, 4 << 20
 #: The table of frequent shingles is sent to all tasks. The order needn't be perfect, so rarer ones go beyond this many.
 MOST_FREQUENT = 1 << 20
 FAMILY_ROUNDS = 2
@@ -43,7 +43,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Hashes of the shingles that recur most over all documents, sorted."""
 
     def count(batches):
-        for batch in tb.slices(batches, "text"):
+        for batch in tb.slices(batches, "text", COUNTED_BYTES):
             found, n = np.unique(_shingles(batch, "text", size)[0], return_counts=True)
             often = n >= SLICE_COUNT
             yield pa.RecordBatch.from_arrays([tb.int64(found[often]), tb.int64(n[often])], ["shingle", "n"])

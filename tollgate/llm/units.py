@@ -14,7 +14,9 @@ import numpy as np
 
 from tollgate.llm import textbuf as tb
 
-MOST_UNITS = 1 << 21
+MOST_UNITS = 1 << 20
+#: New units encoded at a time.
+BATCH_UNITS = 1 << 14
 
 
 def unit_starts(data: np.ndarray, offsets: np.ndarray, white: np.ndarray, also_white: Callable, marks: bool = True) -> np.ndarray:
@@ -135,8 +137,10 @@ class UnitTable:
                 keys, first = np.unique(h, return_index=True)
                 self._clear(max(2 * self.most, 1 << (2 * len(keys)).bit_length()))
             raw, at = data.tobytes(), new[first]
-            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-            self._add(keys, *self.encode(texts))
+            for i in range(0, len(at), BATCH_UNITS):
+                some = at[i : i + BATCH_UNITS]
+                texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]
+                self._add(keys[i : i + BATCH_UNITS], *self.encode(texts))
             found[new] = self.table.find(h[new])
         return found
 
@@ -206,19 +210,17 @@ _open: dict[tuple, UnitTable] = {}
 
 def library_units(path: str) -> UnitTable:
     """The table of this Python worker for one tokenizer file, kept from task to task."""
-    if ("library", path) not in _open:
-        _open["library", path] = UnitTable(_encoder(path))
-    return _open["library", path]
+    return kept_units(("library", path), lambda: _encoder(path))
 
 
 def kept_units(key: tuple, encode: Callable[[], Callable], most: int = MOST_UNITS, kind: type = np.int32) -> UnitTable:
     """The table of this Python worker for another encoder, made on first use.
 
-    ``key`` starts with what the table is for and the model it belongs to; tables of
-    earlier models for the same use are dropped.
+    ``key`` starts with what the table is for and the model it belongs to. Tables for
+    anything else are dropped, so that a worker never holds those of several jobs.
     """
     if key not in _open:
-        for old in [k for k in _open if k[0] == key[0] and k[1] != key[1]]:
+        for old in [k for k in _open if k[:2] != key[:2]]:
             del _open[old]
         _open[key] = UnitTable(encode(), most, kind)
     return _open[key]
