@@ -8,7 +8,7 @@ many documents share hardly ever bring two documents together.
 Documents that share an early shingle form a tile with bands of set size. Each
 document has a bitmap in which every shingle flips one bit: differing bits of
 two bitmaps bound the overlap of the sets from above, and only pairs within the
-bound have their sorted shingles intersected. Large families of copies are first
+bound, and with enough early shingles in common, have their sorted shingles intersected. Large families of copies are first
 joined to one of their members, and then only pairs of different families meet.
 """
 
@@ -107,6 +107,17 @@ def _within(a: str, b: str, threshold: int) -> str:
     return f"{size} and (100 + {threshold}) * ({differ}) <= (100 - {threshold}) * ({a}.n + {b}.n)"
 
 
+def _shared_least(threshold: int) -> str:
+    """SQL: how many early shingles similar sets have in common at least.
+
+    Up to where the first of two early parts ends, that set lacks no more than the
+    shingles that the similarity lets it have alone.
+    """
+    both = f"ceil({threshold} * (p.n + q.n) / {100 + threshold}.0)"
+    early = lambda s: f"({s}.n - ceil({threshold} * {s}.n / 100.0) + 1 - ({s}.n - {both}))"
+    return f"greatest(1, least({early('p')}, {early('q')}))"
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """The pairs (a, b) whose sorted shingles overlap enough."""
 
@@ -174,7 +185,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int =
     wide = tiles.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1, F.col("band") - 1)))
     pairs = (tiles.alias("p").join(wide.alias("q"), F.expr(
         f"p.shingle = q.shingle and p.band = q.band and p.doc_id < q.doc_id and p.family <> q.family and {_within('p', 'q', threshold)}"))
-        .select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b")).distinct())
+        .groupBy(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b")).agg(F.count("*").alias("shared"), F.first(F.expr(_shared_least(threshold))).alias("least"))
+        .where("shared >= least").select("a", "b"))
     family = joined(pairs)
     # The smallest id of a family is a leader's, since a leader is the smallest id of its equal sets.
     return (same.join(family.toDF("leader", "family"), "leader", "left")
