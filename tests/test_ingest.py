@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from oracle import check_against_sql, rows_of_spark
 
 from tollgate.operators import ingest as ig
@@ -84,3 +85,50 @@ def test_empty_batch_append_changes_nothing(spark, tmp_path):
     table = BatchTable.create(spark, str(tmp_path / "t"), spark.createDataFrame([(1, "a")], "id bigint, v string"))
     table.append(spark.createDataFrame([], "id bigint, v string"), "empty")
     assert rows_of_spark(table.read()) == [(1, "a")]
+
+
+def _outcomes(spark, names):
+    return spark.createDataFrame([(n, "accepted", 1, 0, 1) for n in names], "file_name string, outcome string, parsed_rows bigint, quarantined_rows bigint, written_rows bigint")
+
+
+def test_files_are_appended_once_across_failures_and_overwrites(spark, tmp_path, monkeypatch):
+    table = BatchTable.create(spark, str(tmp_path / "t"), spark.createDataFrame([], "id bigint"))
+    parsed = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "file_name string, id bigint")
+    with monkeypatch.context() as m:
+        m.setattr(BatchTable, "_publish", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError, match="stopped"):
+            ig.append_files(table, parsed, _outcomes(spark, "a"), ["id"])
+        with pytest.raises(OSError, match="stopped"):
+            table.overwrite(parsed)
+    assert table.read().count() == 0
+    ig.append_files(table, parsed, _outcomes(spark, "ab"), ["id"])
+    table.overwrite(table.read().distinct())
+    ig.append_files(table, parsed, _outcomes(spark, "abc"), ["id"])
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_only_a_missing_path_is_no_table(spark, tmp_path):
+    assert not BatchTable(spark, str(tmp_path / "none")).exists()
+    (tmp_path / "bad" / "_states").mkdir(parents=True)
+    (tmp_path / "bad" / "_states" / "0").write_text("not a state")
+    with pytest.raises(ValueError):
+        BatchTable(spark, str(tmp_path / "bad")).exists()
+
+
+def test_odd_lines_numbers_and_card_texts(spark):
+    from tollgate.functions import cards
+    from tollgate.sources import csv_lines
+
+    lines = spark.createDataFrame([('5" pipe,"a,b",',), ("x\r\r",), ('"q",' * 8000,)], "line string").select(csv_lines.split_fields(csv_lines.strip_cr(F.col("line"))).alias("f")).collect()
+    assert lines[0].f == ['5" pipe', "a,b", ""] and lines[1].f == ["x\r"] and len(lines[2].f) == 8001
+    numbers = spark.createDataFrame([(t,) for t in ("1.5", "1.5d", "10f", "NaN", "Infinity", "-2e3")], "t string").select(F.col("t").rlike(csv_lines.NUMBER)).collect()
+    assert [r[0] for r in numbers] == [True, False, False, False, False, True]
+    odd = spark.createDataFrame([("4111111111111111\n",), ("1 " * 20000,)], "t string").select(cards.card_issue(F.col("t")), F.size(cards.leaked_numbers(F.col("t")))).collect()
+    assert [r[0] for r in odd] == ["bad_format", "bad_format"] and odd[1][1] == 0
+
+
+def test_unknown_suite_is_refused(spark, sf0001):
+    from tollgate.operators.expectations import load_suite
+
+    with pytest.raises(ValueError, match="no_such"):
+        load_suite(spark.read.parquet(f"{sf0001}/expectation_suites.parquet"), "no_such")

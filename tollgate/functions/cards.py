@@ -10,7 +10,7 @@ SEPARATORS = "[ -]"
 # Digit counts a card number may have.
 MIN_DIGITS, MAX_DIGITS = 13, 19
 # A run of digits in free text where single blanks or dashes may separate digits.
-DIGIT_RUN = "[0-9](?:[ -]?[0-9])*"
+DIGIT_RUN = "[0-9](?:[ -]?[0-9])*+"
 MASK = "******"
 
 
@@ -20,7 +20,7 @@ def normalized(number: Column) -> Column:
 
 
 def well_formed(digits: Column) -> Column:
-    return digits.rlike(f"^[0-9]{{{MIN_DIGITS},{MAX_DIGITS}}}$")
+    return digits.rlike(f"^[0-9]{{{MIN_DIGITS},{MAX_DIGITS}}}\\z")
 
 
 def luhn_valid(digits: Column) -> Column:

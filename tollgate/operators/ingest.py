@@ -69,10 +69,6 @@ def batch_id_of(files: DataFrame) -> str | None:
     return f"files-{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def ledger_of(target: BatchTable) -> BatchTable:
-    return BatchTable(target.spark, f"{target.path}/_ingest_log")
-
-
 def append_files(
     target: BatchTable,
     parsed: DataFrame,
@@ -81,23 +77,19 @@ def append_files(
     merge_schema: bool = False,
     fill_missing: bool = False,
 ) -> str | None:
-    """Append the parsed rows of accepted files not yet in the ledger; returns the batch id used."""
-    ledger = ledger_of(target)
-    fresh = outcomes
-    if ledger.exists():
-        fresh = outcomes.join(ledger.read().select("file_name"), "file_name", "left_anti")
+    """Append the parsed rows of accepted files not yet ingested; returns the batch id used.
+
+    Rows and file records become visible at once, so a file is appended at most once
+    across restarts, overwrites and files that arrive meanwhile.
+    """
+    seen = target.ingested()
+    fresh = outcomes if seen is None else outcomes.join(seen.select("file_name"), "file_name", "left_anti")
     pending = fresh.where(F.col("outcome") == "accepted").select("file_name")
     batch = batch_id_of(fresh.select("file_name"))
     if batch is None:
         return None
     rows = parsed.join(pending, "file_name", "left_semi").select(*columns)
-    target.append(rows, batch, merge_schema=merge_schema, fill_missing=fill_missing)
-    record = fresh.select(*OUTCOME_COLUMNS)
-    if ledger.exists():
-        ledger.append(record, batch)
-    else:
-        BatchTable.create(target.spark, ledger.path, record.limit(0))
-        ledger.append(record, batch)
+    target.append(rows, batch, merge_schema=merge_schema, fill_missing=fill_missing, ingested=fresh.select(*OUTCOME_COLUMNS))
     return batch
 
 

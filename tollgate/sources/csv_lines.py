@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 
 from tollgate.session import materialize
 
-# Commas not inside a double-quoted field.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: all in double quotes, or up to the next comma.
+FIELD = r',("[^"]*"(?=,|\z)|[^,]*)'
+NUMBER = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 # Accepted date spellings: ISO and US month/day/year.
-ISO_DATE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd")
-US_DATE = (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy")
+ISO_DATE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd")
+US_DATE = (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy")
 
 PAYMENT_SCHEMA = T.StructType(
     [
@@ -40,14 +41,14 @@ PAYMENT_SCHEMA = T.StructType(
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
     """Fields of one CSV line; a field wrapped in double quotes loses its quotes."""
     return F.transform(
-        F.split(line, FIELD_SEPARATOR, -1),
-        lambda f: F.when(f.rlike('^".*"$'), F.regexp_replace(F.substring(f, 2, 1 << 30), '"$', "")).otherwise(f),
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1),
+        lambda f: F.when(f.rlike(r'^"[^"]*"\z'), F.substring(f, F.lit(2), F.length(f) - 2)).otherwise(f),
     )
 
 
@@ -114,7 +115,7 @@ def typed(split: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> DataFrame:
         elif isinstance(f.dataType, T.StringType):
             v = text
         else:
-            v = text.try_cast(f.dataType)
+            v = F.when(text.rlike(NUMBER), text.try_cast(f.dataType))
             bad_number = bad_number | (text.isNotNull() & v.isNull())
         values.append(v.alias(f.name))
     reason = (

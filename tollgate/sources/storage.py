@@ -1,20 +1,20 @@
-"""Parquet tables with guarded writes: schema checks, idempotent appends, staged overwrites.
-
-A :class:`BatchTable` is a folder of Parquet files partitioned by an ingest
-batch id, plus a ``_schema`` sidecar holding the declared columns in order.
-Appends replace only their own batch partition (dynamic partition
-overwrite), so re-running an append with the same batch id after a failure
-never duplicates rows. Overwrites are staged: the new rows are written and
-completed in a staging folder before the table folder is replaced, so the
-old table stays readable until its successor is whole. Folders whose names
-start with ``_`` are invisible to Parquet scans of the table.
+"""Parquet tables with guarded writes: schema checks, idempotent appends, safe overwrites.
+
+Every write of a :class:`BatchTable` goes to a new folder, and becomes visible by
+one small numbered state file that names the columns, the live folder of each
+batch, and the records of ingested files. Readers use the newest state. A write
+that stops half-way was never visible, an append repeated with the same batch id
+replaces its rows, and the old table stays readable until an overwrite is whole.
+Folders that a newer state no longer names are left in place.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,56 +112,70 @@ def align_to(df: DataFrame, schema: T.StructType, fill_missing: bool = False) ->
 
 
 class BatchTable:
-    """A Parquet table folder appended to in idempotent, named batches."""
+    """A Parquet table folder written in idempotent, named batches."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema: T.StructType | None = None
 
-    # -- schema sidecar -------------------------------------------------
-    @property
-    def _schema_path(self) -> str:
-        return f"{self.path}/_schema"
+    def _state(self) -> dict | None:
+        """The newest state, or None where the table was never written."""
+        try:
+            states = [json.loads(r[0]) for r in self.spark.read.text(f"{self.path}/_states/*").collect()]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return max(states, key=lambda s: s["number"], default=None)
+
+    def _known_state(self) -> dict:
+        state = self._state()
+        if state is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return state
+
+    def _publish(self, before: dict | None, schema: T.StructType, batches: dict[str, str], ingested: list[str]) -> None:
+        number = before["number"] + 1 if before else 0
+        state = {"number": number, "schema": schema.jsonValue(), "batches": batches, "ingested": ingested}
+        one = self.spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1)
+        one.write.mode("errorifexists").text(f"{self.path}/_states/{number:010d}")
+
+    def _write(self, df: DataFrame) -> str:
+        folder = f"rows-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        return folder
 
     def schema(self) -> T.StructType:
-        """Declared columns, read from the sidecar once per table object."""
-        if self._schema is None:
-            text = self.spark.read.text(self._schema_path).first()[0]
-            self._schema = T.StructType.fromJson(json.loads(text))
-        return self._schema
-
-    def _write_schema(self, schema: T.StructType) -> None:
-        (
-            self.spark.createDataFrame([(schema.json(),)], "value string")
-            .coalesce(1).write.mode("overwrite").text(self._schema_path)
-        )
-        self._schema = schema
+        """Declared columns."""
+        return T.StructType.fromJson(self._known_state()["schema"])
 
     def exists(self) -> bool:
-        if self._schema is not None:
-            return True
-        try:
-            self.schema()
-            return True
-        except Exception:
-            return False
+        return self._state() is not None
 
-    # -- reads and writes -----------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, path: str, df: DataFrame) -> BatchTable:
         table = cls(spark, path)
-        schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-        table._write_schema(schema)
-        table._write_batch(df, INITIAL_BATCH)
+        table.overwrite(df)
         return table
 
     def read(self, with_batch: bool = False) -> DataFrame:
         """The table's rows in declared column order (plus the batch id when asked)."""
-        schema = self.schema()
-        full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.StringType(), True)])
-        names = schema.fieldNames() + ([BATCH_COLUMN] if with_batch else [])
-        return self.spark.read.schema(full).parquet(self.path).select(*names)
+        state = self._known_state()
+        schema = T.StructType.fromJson(state["schema"])
+        if not state["batches"]:
+            full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())] * with_batch)
+            return self.spark.createDataFrame([], full)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in state["batches"].values()))
+        if not with_batch:
+            return rows
+        folder = F.regexp_extract("_metadata.file_path", r"/(rows-[0-9a-f]{32})/", 1)
+        names = self.spark.createDataFrame([(f, b) for b, f in state["batches"].items()], f"_folder string, {BATCH_COLUMN} string")
+        return rows.withColumn("_folder", folder).join(names, "_folder").select(*schema.fieldNames(), BATCH_COLUMN)
+
+    def ingested(self) -> DataFrame | None:
+        """Records of the files appended so far; overwrites keep them."""
+        folders = self._known_state()["ingested"]
+        return self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders)) if folders else None
 
     def append_or_create(self, df: DataFrame, batch_id: str, **options) -> None:
         """Append a batch, creating the table from ``df``'s schema on first use."""
@@ -169,29 +183,23 @@ class BatchTable:
             BatchTable.create(self.spark, self.path, df.limit(0))
         self.append(df, batch_id, **options)
 
-    def _write_batch(self, df: DataFrame, batch_id: str) -> None:
-        (
-            df.withColumn(BATCH_COLUMN, F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.path)
-        )
-
     def append(
         self,
         df: DataFrame,
         batch_id: str,
         merge_schema: bool = False,
         fill_missing: bool = False,
+        ingested: DataFrame | None = None,
     ) -> None:
         """Append ``df`` as batch ``batch_id``; re-running the same batch replaces it.
 
         Names match ignoring case and order. Extra columns are refused unless
         ``merge_schema`` adds them (nullable, last); wrong types are always
-        refused; missing columns are refused unless ``fill_missing``.
+        refused; missing columns are refused unless ``fill_missing``. Records
+        in ``ingested`` become visible together with the rows.
         """
-        target = self.schema()
+        state = self._known_state()
+        target = T.StructType.fromJson(state["schema"])
         issues = schema_issues(target, df.schema)
         blocking = [
             i for i in issues
@@ -206,24 +214,12 @@ class BatchTable:
             by_lower = {f.name.lower(): f for f in df.schema.fields}
             added = [T.StructField(by_lower[c.lower()].name, by_lower[c.lower()].dataType, True) for c in extra]
             target = T.StructType(target.fields + added)
-            self._write_schema(target)
-        self._write_batch(align_to(df, target, fill_missing=True), batch_id)
+        folder = self._write(align_to(df, target, fill_missing=True))
+        records = state["ingested"] + ([self._write(ingested)] if ingested is not None else [])
+        self._publish(state, target, {**state["batches"], batch_id: folder}, records)
 
     def overwrite(self, df: DataFrame) -> None:
-        """Replace the table's rows with ``df``, which may read this very table.
-
-        ``df`` is first written whole to a staging table; only then is the
-        table folder overwritten, from the staging copy.
-        """
+        """Replace the table's rows with ``df``, which may read this very table."""
+        state = self._state()
         schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-        staging = run_path(self.spark, "staging")
-        df.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.schema(df.schema).parquet(staging)
-        (
-            staged.withColumn(BATCH_COLUMN, F.lit(INITIAL_BATCH))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.path)
-        )
-        self._write_schema(schema)
+        self._publish(state, schema, {INITIAL_BATCH: self._write(df)}, state["ingested"] if state else [])
