@@ -22,6 +22,7 @@ def ddir(request):
         (rs.entitlement_rule_audit, rs.ENTITLEMENT_RULE_AUDIT_SQL),
         (rs.users_without_entitlement, rs.USERS_WITHOUT_ENTITLEMENT_SQL),
         (rs.rls_visible_totals_as_of, rs.RLS_VISIBLE_TOTALS_AS_OF_SQL),
+        (rs.entitlements_as_of, rs.ENTITLEMENTS_AS_OF_SQL),
     ],
 )
 def test_matches_sql(spark, ddir, job, sql):
@@ -64,8 +65,6 @@ def test_policy_edge_cases(spark):
         assert ids(u) == []
     joined = rp.entitlement_join(facts, rules, "o'neil")
     assert joined.count() == 5  # two rows of order 1 times two rules, plus order 2 once
-    fallback = rp.entitlement_join(facts, rules, "o'neil", broadcast_bound=0)
-    assert sorted(rows_of_spark(fallback)) == sorted(rows_of_spark(joined))
 
 
 def test_adding_a_rule_never_removes_rows(spark):
@@ -104,16 +103,6 @@ def test_secure_view_streams_facts_without_shuffle(spark, sf001):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_compiled_policy_reaches_the_scan(spark, sf001):
-    t = rs.register_inputs(spark, sf001)
-    user = rs.first_username(t.entitlements)
-    compiled = rp.secure_rows(t.geo_orders, t.entitlements, user)
-    joined = rp.secure_rows(t.geo_orders, t.entitlements, user, literal_bound=0)
-    assert sorted(rows_of_spark(compiled)) == sorted(rows_of_spark(joined))
-    plan = compiled._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [In(" in plan or "PushedFilters: [Or(In(" in plan or "Join" not in plan
-
-
 def test_fact_column_named_like_the_session_variable(spark):
     from tollgate.functions.identity import PRINCIPAL_VARIABLE
 
@@ -130,3 +119,14 @@ def test_fact_column_named_like_the_session_variable(spark):
     rp.publish_secure_view(spark, "shadow_secure", "shadow_facts", "shadow_rules")
     set_principal(spark, "ann")
     assert [r[0] for r in spark.table("shadow_secure").select("order_id").collect()] == [1]
+
+
+def test_views_and_rows_follow_removed_rules(spark, tmp_path):
+    facts, rules = _small(spark)
+    for name, df in (("geo_orders", facts), ("entitlements", rules)):
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    view = rs.secure_orders_for_user(spark, str(tmp_path), "all").select("order_id")
+    assert view.count() == 5
+    rules.where("username <> 'all'").write.mode("overwrite").parquet(str(tmp_path / "entitlements.parquet"))
+    spark.catalog.refreshByPath(str(tmp_path / "entitlements.parquet"))
+    assert spark.table(rs.SECURE_VIEW).count() == 0

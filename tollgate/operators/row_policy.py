@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.identity import declare_principal, principal_sql
-from tollgate.operators.sizing import within_rows
 
 USER = "username"
 LEVEL = "restriction_level"
@@ -35,9 +34,6 @@ GEO_LEVELS: Mapping[str, str] = {"Sub Region": "sub_region", "Country": "country
 ALL_ROWS_LEVEL = "Region"
 KNOWN_LEVELS = (ALL_ROWS_LEVEL, *GEO_LEVELS)
 
-# Rules of one user above this count are joined by shuffle rather than broadcast.
-RULE_BROADCAST_BOUND = 10_000
-
 
 def rules_of(entitlements: DataFrame, user: str) -> DataFrame:
     return entitlements.where(F.col(USER) == F.lit(user))
@@ -65,45 +61,19 @@ def visibility(
     return cond
 
 
-def compiled_visibility(
-    rules: list[tuple[str, str | None]],
-    levels: Mapping[str, str] = GEO_LEVELS,
-    all_rows_level: str = ALL_ROWS_LEVEL,
-) -> Column:
-    """The policy of a known, small rule list as a literal predicate.
-
-    IN-lists on plain columns are pushed into the Parquet scan, so row groups
-    (and partitions, when the facts are partitioned by a policy column) that
-    the user cannot see are never read.
-    """
-    if any(level == all_rows_level for level, _ in rules):
-        return F.lit(True)
-    cond = F.lit(False)
-    for level, column in levels.items():
-        values = sorted({v for lv, v in rules if lv == level and v is not None})
-        if values:
-            cond = cond | F.col(column).isin(values)
-    return cond
-
-
 def secure_rows(
     facts: DataFrame,
     entitlements: DataFrame,
     user: str,
     levels: Mapping[str, str] = GEO_LEVELS,
     all_rows_level: str = ALL_ROWS_LEVEL,
-    literal_bound: int = RULE_BROADCAST_BOUND,
 ) -> DataFrame:
     """Fact rows visible to ``user``, each input row once, columns unchanged.
 
-    A user's rules, once counted to be at most ``literal_bound``, become
-    literal IN-lists pushed into the fact scan; larger rule sets are applied
-    through existence joins instead.
+    The rules are looked up when the rows are read, so a rule taken away since
+    then no longer shows anything.
     """
     mine = rules_of(entitlements, user).select(LEVEL, VALUE)
-    rows = mine.limit(literal_bound + 1).collect()
-    if len(rows) <= literal_bound:
-        return facts.where(compiled_visibility([(r[0], r[1]) for r in rows], levels, all_rows_level))
     return facts.where(visibility(facts, mine, levels, all_rows_level))
 
 
@@ -150,36 +120,23 @@ def entitlement_join(
     user: str,
     levels: Mapping[str, str] = GEO_LEVELS,
     all_rows_level: str = ALL_ROWS_LEVEL,
-    broadcast_bound: int = RULE_BROADCAST_BOUND,
 ) -> DataFrame:
     """Each fact row paired with every rule of ``user`` that shows it.
 
     Rows matched by several rules repeat, and the rule's columns follow the
-    fact columns. With a user's rules under ``broadcast_bound`` they are
-    broadcast and every fact row is checked against them in one streaming
-    pass. Larger rule sets fall back to one equi-join per level.
+    fact columns. A user's rules are gathered by value, so that each fact row
+    meets at most one row per level; the gathered rules are then unfolded.
     """
-    mine = rules_of(entitlements, user)
-    rule_cols = entitlements.columns
-    out_cols = [F.col(f"f.{c}") for c in facts.columns] + [F.col(f"r.{c}") for c in rule_cols]
-    f = facts.alias("f")
-    if within_rows(mine, broadcast_bound):
-        cond = F.col(f"r.{LEVEL}") == F.lit(all_rows_level)
-        for level, column in levels.items():
-            cond = cond | (
-                (F.col(f"r.{LEVEL}") == F.lit(level)) & (F.col(f"f.{column}") == F.col(f"r.{VALUE}"))
-            )
-        return f.join(F.broadcast(mine).alias("r"), cond, "inner").select(*out_cols)
-    parts = []
-    for level, column in levels.items():
-        r = mine.where(F.col(LEVEL) == F.lit(level)).alias("r")
-        parts.append(f.join(r, F.col(f"f.{column}") == F.col(f"r.{VALUE}")).select(*out_cols))
-    every = mine.where(F.col(LEVEL) == F.lit(all_rows_level)).withColumn("_k", F.lit(0)).alias("r")
-    parts.append(f.withColumn("_k", F.lit(0)).join(every, "_k").select(*out_cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    mine = rules_of(entitlements, user).withColumn("_rule", F.struct(*entitlements.columns))
+    gathered = F.collect_list("_rule").alias("_rules")
+    found = [mine.where(F.col(LEVEL) == F.lit(all_rows_level)).agg(gathered).scalar()]
+    rows = facts
+    for i, (level, column) in enumerate(levels.items()):
+        shown = mine.where((F.col(LEVEL) == F.lit(level)) & F.col(VALUE).isNotNull()).groupBy(F.col(VALUE).alias(f"_value{i}")).agg(gathered.alias(f"_rules{i}"))
+        rows = rows.join(shown, F.col(column) == F.col(f"_value{i}"), "left")
+        found.append(F.coalesce(F.col(f"_rules{i}"), F.array()))
+    rule = F.explode(F.concat(*found)).alias("_rule")
+    return rows.select(*facts.columns, rule).select(*facts.columns, "_rule.*")
 
 
 def geography_cells(

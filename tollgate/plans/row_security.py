@@ -29,8 +29,10 @@ def first_username(entitlements: DataFrame) -> str | None:
 
 def register_inputs(spark: SparkSession, data_dir: str) -> Tables:
     t = Tables(spark, data_dir)
-    t.geo_orders.createOrReplaceTempView(FACTS_VIEW)
-    t.entitlements.createOrReplaceTempView(RULES_VIEW)
+    for view, table in ((FACTS_VIEW, "geo_orders"), (RULES_VIEW, "entitlements")):
+        # Defined by path, a view finds the files there are when it is read.
+        path = t.path(table).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{path}`")
     return t
 
 
@@ -185,3 +187,25 @@ LEFT JOIN geo_orders g ON EXISTS (
          OR (m.restriction_level = 'Country' AND m.data_restriction_level = g.country_code)))
 GROUP BY u.username
 """
+
+
+def entitlements_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Row-security rules in force at a moment, those revoked since included, with their earliest grant."""
+    t = Tables(spark, data_dir)
+    at = F.lit(moment)
+    columns = [rp.USER, rp.LEVEL, rp.VALUE, "granted_ts"]
+    held = t.entitlements.where(F.col("granted_ts") <= at).select(*columns)
+    revoked = t.revoked_entitlements.where((F.col("granted_ts") <= at) & (F.col("revoked_ts") > at)).select(*columns)
+    return held.union(revoked).groupBy(*columns[:3]).agg(F.min("granted_ts").alias("granted_ts"))
+
+
+ENTITLEMENTS_AS_OF_SQL = """
+SELECT username, restriction_level, data_restriction_level, min(granted_ts) AS granted_ts
+FROM (
+  SELECT username, restriction_level, data_restriction_level, granted_ts FROM entitlements
+  WHERE granted_ts <= TIMESTAMP '2024-07-01'
+  UNION ALL
+  SELECT username, restriction_level, data_restriction_level, granted_ts FROM revoked_entitlements
+  WHERE granted_ts <= TIMESTAMP '2024-07-01' AND revoked_ts > TIMESTAMP '2024-07-01'
+) GROUP BY ALL
+"""
