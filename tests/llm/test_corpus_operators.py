@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -172,6 +173,41 @@ def test_rules_count_and_keep_plain_texts(documents, odd):
         assert len(rows) == len(texts)
 
 
+def plain_kneser_ney(words: list[str]) -> dict[str, float]:
+    """Log-probability of each word by the textbook formulas, one sequence at a time."""
+    order = quality_rules.ORDER
+    runs = {w: [(" " * order + w + " ")[i + 1 : i + 1 + order] for i in range(len(w) + 1)] for w in words}
+    counts = {order: Counter(r for w in words for r in runs[w])}
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(r[1:] for r in counts[size + 1])
+
+    def probability(run: str) -> float:
+        n, size = counts[len(run)], len(run)
+        c = [max(1, sum(v == i for v in n.values())) for i in range(5)]
+        cut = [min(0.9 * i, max(0.1, i - (i + 1) * c[1] / (c[1] + 2 * c[2]) * c[i + 1] / c[i])) for i in (1, 2, 3)]
+        same = [v for r, v in n.items() if r[:-1] == run[:-1]]
+        below = probability(run[1:]) if size > 1 else 1 / 256
+        return (n[run] - cut[min(n[run], 3) - 1] + sum(cut[min(v, 3) - 1] for v in same) * below) / sum(same)
+
+    return {w: sum(np.log(probability(r)) for r in runs[w]) for w in set(words)}
+
+
+def test_word_scores_equal_textbook_kneser_ney(spark):
+    texts = ["the cat sat on the mat", "a cat and a hat the theme", None, "", "ab abc abcdefgh abba the"]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    expected = plain_kneser_ney(" ".join(t for t in texts if t).split())
+    words = {r.key: r.word for r in quality_rules.count_words(docs).collect()}
+    found = {words[r.key]: r.score for r in quality_rules.word_scores(docs).collect()}
+    assert found == pytest.approx(expected)
+
+
+def test_words_looked_up_by_a_join_score_alike(documents, odd):
+    for docs in (documents, odd):
+        sent, joined = ({r.doc_id: r for r in quality_rules.judged(docs, n).collect()} for n in (quality_rules.SENT_WORDS, 20))
+        assert {d: r.perplexity for d, r in joined.items()} == pytest.approx({d: r.perplexity for d, r in sent.items()})
+        assert {d: r.kept for d, r in joined.items()} == {d: r.kept for d, r in sent.items()}
+
+
 def test_classifier_and_languages_on_held_out_rows(spark, sf001):
     docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
     truth = {r.doc_id: r.quality for r in labels.collect()}
