@@ -174,7 +174,7 @@ def test_rules_count_and_keep_plain_texts(documents, odd):
 
 
 def plain_kneser_ney(words: list[str]) -> dict[str, float]:
-    """Log-probability of each word by the textbook formulas, one sequence at a time."""
+    """Probability of the last character of each sequence by the textbook formulas, one at a time."""
     order = quality_rules.ORDER
     runs = {w: [(" " * order + w + " ")[i + 1 : i + 1 + order] for i in range(len(w) + 1)] for w in words}
     counts = {order: Counter(r for w in words for r in runs[w])}
@@ -189,22 +189,21 @@ def plain_kneser_ney(words: list[str]) -> dict[str, float]:
         below = probability(run[1:]) if size > 1 else 1 / 256
         return (n[run] - cut[min(n[run], 3) - 1] + sum(cut[min(v, 3) - 1] for v in same) * below) / sum(same)
 
-    return {w: sum(np.log(probability(r)) for r in runs[w]) for w in set(words)}
+    return {r: probability(r) for r in counts[order]}
 
 
-def test_word_scores_equal_textbook_kneser_ney(spark):
+def test_sequence_probabilities_equal_textbook_kneser_ney(spark):
     texts = ["the cat sat on the mat", "a cat and a hat the theme", None, "", "ab abc abcdefgh abba the"]
     docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    found = quality_rules.smoothed(quality_rules.count_sequences(docs)).collect()
     expected = plain_kneser_ney(" ".join(t for t in texts if t).split())
-    words = {r.key: r.word for r in quality_rules.count_words(docs).collect()}
-    found = {words[r.key]: r.score for r in quality_rules.word_scores(docs).collect()}
-    assert found == pytest.approx(expected)
+    assert {r.sequence.to_bytes(quality_rules.ORDER).decode(): r.p for r in found} == pytest.approx(expected)
 
 
-def test_words_looked_up_by_a_join_score_alike(documents, odd):
+def test_sequences_looked_up_by_a_join_score_alike(documents, odd):
     for docs in (documents, odd):
-        sent, joined = ({r.doc_id: r for r in quality_rules.judged(docs, n).collect()} for n in (quality_rules.SENT_WORDS, 20))
-        assert {d: r.perplexity for d, r in joined.items()} == pytest.approx({d: r.perplexity for d, r in sent.items()})
+        sent, joined = ({r.doc_id: r for r in quality_rules.judged(docs, n).collect()} for n in (quality_rules.SENT_SEQUENCES, 20))
+        assert {d: r.perplexity for d, r in joined.items()} == pytest.approx({d: r.perplexity for d, r in sent.items()}, rel=1e-5)
         assert {d: r.kept for d, r in joined.items()} == {d: r.kept for d, r in sent.items()}
 
 

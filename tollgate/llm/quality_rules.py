@@ -1,16 +1,17 @@
 """Quality rules: plain counts, and the perplexity of a character model.
 
-The corpus itself gives a language model for each language. Spark counts all words,
-then the character sequences of the distinct words; interpolated modified Kneser-Ney
-smoothing turns those counts into probabilities, and these into one log-probability
-for each word. Texts look their words up in sorted arrays of word hashes. The arrays
-hold the most frequent words only, so that they fit every task; all other words are
-looked up by a join. A document whose perplexity lies outside its language's band is
-rejected: far above is noise, far below is text of very few words.
+The corpus itself gives a language model for each language: Spark counts the
+character sequences of all words, and interpolated modified Kneser-Ney smoothing
+turns the counts into probabilities. Texts look these up in sorted arrays of packed
+sequences. The arrays hold the most frequent sequences only, so that they fit every
+task; texts get the others by a join. A document whose perplexity lies outside its
+language's band is rejected: far above is noise, far below is text of very few words.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,14 +20,14 @@ from pyspark.sql import functions as F
 from tollgate.llm import textbuf as tb
 from tollgate.llm.store import stored
 from tollgate.llm.textstats import statistics
+from tollgate.llm.units import kept_units
 
 ORDER = 5
 LEAST_WORDS, MOST_REPEATED = 20, 30
 #: The band reaches this many times the distance between quartiles beyond them, and further for short texts.
 BAND, BAND_SHORT = 4.0, 2.0
-#: So many words at most are sent to all tasks; texts get the others by a join.
-SENT_WORDS = 1 << 20
-COUNTED_BYTES = 4 << 20
+#: So many sequences at most are sent to all tasks; texts get the others by a join.
+SENT_SEQUENCES = 1 << 21
 
 #: By the place of a character in its word: which bytes of a sequence are the word's, and blanks for the others.
 _OWN = np.array([(1 << 8 * (i + 1)) - 1 for i in range(ORDER)], np.uint64)
@@ -52,44 +53,36 @@ def _sequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
     return key, at
 
 
-def _by_language(batch: pa.RecordBatch, first: np.ndarray):
-    """Each language of a batch, with the places of its words."""
-    names, code = np.unique(np.array(batch.column("lang").to_pylist(), object).astype(str), return_inverse=True)
-    owner = np.repeat(code, np.diff(first))
-    for i, name in enumerate(names.tolist()):
-        yield name, np.flatnonzero(owner == i)
-
+def count_sequences(docs: DataFrame) -> DataFrame:
+    """Occurrences of character sequences in all documents (lang, text), by language."""
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Occurrences of each word in all documents (lang, text), with the word's hash as ``key``."""
+    def total(parts):
+        key, n = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+        order = np.argsort(key)
+        key = key[order]
+        new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
+        return key[new], np.add.reduceat(n[order], new) if len(new) else n
 
     def count(batches):
-        for batch in tb.slices(batches, "text", COUNTED_BYTES):
+        held: dict[str, list] = {}
+        for batch in tb.slices(batches, "text", 1 << 20):
             data, offsets = tb.buffers(tb.column(batch, "text"))
             starts, ends, first = tb.words(data, offsets)
-            hashes, raw = tb.hashes(data, starts, ends), data.tobytes()
-            for language, mine in _by_language(batch, first):
-                key, at, n = np.unique(hashes[mine], return_index=True, return_counts=True)
-                words = [raw[a:b] for a, b in zip(starts[mine[at]].tolist(), ends[mine[at]].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(key), pa.string()), tb.int64(key), pa.array(words, pa.binary()).cast(pa.string()), tb.int64(n)],
-                    ["lang", "key", "word", "n"])
-
-    counted = docs.select("lang", "text").mapInArrow(count, "lang string, key long, word string, n long")
-    return stored(counted.groupBy("lang", "key", "word").agg(F.sum("n").alias("n")), "word-counts")
-
-
-def spelled(words: DataFrame) -> DataFrame:
-    """One row for each character sequence of each distinct word."""
-
-    def spell(batches):
-        for batch in tb.slices(batches, "word"):
-            data, offsets = tb.buffers(tb.column(batch, "word"))
-            sequence, at = _sequences(data, offsets[:-1], offsets[1:])
-            word = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(at)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(word) for c in ("lang", "key", "n")), tb.int64(sequence)], ["lang", "key", "n", "sequence"])
-
-    return words.mapInArrow(spell, "lang string, key long, n long, sequence long")
+            languages = np.array(batch.column("lang").to_pylist(), object)
+            owner = np.repeat(np.arange(len(languages)), np.diff(first))
+            for language in set(languages):
+                mine = (languages == language)[owner]
+                key, n = np.unique(_sequences(data, starts[mine], ends[mine])[0], return_counts=True)
+                parts = held.setdefault(language, [])
+                parts.append((key, n))
+                if len(parts) == 32:
+                    held[language] = [total(parts)]
+        for language, parts in held.items():
+            key, n = total(parts)
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(key), pa.string()), tb.int64(key), tb.int64(n)], ["lang", "sequence", "n"])
+
+    counted = docs.select("lang", "text").mapInArrow(count, "lang string, sequence long, n long")
+    return stored(counted.groupBy("lang", "sequence").agg(F.sum("n").alias("n")), "sequence-counts")
 
 
 def _last(sequence: str, characters) -> str:
@@ -112,74 +105,93 @@ def smoothed(counts: DataFrame) -> DataFrame:
     cut = [f"greatest(0.1D, least({0.9 * i}D, {i} - {i + 1} * c1 / (c1 + 2 * c2) * c{i + 1} / c{i}))" for i in (1, 2, 3)]
     every = every.join(seen, ["lang", "size"]).withColumn("off", F.expr(f"case n when 1 then {cut[0]} when 2 then {cut[1]} else {cut[2]} end"))
     before = Window.partitionBy("lang", "size", F.shiftright("sequence", 8))
-    every = stored(every.select("lang", "size", "sequence", ((F.col("n") - F.col("off")) / F.sum("n").over(before)).alias("own"),
+    every = stored(every.select("lang", "size", "sequence", "n", ((F.col("n") - F.col("off")) / F.sum("n").over(before)).alias("own"),
                                 (F.sum("off").over(before) / F.sum("n").over(before)).alias("rest")), "sequence-shares")
 
-    known = every.where("size = 1").select("lang", "sequence", F.expr("own + rest / 256").alias("p"))
+    known = every.where("size = 1").select("lang", "sequence", "n", F.expr("own + rest / 256").alias("p"))
     for size in range(2, ORDER + 1):
         longer = every.where(F.col("size") == size).withColumn("ending", F.expr(_last("sequence", size - 1)))
-        known = longer.join(known.toDF("lang", "ending", "below"), ["lang", "ending"]).select("lang", "sequence", F.expr("own + rest * below").alias("p"))
+        known = longer.join(known.select("lang", F.col("sequence").alias("ending"), F.col("p").alias("below")), ["lang", "ending"]).select("lang", "sequence", "n", F.expr("own + rest * below").alias("p"))
     return stored(known, "sequence-probabilities")
 
 
-def word_scores(docs: DataFrame) -> DataFrame:
-    """Log-probability of each word of the documents (lang, text), by language."""
-    words = count_words(docs)
-    counts = stored(spelled(words).groupBy("lang", "sequence").agg(F.sum("n").alias("n")), "sequence-counts")
-    scores = spelled(words).join(smoothed(counts), ["lang", "sequence"])
-    return stored(scores.groupBy("lang", "key").agg(F.first("n").alias("n"), F.sum(F.log("p")).alias("score")), "word-scores")
-
-
-def frequent(scores: DataFrame, most: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Sorted hashes and log-probabilities of the most frequent words by language, ``most`` in all."""
-    total = scores.count()
-    if total > most:
-        least = scores.approxQuantile("n", [1 - 0.9 * most / total], 0.05 * most / total)[0]
-        scores = scores.where(F.col("n") > least)
-    rows = scores.select("lang", "key", "score").toArrow()
-    languages = np.array(rows["lang"].to_pylist(), object)
-    key, score = rows["key"].to_numpy().view(np.uint64), rows["score"].to_numpy()
-    order = np.argsort(key)
-    return {name: (key[mine], score[mine]) for name in set(languages) for mine in [order[languages[order] == name]]}
-
-
-def judged(docs: DataFrame, sent_words: int = SENT_WORDS) -> DataFrame:
+class SentSequences:
+    """Log-probabilities of the most frequent sequences, in sorted arrays by language."""
+
+    def __init__(self, known: DataFrame, most: int):
+        total = known.count()
+        if total > most:
+            least = known.approxQuantile("n", [1 - 0.9 * most / total], 0.05 * most / total)[0]
+            known = known.where(F.col("n") > least)
+        rows = known.select("lang", "sequence", F.log("p").cast("float").alias("p")).toArrow()
+        languages = np.array(rows["lang"].to_pylist(), object)
+        key, p = rows["sequence"].to_numpy(), rows["p"].to_numpy()
+        order = np.argsort(key)
+        self.arrays = {name: (key[mine].view(np.uint64), p[mine]) for name in set(languages) for mine in [order[languages[order] == name]]}
+
+    def log_probabilities(self, language: str, sequence: np.ndarray) -> np.ndarray:
+        """Of the last character of each sequence, given those before; NaN where not known here."""
+        if language not in self.arrays:
+            return np.full(len(sequence), np.nan)
+        keys, p = self.arrays[language]
+        i = np.minimum(np.searchsorted(keys, sequence), len(keys) - 1)
+        return np.where(keys[i] == sequence, p[i], np.nan)
+
+    def words(self, language: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each word; NaN where one of its sequences isn't known here."""
+        raw = [t.encode() for t in texts]
+        n = np.fromiter(map(len, raw), np.int64, len(raw))
+        ends = np.cumsum(n)
+        sequence, at = _sequences(np.frombuffer(b"".join(raw), np.uint8), ends - n, ends)
+        return np.add.reduceat(self.log_probabilities(language, sequence), at[:-1]).astype(np.float32), np.ones(len(raw), np.int32)
+
+
+def judged(docs: DataFrame, sent_sequences: int = SENT_SEQUENCES) -> DataFrame:
     """Per document its counts, perplexity, ``base_failed`` and ``kept``.
 
     Null and empty texts have no words and fail the base rules. Documents without
     a language share a model of their own. Columns other than doc_id, text and
-    lang are left out. ``sent_words`` bounds memory and doesn't change results.
+    lang are left out. ``sent_sequences`` bounds memory and doesn't change results.
     """
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    scores = word_scores(docs)
-    sent = docs.sparkSession.sparkContext.broadcast(frequent(scores, sent_words))
+    known = smoothed(count_sequences(docs))
+    sent = docs.sparkSession.sparkContext.broadcast(SentSequences(known, sent_sequences))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    name = uuid.uuid4().hex
 
     def score(batches):
         for batch in tb.slices(batches, "text"):
             data, offsets = tb.buffers(tb.column(batch, "text"))
             found, (starts, ends, first) = statistics(data, offsets)
-            hashes = tb.hashes(data, starts, ends)
-            each, other = np.zeros(len(starts)), np.ones(len(starts), bool)
-            for language, mine in _by_language(batch, first):
-                if language in sent.value and len(mine):
-                    keys, values = sent.value[language]
-                    # Each distinct word is looked up once.
-                    word, which = np.unique(hashes[mine], return_inverse=True)
-                    i = np.minimum(np.searchsorted(keys, word), len(keys) - 1)
-                    hit = keys[i] == word
-                    each[mine], other[mine] = np.where(hit, values[i], 0)[which], ~hit[which]
-            sums, others = np.concatenate([[0], np.cumsum(each)]), np.concatenate([[0], np.cumsum(other)])
+            languages = np.array(batch.column("lang").to_pylist(), object)
+            owner = np.repeat(np.arange(len(languages)), found["n_words"])
+            each, place, others = np.zeros(len(starts)), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for language in set(languages):
+                mine = np.flatnonzero((languages == language)[owner])
+                if not len(mine):
+                    continue
+                table = kept_units(("perplexity", name, language), lambda x=language: lambda texts: sent.value.words(x, texts), 1 << 19, np.float32)
+                each[mine] = table.gather(table.numbers(data, starts[mine], ends[mine]))
+                part = mine[np.isnan(each[mine])]
+                if len(part):
+                    sequence, at = _sequences(data, starts[part], ends[part])
+                    p = sent.value.log_probabilities(language, sequence)
+                    each[part] = np.add.reduceat(np.nan_to_num(p), at[:-1])
+                    place.append(owner[np.repeat(part, np.diff(at))[np.isnan(p)]])
+                    others.append(sequence[np.isnan(p)])
+            place, others = np.concatenate(place), np.concatenate(others)
+            others = others[np.argsort(place, kind="stable")]
+            sums = np.concatenate([[0], np.cumsum(each)])
             length = np.concatenate([[0], np.cumsum(ends - starts + 1)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("lang"), *(tb.int64(found[c]) for c in counts), tb.int64(length[first[1:]] - length[first[:-1]]),
-                 pa.array(sums[first[1:]] - sums[first[:-1]]), tb.lists(hashes[other], others[first])],
+                 pa.array(sums[first[1:]] - sums[first[:-1]]), tb.lists(others, np.concatenate([[0], np.cumsum(np.bincount(place, minlength=len(languages)))]))],
                 ["doc_id", "lang", *counts, "symbols", "sent", "others"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.mapInArrow(score, f"doc_id {kind}, lang string, {', '.join(f'{c} long' for c in counts)}, symbols long, sent double, others array<long>")
     texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "text-counts")
-    others = texts.select("row", "lang", F.explode("others").alias("key")).join(scores, ["lang", "key"]).groupBy("row").agg(F.sum("score").alias("joined"))
+    others = texts.select("row", "lang", F.explode("others").alias("sequence")).join(known, ["lang", "sequence"]).groupBy("row").agg(F.sum(F.log("p")).alias("joined"))
     scored = texts.drop("others").join(others, "row", "left").withColumn("entropy", F.expr("-(sent + coalesce(joined, 0)) / greatest(symbols, 1)"))
     scored = stored(scored.withColumn("base_failed", F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED} * n_words")), "text-scores")
     quartiles = scored.where("not base_failed").groupBy("lang").agg(F.percentile_approx("entropy", [0.25, 0.75], 10000).alias("q"))
