@@ -101,12 +101,13 @@ def smoothed(counts: DataFrame) -> DataFrame:
     shorter = shorter.groupBy("lang", "size", "sequence").agg(F.count("*").alias("n"))
     every = stored(shorter.union(counts.select("lang", F.lit(ORDER).alias("size"), "sequence", "n")), "sequences")
 
+    before = Window.partitionBy("lang", "size", F.shiftright("sequence", 8))
+    alike = [F.count_if(c).over(before).alias(f"n{i}") for i, c in enumerate((F.col("n") == 1, F.col("n") == 2, F.col("n") > 2), 1)]
     seen = every.groupBy("lang", "size").agg(*(F.expr(f"greatest(1, count_if(n = {i}))").alias(f"c{i}") for i in (1, 2, 3, 4)))
     cut = [f"greatest(0.1D, least({0.9 * i}D, {i} - {i + 1} * c1 / (c1 + 2 * c2) * c{i + 1} / c{i}))" for i in (1, 2, 3)]
-    every = every.join(seen, ["lang", "size"]).withColumn("off", F.expr(f"case n when 1 then {cut[0]} when 2 then {cut[1]} else {cut[2]} end"))
-    before = Window.partitionBy("lang", "size", F.shiftright("sequence", 8))
-    every = stored(every.select("lang", "size", "sequence", "n", ((F.col("n") - F.col("off")) / F.sum("n").over(before)).alias("own"),
-                                (F.sum("off").over(before) / F.sum("n").over(before)).alias("rest")), "sequence-shares")
+    every = every.select("*", F.sum("n").over(before).alias("total"), *alike).join(seen, ["lang", "size"])
+    every = stored(every.select("lang", "size", "sequence", "n", F.expr(f"(n - case n when 1 then {cut[0]} when 2 then {cut[1]} else {cut[2]} end) / total").alias("own"),
+                                F.expr(f"(n1 * {cut[0]} + n2 * {cut[1]} + n3 * {cut[2]}) / total").alias("rest")), "sequence-shares")
 
     known = every.where("size = 1").select("lang", "sequence", "n", F.expr("own + rest / 256").alias("p"))
     for size in range(2, ORDER + 1):
