@@ -110,3 +110,20 @@ def test_revoke_all_statement_matches_revoke_impact_shortcut(spark, sf001):
     before = pp.entries(spark, sf001)
     shortcut = before.where(~((F.col("principal") == "DC_CHAMPS") & (F.col("object_key") == "logistics")))
     assert sorted(rows_of_spark(after)) == sorted(rows_of_spark(shortcut))
+
+
+def test_written_results_are_found_again(spark, sf0001, tmp_path):
+    from tollgate.plans import ingest
+    from tollgate.session import results_path
+    from tollgate.sources.storage import BatchTable
+
+    for grants, rejects in ((None, None), (str(tmp_path / "g"), str(tmp_path / "r"))):
+        for _ in range(2):  # a second run replaces what the first wrote
+            current = rows_of_spark(pp.grant_log_apply(spark, sf0001, grants, rejects))
+        stored = BatchTable(spark, grants or results_path(spark, sf0001, "grants")).read()
+        assert sorted(rows_of_spark(stored)) == sorted(current)
+        kept = BatchTable(spark, rejects or results_path(spark, sf0001, "grant_log_rejects")).read()
+        assert sorted(rows_of_spark(kept)) == sorted(rows_of_spark(pp.grant_log_rejects(spark, sf0001)))
+    ingest.payment_csv_parse(spark, sf0001, str(tmp_path / "bad"))
+    bad = BatchTable(spark, str(tmp_path / "bad")).read()
+    assert sorted(rows_of_spark(bad)) == sorted(rows_of_spark(ingest.payment_csv_quarantine(spark, sf0001)))

@@ -66,9 +66,13 @@ def test_preview_rows_come_from_the_table(spark, odd_dir):
 
 
 def test_describe_database(spark, sf001):
+    spark.sql("DROP DATABASE IF EXISTS logistics")
     info = {r[1]: r[2] for r in cat.describe_database(spark, sf001).collect()}
-    assert info["Namespace Name"] == "logistics"
-    assert "securable_owner" in info["Properties"]
+    assert info["Securable Owner"] and not spark.catalog.databaseExists("logistics")
+    spark.sql("CREATE DATABASE logistics WITH DBPROPERTIES ('owner_team' = 'freight')")
+    info = {r[1]: r[2] for r in cat.describe_database(spark, sf001).collect()}
+    assert info["Namespace Name"] == "logistics" and info["Properties"] == "((owner_team,freight))"
+    spark.sql("DROP DATABASE logistics")
 
 
 def test_anomaly_model_recovers_planted_outliers(spark):
@@ -102,9 +106,10 @@ def test_anomaly_job_scores_every_trip(spark, sf001):
 
 
 def test_use_database_and_ordinal_sort(spark, sf001):
-    cat.describe_database(spark, sf001)
-    cat.use_database(spark, "logistics")
-    assert spark.catalog.currentDatabase() == "logistics"
+    spark.sql("CREATE DATABASE IF NOT EXISTS bare_names")
+    cat.use_database(spark, "bare_names")
+    assert spark.catalog.currentDatabase() == "bare_names"
     cat.use_database(spark, "default")
+    spark.sql("DROP DATABASE bare_names")
     df = spark.createDataFrame([(1, "b", None), (2, "a", 5), (3, "a", 1)], "x int, y string, z int")
     assert [r[0] for r in cat.order_by_positions(df, 2, 3).collect()] == [3, 2, 1]

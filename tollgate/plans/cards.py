@@ -11,6 +11,7 @@ from tollgate.operators import masking as mk
 from tollgate.operators import row_policy as rp
 from tollgate.plans import principals as pr
 from tollgate.plans import row_security as rs
+from tollgate.session import results_path
 from tollgate.sources.storage import write_quarantine
 from tollgate.sources.tables import Tables
 
@@ -81,7 +82,7 @@ FROM vis v LEFT JOIN card_holders h ON h.customer_id = v.customer_id
 """
 
 
-def card_number_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_number_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Card holders whose number is missing, malformed or fails the check digit, quarantined."""
     holders = Tables(spark, data_dir).card_holders
     flagged = holders.select(
@@ -90,7 +91,7 @@ def card_number_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         fc.normalized(F.col("credit_card_number")).alias("normalized"),
         fc.card_issue(F.col("credit_card_number")).alias("issue"),
     ).where(F.col("issue").isNotNull())
-    return write_quarantine(spark, flagged, "card_number_validation")
+    return write_quarantine(spark, flagged, quarantine_path or results_path(spark, data_dir, "card_number_issues"))
 
 
 def _luhn_sql(d: str) -> str:

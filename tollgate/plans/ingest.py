@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import ingest as ig
-from tollgate.session import run_path
+from tollgate.session import results_path, run_path
 from tollgate.sources import csv_lines as cl
 from tollgate.sources.storage import BatchTable, write_quarantine
 from tollgate.sources.tables import Tables
@@ -34,10 +34,10 @@ def _parse(t: Tables) -> tuple[DataFrame, DataFrame]:
     return cl.parse(t.payment_csv_lines)
 
 
-def payment_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_csv_parse(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed rows of every payment file, columns matched by header name; bad lines quarantined."""
     good, bad = _parse(Tables(spark, data_dir))
-    write_quarantine(spark, bad, "payment_csv_quarantine")
+    write_quarantine(spark, bad, quarantine_path or results_path(spark, data_dir, "payment_csv_quarantine"))
     return good
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import privileges as pv
 from tollgate.sources.storage import BatchTable, write_quarantine
-from tollgate.session import materialize, run_path
+from tollgate.session import materialize, results_path
 from tollgate.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -34,16 +34,19 @@ def first_user(principals: DataFrame) -> str | None:
     return principals.where(F.col("kind") == "USER").agg(F.min("principal_name")).first()[0]
 
 
-def grant_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def grant_log_apply(
+    spark: SparkSession, data_dir: str, grants_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """Current privilege entries after replaying the whole log; rejects are quarantined.
 
     The entries are a pure function of the log, so a job stopped midway is
     simply run again: no statement can be applied twice.
     """
     t = Tables(spark, data_dir)
-    write_quarantine(spark, pv.rejected(t.grant_log, t.securables, t.principals), "grant_log_rejects")
+    write_quarantine(spark, pv.rejected(t.grant_log, t.securables, t.principals),
+                     quarantine_path or results_path(spark, data_dir, "grant_log_rejects"))
     current = pv.apply_log(t.grant_log, t.securables, t.principals)
-    table = BatchTable(spark, run_path(spark, "grants"))
+    table = BatchTable(spark, grants_path or results_path(spark, data_dir, "grants"))
     table.overwrite(current)
     return table.read()
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tollgate.functions.identity import set_principal
 from tollgate.functions.timefmt import utc_literal
 from tollgate.operators import row_policy as rp
+from tollgate.session import results_path
 from tollgate.sources.storage import write_quarantine
 from tollgate.sources.tables import Tables
 
@@ -123,11 +124,11 @@ FROM (SELECT sub_region, count(*) AS n FROM geo_orders WHERE sub_region IS NOT N
 """
 
 
-def entitlement_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def entitlement_rule_audit(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Entitlement rows that can never grant access, written to a quarantine table."""
     t = Tables(spark, data_dir)
     flagged = rp.rule_issues(t.entitlements, t.principals, t.geo_orders)
-    return write_quarantine(spark, flagged, "entitlement_rule_audit")
+    return write_quarantine(spark, flagged, quarantine_path or results_path(spark, data_dir, "entitlement_rule_issues"))
 
 
 ENTITLEMENT_RULE_AUDIT_SQL = """

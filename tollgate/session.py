@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,3 +73,8 @@ def workspace(spark: SparkSession) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the workspace for one job run."""
     return f"{workspace(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def results_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job over ``data_dir`` keeps a written result by default: the same place on every run."""
+    return f"{workspace(spark)}/{name}-{zlib.crc32(data_dir.rstrip('/').encode()):08x}"

@@ -19,17 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.session import run_path
-
 BATCH_COLUMN = "ingest_batch"
 INITIAL_BATCH = "initial"
 
 
-def write_quarantine(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write flagged rows to a fresh quarantine table and return a scan of it."""
-    path = run_path(spark, f"quarantine/{name}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def write_quarantine(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the flagged rows kept at ``path`` and return a scan of them."""
+    table = BatchTable(spark, path)
+    table.overwrite(df)
+    return table.read()
 
 
 # Widening casts that never lose information: batch type -> target types it may fill.
