@@ -127,3 +127,16 @@ def test_written_results_are_found_again(spark, sf0001, tmp_path):
     ingest.payment_csv_parse(spark, sf0001, str(tmp_path / "bad"))
     bad = BatchTable(spark, str(tmp_path / "bad")).read()
     assert sorted(rows_of_spark(bad)) == sorted(rows_of_spark(ingest.payment_csv_quarantine(spark, sf0001)))
+
+
+def test_one_object_is_looked_up_in_the_log_scan(spark, sf0001):
+    for job in (pp.show_grants_on_object, pp.show_grants_for_principal):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "grant_log" in line]
+        assert scans and all("In(object_key" in line.split("PushedFilters")[1] for line in scans)
+
+
+def test_lineage_ends_on_cycles_and_unknown_objects(spark):
+    sec = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "b"), ("d", None)], "object_key string, parent_key string")
+    assert pv.lineage(sec, ["a", "nowhere"]) == ["a", "b", "c", "nowhere"]
+    assert pv.lineage(sec, []) == []

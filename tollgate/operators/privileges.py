@@ -305,11 +305,14 @@ def access_counts(
     )
 
 
-def grants_on(entries: DataFrame, securables: DataFrame, object_key: str) -> DataFrame:
-    """Entries naming ``object_key`` or any of its ancestors."""
-    anc = ancestors(securables).where(F.col("object_key") == F.lit(object_key))
-    keys = anc.select(F.col("ancestor_key").alias("object_key"))
-    return entries.join(keys, "object_key", "left_semi").select(*ENTRY_COLUMNS)
+def lineage(securables: DataFrame, object_keys: list[str]) -> list[str]:
+    """The named objects and every object above them, by one small lookup for each level of nesting."""
+    seen = new = set(object_keys)
+    while new:
+        above = securables.where(F.col("object_key").isin(*new) & F.col("parent_key").isNotNull())
+        new = {r[0] for r in above.select("parent_key").distinct().collect()} - seen
+        seen = seen | new
+    return sorted(seen)
 
 
 def conflicts(entries: DataFrame) -> DataFrame:

@@ -136,7 +136,8 @@ anc(object_key, ancestor_key) AS (
 def show_grants_on_object(spark: SparkSession, data_dir: str, object_key: str = DEFAULT_OBJECT) -> DataFrame:
     """Everyone's entries bearing on one object, including those on its ancestors."""
     t = Tables(spark, data_dir)
-    return pv.grants_on(entries(spark, data_dir), t.securables, object_key)
+    log = t.grant_log.where(F.col("object_key").isin(*pv.lineage(t.securables, [object_key])))
+    return pv.apply_log(log, t.securables, t.principals)
 
 
 SHOW_GRANTS_ON_OBJECT_SQL = "WITH RECURSIVE " + _entries_sql() + "," + _ANCESTRY_CTE + """
@@ -152,7 +153,11 @@ def show_grants_for_principal(
     object_key: str = DEFAULT_OBJECT,
 ) -> DataFrame:
     """One principal's own entries on an object and its ancestors."""
-    return show_grants_on_object(spark, data_dir, object_key).where(F.col("principal") == F.lit(principal))
+    t = Tables(spark, data_dir)
+    log = t.grant_log.where(
+        (F.col("principal") == F.lit(principal)) & F.col("object_key").isin(*pv.lineage(t.securables, [object_key]))
+    )
+    return pv.apply_log(log, t.securables, t.principals)
 
 
 SHOW_GRANTS_FOR_PRINCIPAL_SQL = "WITH RECURSIVE " + _entries_sql() + "," + _ANCESTRY_CTE + """
@@ -167,7 +172,8 @@ def effective_privileges_for_user(spark: SparkSession, data_dir: str, user: str
     t = Tables(spark, data_dir)
     user = user if user is not None else first_user(t.principals)
     subjects = pv.user_principals(t.memberships, t.principals, user)
-    out = pv.outcomes(subjects, entries(spark, data_dir), t.securables)
+    log = t.grant_log.join(subjects.select("principal"), "principal", "left_semi")
+    out = pv.outcomes(subjects, materialize(pv.apply_log(log, t.securables, t.principals)), t.securables)
     return out.where(F.col("outcome") != "no_grant")
 
 
@@ -277,8 +283,11 @@ def guarded_read(
     keys = object_keys if object_keys is not None else default_read_keys(t.securables)
     requested = spark.createDataFrame([(k,) for k in keys], "object_key string")
     subjects = pv.user_principals(t.memberships, t.principals, user)
+    on_path = F.col("object_key").isin(*pv.lineage(t.securables, keys))
+    securables = t.securables.where(on_path)
+    log = t.grant_log.where(on_path).join(subjects.select("principal"), "principal", "left_semi")
     select_outcome = (
-        pv.outcomes(subjects, entries(spark, data_dir), t.securables)
+        pv.outcomes(subjects, materialize(pv.apply_log(log, securables, t.principals)), securables)
         .where(F.col("privilege") == "SELECT")
         .select("object_key", F.col("outcome").alias("_outcome"))
     )
