@@ -132,3 +132,9 @@ def test_unknown_suite_is_refused(spark, sf0001):
 
     with pytest.raises(ValueError, match="no_such"):
         load_suite(spark.read.parquet(f"{sf0001}/expectation_suites.parquet"), "no_such")
+
+
+def test_lines_are_split_once_and_not_copied(spark, sf0001):
+    plan = ing.payment_csv_quarantine(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan  # as a checkpoint would show
+    assert plan.count("regexp_extract_all") == 2  # headers and data lines

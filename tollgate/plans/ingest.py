@@ -255,7 +255,7 @@ SILVER_OVERWRITE_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM silver_payments"
 def resent_payment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows whose row id is stored, with the columns whose values changed."""
     t = Tables(spark, data_dir)
-    split = cl.typed_lines(t.payment_csv_lines).where(F.col("reason").isNull())
+    split = cl.typed_in_place(t.payment_csv_lines).where(F.col("reason").isNull())
     return ig.changed_columns(split, t.silver_payments, "row_id", COMPARED_COLUMNS)
 
 

@@ -129,20 +129,23 @@ def typed(split: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> DataFrame:
 
 
 def typed_lines(lines: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> DataFrame:
-    """Split and typed lines, computed once into a reliable checkpoint.
+    """Split and typed lines, computed once into a reliable checkpoint, for jobs that use them several times."""
+    return materialize(typed(split_lines(lines), schema))
+
 
-    Both the parsed rows and the quarantine are filters on ``reason``;
-    pushing such a filter below the typing projection would make Catalyst
-    inline the quote-aware split once per field reference. Materializing the
-    typed lines first keeps the split to one evaluation per line, and gives
-    downstream writes a stable input if an executor is lost.
+def typed_in_place(lines: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> DataFrame:
+    """Split and typed lines as part of the query that reads them, without a stored copy.
+
+    A filter on ``reason`` pushed below the typing would split a line anew for
+    each field. Filters stay above ``inline``, so each line is split once.
     """
-    return materialize(typed(split_lines(lines), schema))
+    rows = typed(split_lines(lines), schema)
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def parse(lines: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, quarantined lines) of raw CSV lines."""
-    return parsed_and_quarantined(typed_lines(lines, schema), schema)
+    return parsed_and_quarantined(typed_in_place(lines, schema), schema)
 
 
 def parsed_and_quarantined(t: DataFrame, schema: T.StructType = PAYMENT_SCHEMA) -> tuple[DataFrame, DataFrame]:
