@@ -196,6 +196,8 @@ def judged(docs: DataFrame, sent_sequences: int = SENT_SEQUENCES) -> DataFrame:
     scored = texts.drop("others").join(others, "row", "left").withColumn("entropy", F.expr("-(sent + coalesce(joined, 0)) / greatest(symbols, 1)"))
     scored = stored(scored.withColumn("base_failed", F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED} * n_words")), "text-scores")
     quartiles = scored.where("not base_failed").groupBy("lang").agg(F.percentile_approx("entropy", [0.25, 0.75], 10000).alias("q"))
+    # Once stored, its size is known to Spark, which then sends this small table to the documents.
+    quartiles = stored(quartiles, "language-bands")
     reach = f"({BAND} * (q[1] - q[0]) + {BAND_SHORT} / greatest(n_words, 1))"
     kept = F.expr(f"not base_failed and entropy between q[0] - {reach} and q[1] + {reach}")
     return scored.join(quartiles, "lang", "left").select("doc_id", *counts, F.exp("entropy").alias("perplexity"), "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"))
