@@ -173,6 +173,13 @@ def test_rules_count_and_keep_plain_texts(documents, odd):
         assert len(rows) == len(texts)
 
 
+def test_perplexity_rejects_junk_that_passes_the_counts(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    rows = quality_rules.judged(spark.read.parquet(f"{sf001}/documents.parquet")).where("not base_failed").join(labels, "doc_id").collect()
+    kept = {quality: np.mean([r.kept for r in rows if r.quality == quality]) for quality in (0, 1)}
+    assert kept[0] < 0.5 and kept[1] > 0.95
+
+
 def plain_kneser_ney(words: list[str]) -> dict[str, float]:
     """Probability of the last character of each sequence by the textbook formulas, one at a time."""
     order = quality_rules.ORDER

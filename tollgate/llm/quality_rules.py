@@ -4,8 +4,9 @@ The corpus itself gives a language model for each language: Spark counts the
 character sequences of all words, and interpolated modified Kneser-Ney smoothing
 turns the counts into probabilities. Texts look these up in sorted arrays of packed
 sequences. The arrays hold the most frequent sequences only, so that they fit every
-task; texts get the others by a join. A document whose perplexity lies outside its
-language's band is rejected: far above is noise, far below is text of very few words.
+task; texts get the others by a join. A document is rejected if its perplexity is an
+outlier among texts of like length in its language: far above is noise, far below is
+text of very few words.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from tollgate.llm.units import kept_units
 
 ORDER = 5
 LEAST_WORDS, MOST_REPEATED = 20, 30
-#: The band reaches this many times the distance between quartiles beyond them, and further for short texts.
-BAND, BAND_SHORT = 4.0, 2.0
+#: The band reaches this many times the distance between quartiles beyond them, the usual bound for outliers.
+BAND = 1.5
+#: Fewer texts of like length have no sure quartiles; the whole language's are taken.
+LEAST_ALIKE = 50
 #: So many sequences at most are sent to all tasks; texts get the others by a join.
 SENT_SEQUENCES = 1 << 21
 
@@ -147,6 +150,22 @@ class SentSequences:
         return np.add.reduceat(self.log_probabilities(language, sequence), at[:-1]).astype(np.float32), np.ones(len(raw), np.int32)
 
 
+#: SQL: texts of like length have up to twice the words of each other.
+_LENGTH = "cast(log2(greatest(n_words, 1)) as int)"
+#: SQL: how far a text is from its language's middle. The entropy is a mean over the text, so chance moves it less in long texts.
+_OFF = "(entropy - middle) * sqrt(n_words)"
+
+
+def _bands(texts: DataFrame) -> DataFrame:
+    """Middle entropy of each language, and quartiles of the distance from it among texts of like length."""
+    middle = stored(texts.groupBy("lang").agg(F.percentile_approx("entropy", 0.5, 10000).alias("middle")), "language-middles")
+    off = texts.join(middle, "lang").select("lang", F.expr(_LENGTH).alias("length"), F.expr(_OFF).alias("off"))
+    quartiles = F.percentile_approx("off", [0.25, 0.75], 10000)
+    alike = off.groupBy("lang", "length").agg(F.count("*").alias("n"), quartiles.alias("alike"))
+    every = off.groupBy("lang").agg(quartiles.alias("every"))
+    return alike.join(every, "lang").join(middle, "lang").select("lang", "length", "middle", F.expr(f"if(n < {LEAST_ALIKE}, every, alike)").alias("q"))
+
+
 def judged(docs: DataFrame, sent_sequences: int = SENT_SEQUENCES) -> DataFrame:
     """Per document its counts, perplexity, ``base_failed`` and ``kept``.
 
@@ -195,9 +214,8 @@ def judged(docs: DataFrame, sent_sequences: int = SENT_SEQUENCES) -> DataFrame:
     others = texts.select("row", "lang", F.explode("others").alias("sequence")).join(known, ["lang", "sequence"]).groupBy("row").agg(F.sum(F.log("p")).alias("joined"))
     scored = texts.drop("others").join(others, "row", "left").withColumn("entropy", F.expr("-(sent + coalesce(joined, 0)) / greatest(symbols, 1)"))
     scored = stored(scored.withColumn("base_failed", F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED} * n_words")), "text-scores")
-    quartiles = scored.where("not base_failed").groupBy("lang").agg(F.percentile_approx("entropy", [0.25, 0.75], 10000).alias("q"))
-    # Once stored, its size is known to Spark, which then sends this small table to the documents.
-    quartiles = stored(quartiles, "language-bands")
-    reach = f"({BAND} * (q[1] - q[0]) + {BAND_SHORT} / greatest(n_words, 1))"
-    kept = F.expr(f"not base_failed and entropy between q[0] - {reach} and q[1] + {reach}")
-    return scored.join(quartiles, "lang", "left").select("doc_id", *counts, F.exp("entropy").alias("perplexity"), "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"))
+    bands = stored(_bands(scored.where("not base_failed")), "language-bands")
+    # Once stored, their size is known to Spark, which then sends this small table to the documents.
+    kept = F.expr(f"not base_failed and {_OFF} between q[0] - {BAND} * (q[1] - q[0]) and q[1] + {BAND} * (q[1] - q[0])")
+    scored = scored.withColumn("length", F.expr(_LENGTH)).join(bands, ["lang", "length"], "left")
+    return scored.select("doc_id", *counts, F.exp("entropy").alias("perplexity"), "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"))
