@@ -156,6 +156,17 @@ def test_leaks_are_found_with_edits_and_clean_texts_left(spark):
     assert {(r.doc_id, r.item_id) for r in rows.collect()} == {(1, 0), (2, 1), (3, 2)}
 
 
+def test_every_quote_of_a_dozen_words_is_a_leak():
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+    item = "x" + letters(238) + "x"
+    quotes = [item[at : at + size] for size in (decontaminate.PASSAGE, 100, 130) for at in range(len(item) - size + 1)]
+    texts = [(letters(150) + "--" + q + "--" + letters(150)).encode() for q in quotes]
+    offsets = np.cumsum([0, *map(len, texts)])
+    found = decontaminate.WindowIndex([(1, item)]).search(np.frombuffer(b"".join(texts), np.uint8), offsets)
+    assert {doc for doc, _ in found} == set(range(len(quotes)))
+
+
 def test_rules_count_and_keep_plain_texts(documents, odd):
     for docs in (documents, odd):
         texts = {r.doc_id: r.text or "" for r in docs.collect()}

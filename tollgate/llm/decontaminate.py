@@ -4,6 +4,9 @@ Benchmark items are cut into windows. A text region within ``k`` edits of a wind
 of ``w`` characters shares at least ``w + 1 - q * (k + 1)`` q-grams with it, on
 diagonals at most ``k`` apart (the q-gram lemma). Shared q-grams are counted in
 overlapping bands of diagonals; bands that reach the bound are aligned.
+
+Short windows start so closely that every passage of ``PASSAGE`` bytes, about a dozen
+words, holds a whole one. Long windows allow more edits in one place.
 """
 
 from __future__ import annotations
@@ -17,13 +20,17 @@ from tollgate.llm import textbuf as tb
 from tollgate.llm.units import Numbers
 
 Q = 12
-WINDOW, STEP = 100, 50
+#: Bytes of an item that are always found where they are quoted, also with as many edits as a short window allows.
+PASSAGE = 72
+SHORT_WINDOW, WINDOW = 60, 100
+#: Bytes between the starts of windows, by their size.
+STEPS = {SHORT_WINDOW: PASSAGE - SHORT_WINDOW + 1, WINDOW: 50}
 #: Edits allowed per character of a window.
 EDITS = 0.06
 #: Items shorter than this share too few q-grams for the bound; they must occur as they are.
 SHORT = 48
 #: Benchmark text in one index. Larger benchmarks are searched in parts.
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 2 << 20
 _BLOCK, _BAND = 1 << 19, 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,9 +78,12 @@ class WindowIndex:
             data = normal(np.frombuffer((text or "").strip().encode(), np.uint8))
             if len(data) < Q:
                 continue
-            last = max(0, len(data) - WINDOW)
-            for at in sorted({*range(0, last, STEP), last}):
-                part = data[at : at + WINDOW]
+            spans = set()
+            for size, step in STEPS.items():
+                last = max(0, len(data) - size)
+                spans |= {(at, min(at + size, len(data))) for at in (*range(0, last, step), last)}
+            for at, end in sorted(spans):
+                part = data[at:end]
                 grams.append(_grams(part))
                 owners.append(np.full(len(grams[-1]), len(self.windows)))
                 places.append(np.arange(len(grams[-1])))
@@ -129,6 +139,7 @@ class WindowIndex:
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a passage of a benchmark item: one row for each document and item.
 
+    Any ``PASSAGE`` bytes of an item are such a passage, and so are shorter items as a whole.
     ``edits`` are those of the closest window, ``first_byte`` and ``last_byte`` bound the
     matching region. Null or empty texts and items match nothing. Case and the kind of
     white space don't matter.
