@@ -146,6 +146,18 @@ def test_main_text_leaves_the_site_out(spark):
     assert (found[98].text, found[98].n_chars, found[99].text) == ("", 0, "")
 
 
+def test_templates_of_hosts_with_copies_and_layouts(spark):
+    page = "<body><div class=top>Our motto stays</div><article><p>Story {0}</p><p>More of {0}, at greater length</p></article></body>"
+    other = "<body><section><p>List {0}</p></section></body>"
+    near_copy = "<body><main><p>Visit {0}</p><p>One long report that all of these pages hold</p></main></body>"
+    html = [page.format(i) for i in range(40)] + [page.format(0)] * 140 + [other.format(i) for i in range(10)] + [near_copy.format(i) for i in range(9)]
+    rows = spark.createDataFrame([(i, "http://host/a", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    found = [r.text for r in wrapper.main_text(rows).orderBy("page_id").collect()]
+    assert found[:180] == [f"Story {i}\n\nMore of {i}, at greater length" for i in [*range(40), *[0] * 140]]
+    assert found[180:190] == [f"List {i}" for i in range(10)]
+    assert found[190:] == [f"Visit {i}\n\nOne long report that all of these pages hold" for i in range(9)]
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left(spark):
     rng = random.Random(7)
     text = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9))) for _ in range(n))

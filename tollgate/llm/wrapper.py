@@ -1,27 +1,29 @@
-"""Main text of web pages, by wrappers learned from pages of the same host.
+"""Main text of web pages, by templates learned from all pages of the same host.
 
-A few different pages of each host are aligned by simple tree matching. Nodes that
-match with the same text everywhere are the host's template; the varying slots
-carry content. A page's main text is what stands in slots, outside of the parts
-that markup sets apart as navigation, adverts, notices, forms or comments.
+Text blocks that stand in the same place in nearly all different pages of a host,
+or of one of its layouts, are its template. A page's main text is what else it
+holds, outside of the parts that markup sets apart as navigation, adverts, notices,
+forms or comments.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm import textbuf as tb
-from tollgate.llm.store import near, stored
+from tollgate.llm.store import stored
 
-#: Pages of a host that its wrapper is learned from, and fewest different ones that make a template.
-SAMPLE_PAGES, LEAST_PAGES = 8, 4
-#: Children of one node that are aligned; lists are longer, templates aren't.
-ALIGNED_CHILDREN = 64
+#: A template block stands in so many different pages at least, and in this share of a host's or a layout's.
+LEAST_PAGES, SHARE = 4, 0.9
+#: A layout's template is at most this part of its text. Pages with more in common are near copies, and what they share is content.
+MOST_TEMPLATE = 0.5
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -37,6 +39,8 @@ _APART_WORDS = frozenset(
     "skip social sponsor sponsored subscribe toolbar widget".split())
 #: An end tag left out: these end where the next of them begins.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements of the content itself, whose use differs among pages of one layout.
+_CONTENT = re.compile(r"/(?:p|h[1-6]|ul|ol|dl|table|blockquote|pre|figure|hr)\..*", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f\v ]+")
 
 
@@ -115,73 +119,49 @@ def blocks(node: Node, path: str = "") -> list[tuple[str, str]]:
     return out
 
 
-def matched(a: Node, b: Node, path: str = "", depth: int = 40) -> tuple[int, set[tuple[str, str]]]:
-    """Simple tree matching: size of the best alignment that keeps order, and the text blocks that are equal in it."""
-    if a.label != b.label or depth == 0:
-        return 0, set()
-    x, y = a.children[:ALIGNED_CHILDREN], b.children[:ALIGNED_CHILDREN]
-    pair = {}
-    for i, p in enumerate(x):
-        for j, q in enumerate(y):
-            if isinstance(p, str) or isinstance(q, str):
-                both = isinstance(p, str) and isinstance(q, str)
-                pair[i, j] = (1 + (p == q), {(path, p)} if p == q else set()) if both else (0, set())
-            else:
-                pair[i, j] = matched(p, q, f"{path}/{p.label}", depth - 1)
-    best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    for i in range(len(x)):
-        for j in range(len(y)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + pair[i, j][0])
-    equal, i, j = set(), len(x), len(y)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            equal |= pair[i, j][1]
-    return best[-1][-1] + 1, equal
-
-
-def template(pages: list[str]) -> list[str]:
-    """Blocks, as path and text, that all pages have in matching places. Copies of one page count once."""
-    trees = {}
-    for page in pages:
-        tree = parse(page)
-        trees.setdefault(tuple(sorted(t for _, t in blocks(tree)))[:50], tree)
-    trees = list(trees.values())
-    if len(trees) < LEAST_PAGES:
-        return []
-    constant = matched(trees[0], trees[1])[1]
-    for tree in trees[2:]:
-        constant = constant and constant & matched(trees[0], tree)[1]
-    return sorted(f"{path}\n{text}" for path, text in constant)
+def _number(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
 def _host(url: str) -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[^/]*//([^/?#:]*)", 1), F.lit("")))
 
 
-def wrappers(pages: DataFrame) -> DataFrame:
-    """Template blocks by host, for hosts that have any.
+def parsed(pages: DataFrame) -> DataFrame:
+    """Text blocks of each page, a number for each by its path and text, and one for the page's layout."""
 
-    Partial minimums choose the pages to learn from, so a host with most of the
-    pages costs no more than another.
-    """
-    order = F.xxhash64("page_id")
-    chosen = pages.where("html is not null").groupBy(_host("url").alias("host"), F.pmod(order, F.lit(SAMPLE_PAGES)).alias("slot")).agg(F.min(F.struct(order.alias("o"), F.col("page_id"))).alias("m"))
-    chosen = stored(chosen.select("host", "m.page_id"), "sample-pages")
-    sample = near(pages.select("page_id", "html"), chosen.select("page_id"), "page_id").join(chosen, "page_id")
-
-    def learn(pdf):
-        import pandas as pd
-
-        pdf = pdf.sort_values("page_id")
-        return pd.DataFrame({"host": [pdf["host"].iloc[0]], "template": [template(pdf["html"].tolist())]})
+    def parse_all(batches):
+        for batch in tb.slices(batches, "html"):
+            texts, numbers, layouts = [], [], []
+            for page in tb.column(batch, "html").to_pylist():
+                found = blocks(parse(page))
+                texts.append([text for _, text in found])
+                numbers.append(np.array([_number(f"{path}\n{text}") for path, text in found], np.int64))
+                layouts.append(_number("\n".join(sorted({_CONTENT.sub("", path) for path in {path for path, _ in found}}))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(layouts, pa.int64()), pa.array(numbers, pa.list_(pa.int64())), pa.array(texts, pa.list_(pa.string()))],
+                ["page_id", "url", "host", "layout", "numbers", "texts"])
 
-    found = sample.groupBy("host").applyInPandas(learn, "host string, template array<string>")
-    return stored(found.where("size(template) > 0"), "wrappers")
+    kind = pages.schema["page_id"].dataType.simpleString()
+    rows = pages.select("page_id", "url", "html", _host("url").alias("host"))
+    return stored(rows.mapInArrow(parse_all, f"page_id {kind}, url string, host string, layout long, numbers array<long>, texts array<string>"), "page-blocks")
+
+
+def templates(rows: DataFrame) -> DataFrame:
+    """Numbers of the template blocks by host, for hosts that have any. Copies of one page count once."""
+    block = F.expr("array_distinct(transform(texts, (t, i) -> named_struct('number', numbers[i], 'chars', length(t))))")
+    different = rows.where("size(numbers) > 0").select("host", "layout", block.alias("blocks")).distinct()
+    different = stored(different, "different-pages")
+    layouts = different.groupBy("host", "layout").agg(F.count("*").alias("pages"), F.sum(F.expr("aggregate(blocks, 0L, (n, b) -> n + b.chars)")).alias("chars"))
+    hosts = layouts.groupBy("host").agg(F.sum("pages").alias("pages"))
+    counts = different.select("host", "layout", F.explode("blocks").alias("b")).groupBy("host", "layout", "b.number", "b.chars").agg(F.count("*").alias("n"))
+    counts = stored(counts, "block-counts")
+    often = f"n >= {LEAST_PAGES} and n >= {SHARE} * pages"
+    of_hosts = counts.groupBy("host", "number").agg(F.sum("n").alias("n")).where(f"n >= {LEAST_PAGES}").join(hosts, "host").where(often)
+    of_layouts = counts.where(f"n >= {LEAST_PAGES}").join(layouts.withColumnRenamed("chars", "all_chars"), ["host", "layout"]).where(often)
+    alike = of_layouts.groupBy("host", "layout").agg(F.sum(F.expr("n * chars")).alias("same"), F.first("all_chars").alias("all_chars"), F.collect_set("number").alias("template"))
+    alike = alike.where(f"same <= {MOST_TEMPLATE} * all_chars").select("host", F.explode("template").alias("number"))
+    return stored(of_hosts.select("host", "number").union(alike).groupBy("host").agg(F.collect_set("number").alias("template")), "templates")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -189,15 +169,6 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by an empty line. Null, empty and text-free pages have empty texts.
     """
-
-    def extract(batches):
-        for batch in tb.slices(batches, "html"):
-            texts = []
-            for page, known in zip(tb.column(batch, "html").to_pylist(), batch.column("template").to_pylist(), strict=True):
-                known = set(known or ())
-                texts.append("\n\n".join(text for path, text in blocks(parse(page)) if not known or f"{path}\n{text}" not in known))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
-
-    rows = pages.select("page_id", "url", "html", _host("url").alias("host")).join(wrappers(pages), "host", "left")
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.select("page_id", "url", "html", "template").mapInArrow(extract, f"page_id {kind}, url string, text string, n_chars long")
+    rows = parsed(pages)
+    text = F.expr("array_join(filter(texts, (t, i) -> template is null or not array_contains(template, numbers[i])), '\n\n')")
+    return rows.join(templates(rows), "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
