@@ -158,6 +158,12 @@ def test_templates_of_hosts_with_copies_and_layouts(spark):
     assert found[190:] == [f"Visit {i}\n\nOne long report that all of these pages hold" for i in range(9)]
 
 
+def test_template_text_below_long_articles_is_left_out(spark):
+    html = ["<body>" + "".join(f"<p>Part {k} of {i}</p>" for k in range(60 + 10 * i)) + "<p>All rights reserved</p></body>" for i in range(9)]
+    rows = spark.createDataFrame([(i, "http://host/a", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in wrapper.main_text(rows).collect()} == {i: "\n\n".join(f"Part {k} of {i}" for k in range(60 + 10 * i)) for i in range(9)}
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left(spark):
     rng = random.Random(7)
     text = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9))) for _ in range(n))
