@@ -253,6 +253,13 @@ def test_classifier_and_languages_on_held_out_rows(spark, sf001):
     assert np.mean([a == b for a, b in held]) > 0.95
 
 
+def test_a_text_may_mix_all_languages():
+    five, one = np.tile(np.arange(5), 20), np.zeros(30, int)
+    likely = np.where(np.arange(5) == np.concatenate([five, one])[:, None], 1, 1e-6).astype(np.float32)
+    found = language_mixture.mixtures(likely, np.array([0, 100, 130]))
+    assert found == pytest.approx(np.array([[0.2] * 5, [1, 0, 0, 0, 0]]), abs=1e-3)
+
+
 def test_languages_of_texts_without_letters(odd):
     found = {r.doc_id: r.lang_pred for r in language_mixture.identified(odd).collect()}
     assert found[0] == found[1] == found[2] == "und" and found[4] == "en"

@@ -19,7 +19,7 @@ from tollgate.llm import textbuf as tb
 from tollgate.llm.units import kept_units
 
 BUCKETS = 1 << 16
-ROUNDS, MOST_LANGUAGES = 6, 3
+ROUNDS = 6
 UNKNOWN = "und"
 
 
@@ -82,11 +82,17 @@ def mixtures(likely: np.ndarray, first: np.ndarray) -> np.ndarray:
     share, _ = shares(likely, first, np.ones((len(n), languages), np.float32))
     rank = np.argsort(np.argsort(-share, 1, kind="stable"), 1)
     best, top = share, np.full(len(n), -np.inf)
-    for k in range(1, min(MOST_LANGUAGES, languages) + 1):
-        found, fit = shares(likely, first, (rank < k).astype(np.float32))
-        fit = fit - 0.5 * k * np.log(n + 1)
-        better = fit > top
-        best, top = np.where(better[:, None], found, best), np.where(better, fit, top)
+    for k in range(1, languages + 1):
+        penalty = 0.5 * k * np.log(n + 1)
+        # No word is likelier than 1, so a set whose penalty alone outweighs the best fit can't win, nor can a larger one.
+        more = -penalty > top
+        if not more.any():
+            break
+        found, fit = shares(likely[np.repeat(more, n)], np.concatenate([[0], np.cumsum(n[more])]), (rank[more] < k).astype(np.float32))
+        fit = fit - penalty[more]
+        better = fit > top[more]
+        row = np.flatnonzero(more)[better]
+        best[row], top[row] = found[better], fit[better]
     return best
 
 
