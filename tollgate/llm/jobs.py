@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollgate.llm import (
     decontaminate,
@@ -16,6 +17,7 @@ from tollgate.llm import (
     piece_transducer,
     quality_classifier,
     quality_rules,
+    source_mix,
     token_counts,
     token_files,
     warc,
@@ -81,3 +83,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each document by its text."""
     return language_mixture.identified(read_table(spark, data_dir, "documents"))
+
+
+def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of each document, with the target of its source."""
+    drawn = source_mix.copies(read_table(spark, data_dir, "documents"))
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
