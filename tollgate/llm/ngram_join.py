@@ -147,15 +147,21 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int =
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     signs = signatures(docs, size, threshold)
-    same = signs.where("n > 0").groupBy("n", "s", "x").agg(F.min("doc_id").alias("leader"))
+    # Only sets that occur again are joined, from a stored table, so that Spark can split a text with very many copies.
+    same = signs.where("n > 0").groupBy("n", "s", "x").agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
+    same = stored(same.where("copies > 1").drop("copies"), "repeated-sets")
     same = stored(signs.select("doc_id", "n", "s", "x").join(same, ["n", "s", "x"], "left")
                   .select("doc_id", "n", F.coalesce("leader", "doc_id").alias("leader")), "equal-sets")
     leaders = same.where("leader = doc_id and n > 0").select("doc_id").distinct()
     bitmap = [f"b{i}" for i in range(BITMAP_LONGS)]
     heads = signs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     early = heads.select("doc_id", F.explode("early").alias("shingle"))
-    shared = early.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    posts = stored(early.join(shared.select("shingle"), "shingle", "left_semi"), "shared-shingles")
+    # Rare shingles are dealt out once, both to find those that two documents share and to pick their rows.
+    # Frequent ones are negative numbers; they are shared anyway, and could be too many for one task.
+    rare = early.where("shingle >= 0").repartition("shingle")
+    shared = rare.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
+    posts = rare.join(shared.select("shingle"), "shingle", "left_semi").select("doc_id", "shingle")
+    posts = stored(posts.union(early.where("shingle < 0")), "shared-shingles")
     sketch = stored(signs.select("doc_id", "n", *bitmap).join(posts.select("doc_id").distinct(), "doc_id", "left_semi")
                     .dropDuplicates(["doc_id"]), "bitmaps")
     family = sketch.select("doc_id", F.col("doc_id").alias("family"))

@@ -101,11 +101,11 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
         n = int(ends[j - 1] - at)
         up, down = _power(n)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(data[at : at + n] * up[:n], out=sums[1:])
+        np.cumsum((data[at : at + n] + np.uint8(1)) * up[:n], out=sums[1:])  # no byte weighs nothing; 255 isn't in UTF-8
         s = starts[i:j] - at
         out[i:j] = (sums[ends[i:j] - at] - sums[s]) * down[np.minimum(s, len(down) - 1)]
         i = j
-    return mix(out + (ends - starts).astype(np.uint64))
+    return mix(out)
 
 
 def shingles(word: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
