@@ -109,8 +109,8 @@ class PieceTransducer:
 
     @staticmethod
     def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Code points of all texts, and the texts' lengths."""
-        return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64), np.fromiter(map(len, texts), np.int64, len(texts))
+        """Code points of all texts, counted from 1 so that none weighs nothing in a hash, and the texts' lengths."""
+        return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1), np.fromiter(map(len, texts), np.int64, len(texts))
 
     def _free(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """``may_follow`` for arrays of ids; 0 stands for the start."""
