@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.llm import textbuf as tb
@@ -25,6 +25,8 @@ from tollgate.llm.store import components, near, stored
 SHINGLE_WORDS = 5
 THRESHOLD = 80  # per cent
 BITMAP_LONGS = 16
+#: Within tiles a bitmap is folded to this many longs. Folded bits differ no more often, so the bound still holds.
+FOLDED_LONGS = 4
 #: Frequent shingles put last: seen this often in one slice of text, and in all of them.
 SLICE_COUNT, TOTAL_COUNT, COUNTED_BYTES = 3, 64, 4 << 20
 #: The table of frequent shingles is sent to all tasks. The order needn't be perfect, so rarer ones go beyond this many.
@@ -100,9 +102,9 @@ def signatures(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int = THRE
     return stored(docs.select("doc_id", "text").mapInArrow(sign, schema), "signatures")
 
 
-def _within(a: str, b: str, threshold: int) -> str:
+def _within(a: str, b: str, threshold: int, bitmap: list[str]) -> str:
     """SQL: the sizes and bitmaps of two sets allow the similarity."""
-    differ = " + ".join(f"bit_count({a}.b{i} ^ {b}.b{i})" for i in range(BITMAP_LONGS))
+    differ = " + ".join(f"bit_count({a}.{c} ^ {b}.{c})" for c in bitmap)
     size = f"100 * least({a}.n, {b}.n) >= {threshold} * greatest({a}.n, {b}.n)"
     return f"{size} and (100 + {threshold}) * ({differ}) <= (100 - {threshold}) * ({a}.n + {b}.n)"
 
@@ -156,12 +158,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int =
     bitmap = [f"b{i}" for i in range(BITMAP_LONGS)]
     heads = signs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     early = heads.select("doc_id", F.explode("early").alias("shingle"))
-    # Rare shingles are dealt out once, both to find those that two documents share and to pick their rows.
-    # Frequent ones are negative numbers; they are shared anyway, and could be too many for one task.
-    rare = early.where("shingle >= 0").repartition("shingle")
-    shared = rare.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    posts = rare.join(shared.select("shingle"), "shingle", "left_semi").select("doc_id", "shingle")
-    posts = stored(posts.union(early.where("shingle < 0")), "shared-shingles")
+    # Rare shingles are dealt out once to find those that two documents share. Frequent
+    # ones are negative numbers; they are shared anyway, and could be too many for one task.
+    alike = Window.partitionBy("shingle")
+    shared = early.where("shingle >= 0").withColumn("lo", F.min("doc_id").over(alike)).withColumn("hi", F.max("doc_id").over(alike))
+    posts = stored(shared.where("lo < hi").select("doc_id", "shingle").union(early.where("shingle < 0")), "shared-shingles")
     sketch = stored(signs.select("doc_id", "n", *bitmap).join(posts.select("doc_id").distinct(), "doc_id", "left_semi")
                     .dropDuplicates(["doc_id"]), "bitmaps")
     family = sketch.select("doc_id", F.col("doc_id").alias("family"))
@@ -175,25 +176,32 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int =
         return stored(sketch.select("doc_id").join(group, sketch.doc_id == group.id, "left")
                       .select("doc_id", F.coalesce("component", "doc_id").alias("family")), "families")
 
+    def bounded(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that sizes and bitmaps allow."""
+        pairs = pairs.join(sketch.alias("p"), F.col("a") == F.col("p.doc_id")).join(sketch.alias("q"), F.col("b") == F.col("q.doc_id"))
+        return pairs.where(_within("p", "q", threshold, bitmap)).select("a", "b")
+
     for _ in range(FAMILY_ROUNDS):
         tiles = posts.join(family, "doc_id")
         first = tiles.groupBy("shingle").agg(F.min(F.struct("family", "doc_id")).alias("first"), F.max("family").alias("last"))
         pairs = (tiles.join(first.where("first.family < last"), "shingle").where("first.family <> family")
                  .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-        pairs = pairs.join(sketch.alias("p"), F.col("a") == F.col("p.doc_id")).join(sketch.alias("q"), F.col("b") == F.col("q.doc_id"))
-        family = joined(pairs.where(_within("p", "q", threshold)).select("a", "b"))
+        family = joined(bounded(pairs))
 
     tiles = posts.join(family, "doc_id")
     mixed = tiles.groupBy("shingle").agg(F.min("family").alias("lo"), F.max("family").alias("hi")).where("lo < hi")
-    tiles = tiles.join(mixed.select("shingle"), "shingle", "left_semi").join(sketch, "doc_id")
-    ratio = float(np.log(100 / threshold))
+    folded = {f"f{i}": F.expr(" ^ ".join(bitmap[i::FOLDED_LONGS])) for i in range(FOLDED_LONGS)}
+    tiles = tiles.join(mixed.select("shingle"), "shingle", "left_semi").join(sketch.select("doc_id", "n", *[c.alias(f) for f, c in folded.items()]), "doc_id")
+    # The larger of two similar sets lies in the smaller one's band of sizes or in the next.
+    ratio = float(np.log(100 / threshold)) * (1 + 1e-9)
     tiles = tiles.withColumn("band", F.floor(F.log("n") / ratio))
-    wide = tiles.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1, F.col("band") - 1)))
-    pairs = (tiles.alias("p").join(wide.alias("q"), F.expr(
-        f"p.shingle = q.shingle and p.band = q.band and p.doc_id < q.doc_id and p.family <> q.family and {_within('p', 'q', threshold)}"))
+    reach = tiles.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
+    pairs = (reach.alias("p").join(tiles.alias("q"), F.expr(
+        "p.shingle = q.shingle and p.band = q.band and p.family <> q.family and (p.n < q.n or p.n = q.n and p.doc_id < q.doc_id)"
+        f" and {_within('p', 'q', threshold, list(folded))}"))
         .groupBy(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b")).agg(F.count("*").alias("shared"), F.first(F.expr(_shared_least(threshold))).alias("least"))
         .where("shared >= least").select("a", "b"))
-    family = joined(pairs)
+    family = joined(bounded(pairs))
     # The smallest id of a family is a leader's, since a leader is the smallest id of its equal sets.
     return (same.join(family.toDF("leader", "family"), "leader", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("family", "leader").alias("component_id")))
