@@ -8,6 +8,9 @@ argument instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +48,19 @@ def principal_sql() -> str:
 
 def principal_column() -> Column:
     return F.expr(principal_sql())
+
+
+@contextmanager
+def acting_as(spark: SparkSession, user: str) -> Iterator[None]:
+    """Run queries of this thread with ``user`` as current_user(), which permanent views read.
+
+    Spark's servers bind each login this way; a trusted job can do the same to
+    see what another user sees.
+    """
+    caller = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.CurrentUserContext.CURRENT_USER()
+    before = caller.get()
+    caller.set(user)
+    try:
+        yield
+    finally:
+        caller.set(before)

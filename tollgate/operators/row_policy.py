@@ -6,10 +6,8 @@ rows whose geography is NULL; every other level names the fact column its
 value is compared with. Matching is exact and case-sensitive, NULL matches
 nothing, unknown levels grant nothing, and a user without rules sees nothing.
 
-Plans are built so the fact table is only ever streamed. In DataFrame code a
-user's rules, counted to be few, become literal IN-lists that Parquet scans
-use to skip data; in the per-caller SQL view (and for large rule sets) the
-per-level rule values become IN-subqueries, i.e. existence joins whose build
+Plans are built so the fact table is only ever streamed. The values of a
+user's rules become IN-subqueries by level, i.e. existence joins whose build
 side is one user's rules. All-user reports first collapse the facts to one
 row per geography cell with a partial aggregate, so a hot country costs
 nothing extra.
@@ -77,24 +75,24 @@ def secure_rows(
     return facts.where(visibility(facts, mine, levels, all_rows_level))
 
 
-def secure_view_sql(
-    view: str,
-    facts_view: str,
-    rules_view: str,
+def secure_select_sql(
+    facts: str,
+    rules: str,
     levels: Mapping[str, str] = GEO_LEVELS,
     all_rows_level: str = ALL_ROWS_LEVEL,
+    who: str | None = None,
 ) -> str:
-    """SQL defining a per-caller view: the caller is read from the session variable."""
-    who = principal_sql()
-    mine = f"SELECT r.{VALUE} FROM {rules_view} r WHERE r.{USER} = {who} AND r.{LEVEL} = "
+    """SQL of the fact rows that a caller may see: ``who``, or the session's principal."""
+    who = who or principal_sql()
+    mine = f"SELECT r.{VALUE} FROM {rules} r WHERE r.{USER} = {who} AND r.{LEVEL} = "
     parts = [
-        f"(SELECT count(1) FROM {rules_view} r WHERE r.{USER} = {who} "
+        f"(SELECT count(1) FROM {rules} r WHERE r.{USER} = {who} "
         f"AND r.{LEVEL} = '{_quote(all_rows_level)}') > 0"
     ]
     for level, column in levels.items():
         parts.append(f"f.{column} IN ({mine}'{_quote(level)}')")
     where = "\n   OR ".join(parts)
-    return f"CREATE OR REPLACE TEMPORARY VIEW {view} AS\nSELECT f.* FROM {facts_view} f\nWHERE {where}"
+    return f"SELECT f.* FROM {facts} f\nWHERE {where}"
 
 
 def publish_secure_view(
@@ -107,7 +105,8 @@ def publish_secure_view(
 ) -> None:
     """Register a dynamic view that re-evaluates the row policy for each caller."""
     declare_principal(spark)
-    spark.sql(secure_view_sql(view, facts_view, rules_view, levels, all_rows_level))
+    query = secure_select_sql(facts_view, rules_view, levels, all_rows_level)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS\n{query}")
 
 
 def _quote(text: str) -> str:

@@ -13,10 +13,9 @@ from tollgate.plans import principals as pr
 from tollgate.plans import row_security as rs
 from tollgate.session import results_path
 from tollgate.sources.storage import write_quarantine
-from tollgate.sources.tables import Tables
+from tollgate.sources.tables import Tables, path_sql
 
 ADMIN_GROUP = "SEC_ADMINS"
-HOLDERS_VIEW = "tollgate_card_holders"
 MASKED_VIEW = "card_holders_masked"
 
 
@@ -25,10 +24,9 @@ def masked_card_holders_for_user(
 ) -> DataFrame:
     """Card holders as one caller sees them, through a view that checks membership per query."""
     t = Tables(spark, data_dir)
-    holders = t.card_holders
-    holders.createOrReplaceTempView(HOLDERS_VIEW)
-    mk.register_is_member(spark, t.memberships)
-    mk.publish_masked_view(spark, MASKED_VIEW, HOLDERS_VIEW, holders.columns, {"credit_card_number": group})
+    mk.publish_masked_view(
+        spark, MASKED_VIEW, path_sql(t.path("card_holders")), t.card_holders.columns, {"credit_card_number": group}, path_sql(t.path("memberships"))
+    )
     user = user if user is not None else pr.first_member(t.memberships)
     set_principal(spark, user)
     return spark.table(MASKED_VIEW)
@@ -49,8 +47,8 @@ def secure_masked_order_report(
 ) -> DataFrame:
     """Orders one user may see with their card holder; card numbers masked unless an admin.
 
-    The row policy runs first, compiled to filters pushed into the order
-    scan. Membership is resolved once to a literal, so for non-members
+    The row policy runs first, with the rules looked up when the orders are
+    read. Membership is resolved once to a literal, so for non-members
     Catalyst drops the card column from the scan entirely.
     """
     t = Tables(spark, data_dir)

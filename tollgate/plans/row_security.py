@@ -17,7 +17,7 @@ from tollgate.functions.timefmt import utc_literal
 from tollgate.operators import row_policy as rp
 from tollgate.session import results_path
 from tollgate.sources.storage import write_quarantine
-from tollgate.sources.tables import Tables
+from tollgate.sources.tables import Tables, path_sql
 
 FACTS_VIEW = "tollgate_geo_orders"
 RULES_VIEW = "tollgate_entitlements"
@@ -31,9 +31,7 @@ def first_username(entitlements: DataFrame) -> str | None:
 def register_inputs(spark: SparkSession, data_dir: str) -> Tables:
     t = Tables(spark, data_dir)
     for view, table in ((FACTS_VIEW, "geo_orders"), (RULES_VIEW, "entitlements")):
-        # Defined by path, a view finds the files there are when it is read.
-        path = t.path(table).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{path}`")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM {path_sql(t.path(table))}")
     return t
 
 

@@ -14,6 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_sql(path: str) -> str:
+    """A Parquet path as a relation in SQL. Its files are listed anew by every query, also in other sessions."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
