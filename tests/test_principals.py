@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from oracle import check_against_sql, rows_of_spark
 
@@ -14,6 +16,7 @@ CASES = [
     (pr.membership_cycles, pr.MEMBERSHIP_CYCLES_SQL),
     (pr.group_effective_sizes, pr.GROUP_EFFECTIVE_SIZES_SQL),
     (pr.membership_edge_audit, pr.MEMBERSHIP_EDGE_AUDIT_SQL),
+    (pr.membership_closure_upkeep, pr.MEMBERSHIP_CLOSURE_UPKEEP_SQL),
 ]
 
 
@@ -59,3 +62,19 @@ def test_star_pattern_escapes_regex_characters(spark):
     assert names("d[1]+") == ["d[1]+"]
     assert names("D*") == ["D.X", "DAX", "d[1]+"]
     assert names("*") == ["D.X", "DAX", "ad", "d[1]+"]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_updated_closure_equals_a_new_one(spark, tmp_path, seed):
+    rng = random.Random(seed)
+    names = [f"g{i}" for i in range(14)] + ["u1", "u2"]
+    edges = {(rng.choice(names), rng.choice(names[:14])) for _ in range(22)}
+    changed = set(rng.sample(sorted(edges), 17)) | {(rng.choice(names), rng.choice(names[:14])) for _ in range(4)}
+    old, new = _edges(spark, sorted(edges)), _edges(spark, sorted(changed))
+    table = pr.BatchTable.create(spark, str(tmp_path / "closure"), mb.with_direct_flag(mb.closure(old)).select("member", "group_name", "direct_group", "depth"))
+    before = {r[:2] for r in rows_of_spark(table.read())}
+    changes = rows_of_spark(pr.update_closure(table, old, new))
+    expected = {(m, g): d for m, g, d in rows_of_spark(mb.closure(new))}
+    assert sorted(rows_of_spark(table.read())) == sorted((*pair, d == 1, d) for pair, d in expected.items())
+    assert {r[:2] for r in changes if r[2] == "gained"} == set(expected) - before
+    assert {r[:2] for r in changes if r[2] == "lost"} == before - set(expected)

@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 from oracle import check_against_sql, rows_of_spark
+from pyspark.sql import functions as F
 
 from tollgate.operators import privileges as pv
 from tollgate.plans import privileges as pp
@@ -20,6 +21,9 @@ CASES = [
     (pp.objects_without_entries, pp.OBJECTS_WITHOUT_ENTRIES_SQL),
     (pp.inactive_users_with_access, pp.INACTIVE_USERS_WITH_ACCESS_SQL),
     (pp.privilege_drift, pp.PRIVILEGE_DRIFT_SQL),
+    (pp.group_power_by_database, pp.GROUP_POWER_BY_DATABASE_SQL),
+    (pp.any_file_bypass, pp.ANY_FILE_BYPASS_SQL),
+    (pp.privilege_periods, pp.PRIVILEGE_PERIODS_SQL),
 ]
 
 
@@ -28,7 +32,7 @@ def test_matches_sql_sf001(spark, sf001, job, sql):
     check_against_sql(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", [CASES[0], CASES[1], CASES[6], CASES[8]])
+@pytest.mark.parametrize("job,sql", [CASES[0], CASES[1], CASES[6], CASES[8], *CASES[-3:]])
 def test_matches_sql_odd(spark, odd_dir, job, sql):
     check_against_sql(job(spark, odd_dir), odd_dir, sql)
 
@@ -140,3 +144,20 @@ def test_lineage_ends_on_cycles_and_unknown_objects(spark):
     sec = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "b"), ("d", None)], "object_key string, parent_key string")
     assert pv.lineage(sec, ["a", "nowhere"]) == ["a", "b", "c", "nowhere"]
     assert pv.lineage(sec, []) == []
+
+
+@pytest.mark.parametrize("day", ["2024-02-10", "2024-07-01", "2024-11-30"])
+def test_periods_give_the_entries_of_any_moment(spark, odd_dir, day):
+    moment = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    held = pp.privilege_periods(spark, odd_dir).where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+    assert sorted(rows_of_spark(held.select(*pv.ENTRY_COLUMNS))) == sorted(rows_of_spark(pp.grants_as_of(spark, odd_dir, moment)))
+
+
+def test_periods_of_statements_in_one_moment(spark):
+    day = lambda n: dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)
+    # Invented statements: granted twice, revoked and granted again in one moment, revoked, granted and revoked in one moment.
+    log = [(1, 1, "GRANT"), (2, 2, "GRANT"), (3, 3, "REVOKE"), (4, 3, "GRANT"), (5, 5, "REVOKE"), (6, 7, "GRANT"), (7, 7, "REVOKE"), (8, 9, "DENY")]
+    rows = spark.createDataFrame([(s, day(d), a, "G", "t", "TABLE", "SELECT") for s, d, a in log],
+                                 "stmt_id long, issued_ts timestamp, action string, principal string, object_key string, object_type string, privilege string")
+    got = {(r.effect, r.valid_from.day, r.valid_to and r.valid_to.day) for r in pv.entry_periods(rows).collect()}
+    assert got == {("GRANT", 1, 5), ("DENY", 9, None)}

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import numpy as np
@@ -16,6 +17,7 @@ CASES = [
     (q.suite_save_passing_only, q.SUITE_SAVE_PASSING_ONLY_SQL),
     (q.checkpoint_history_two_runs, q.CHECKPOINT_HISTORY_TWO_RUNS_SQL),
     (q.daily_trip_quality, q.DAILY_TRIP_QUALITY_SQL),
+    (q.checkpoint_run_summary, q.CHECKPOINT_RUN_SUMMARY_SQL),
     (tp.trips_column_profile, tp.TRIPS_COLUMN_PROFILE_SQL),
     (tp.trips_repeated_records, tp.TRIPS_REPEATED_RECORDS_SQL),
     (tp.trips_late_arrivals, tp.TRIPS_LATE_ARRIVALS_SQL),
@@ -31,7 +33,7 @@ def test_matches_sql_sf001(spark, sf001, job, sql):
     check_against_sql(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", [CASES[0], CASES[1], CASES[5], CASES[6]])
+@pytest.mark.parametrize("job,sql", [CASES[0], CASES[1], CASES[5], CASES[6], CASES[7]])
 def test_matches_sql_odd(spark, odd_dir, job, sql):
     check_against_sql(job(spark, odd_dir), odd_dir, sql)
 
@@ -103,3 +105,28 @@ def test_distinct_customers_within_five_percent(spark, sf001):
         k = None if (isinstance(key, float) and math.isnan(key)) else key
         assert got[k][0] == row["n"]
         assert abs(got[k][1] - row["c"]) <= 0.05 * row["c"]
+
+
+def test_plain_runs_share_one_history(spark, sf0001):
+    runs = [dt.datetime(2031, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2)]
+    for moment in runs:
+        q.trips_checkpoint_run(spark, sf0001, moment)
+    kept = {r[0] for r in q._history(spark, sf0001, None).read().select("run_name").distinct().collect()}
+    assert {q.run_name_of(moment) for moment in runs} <= kept
+
+
+def test_changes_between_runs(spark):
+    # Invented results of three nights, the second one missing a date before it.
+    rows = [("r1", "s", 2, True), ("r1", "s", 10, False), ("r3", "s", 2, False), ("r3", "s", 10, True), ("r4", "s", 2, False), ("r4", "s", 10, False)]
+    results = spark.createDataFrame([(*r, 5) for r in rows], "run_name string, suite_name string, position int, success boolean, element_count long")
+    got = {r.run_name: (r.checks_failed, r.newly_failed, r.recovered) for r in q.summarize_runs(results).collect()}
+    assert got == {"r1": (1, [], []), "r3": (1, ["s.2"], ["s.10"]), "r4": (2, ["s.10"], [])}
+
+
+def test_an_unknown_suite_leaves_the_history_alone(spark, sf0001, tmp_path):
+    suites = spark.read.parquet(f"{sf0001}/expectation_suites.parquet").where("suite_name <> 'trips_fares'")
+    for name, df in (("expectation_suites", suites), ("taxi_trips", spark.read.parquet(f"{sf0001}/taxi_trips.parquet"))):
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(ValueError, match="trips_fares"):
+        q.checkpoint_run_summary(spark, str(tmp_path), str(tmp_path / "history"))
+    assert not q.BatchTable(spark, str(tmp_path / "history")).exists()

@@ -1,5 +1,5 @@
 import pytest
-from oracle import check_against_sql, rows_of_spark
+from oracle import check_against_sql, duck, rows_of_spark
 from pyspark.sql import functions as F
 
 from tollgate.functions.identity import set_principal
@@ -23,6 +23,7 @@ def ddir(request):
         (rs.users_without_entitlement, rs.USERS_WITHOUT_ENTITLEMENT_SQL),
         (rs.rls_visible_totals_as_of, rs.RLS_VISIBLE_TOTALS_AS_OF_SQL),
         (rs.entitlements_as_of, rs.ENTITLEMENTS_AS_OF_SQL),
+        (rs.rls_access_when_placed, rs.RLS_ACCESS_WHEN_PLACED_SQL),
     ],
 )
 def test_matches_sql(spark, ddir, job, sql):
@@ -130,3 +131,18 @@ def test_views_and_rows_follow_removed_rules(spark, tmp_path):
     rules.where("username <> 'all'").write.mode("overwrite").parquet(str(tmp_path / "entitlements.parquet"))
     spark.catalog.refreshByPath(str(tmp_path / "entitlements.parquet"))
     assert spark.table(rs.SECURE_VIEW).count() == 0
+
+
+def test_visible_customers_within_five_percent(spark, ddir):
+    exact = dict(duck(ddir).execute("""
+        SELECT e.username, count(DISTINCT g.customer_id) FROM entitlements e LEFT JOIN geo_orders g ON e.restriction_level = 'Region'
+          OR (e.restriction_level = 'Sub Region' AND e.data_restriction_level = g.sub_region)
+          OR (e.restriction_level = 'Country' AND e.data_restriction_level = g.country_code) GROUP BY ALL""").fetchall())
+    got = dict(rows_of_spark(rs.rls_visible_customers_all_users(spark, ddir)))
+    assert set(got) == set(exact)
+    assert all(abs(got[u] - n) <= 0.05 * n for u, n in exact.items())
+
+
+def test_past_access_is_counted_without_comparing_all_rows(spark, sf001):
+    plan = rs.rls_access_when_placed(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan

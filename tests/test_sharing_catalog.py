@@ -15,6 +15,7 @@ CASES = [
     (sh.share_read_table, sh.SHARE_READ_TABLE_SQL),
     (sh.share_manifest_audit, sh.SHARE_MANIFEST_AUDIT_SQL),
     (sh.share_table_row_counts, sh.SHARE_TABLE_ROW_COUNTS_SQL),
+    (sh.share_card_number_exposure, sh.SHARE_CARD_NUMBER_EXPOSURE_SQL),
     (cat.catalog_show_tables, cat.CATALOG_SHOW_TABLES_SQL),
     (cat.describe_table_columns, cat.DESCRIBE_TABLE_COLUMNS_SQL),
     (cat.view_definition_precedence, cat.VIEW_DEFINITION_PRECEDENCE_SQL),
@@ -28,12 +29,12 @@ def test_matches_sql_sf001(spark, sf001, job, sql):
     check_against_sql(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", [CASES[0], CASES[2], CASES[3], CASES[7]])
+@pytest.mark.parametrize("job,sql", [CASES[0], CASES[2], CASES[3], CASES[4], CASES[8]])
 def test_matches_sql_odd(spark, odd_dir, job, sql):
     check_against_sql(job(spark, odd_dir), odd_dir, sql)
 
 
-@pytest.mark.parametrize("job,sql", [CASES[7], CASES[8]])
+@pytest.mark.parametrize("job,sql", [CASES[8], CASES[9]])
 def test_order_is_kept(spark, odd_dir, job, sql):
     check_against_sql(job(spark, odd_dir), odd_dir, sql, ordered=True)
 
@@ -113,3 +114,8 @@ def test_use_database_and_ordinal_sort(spark, sf001):
     spark.sql("DROP DATABASE bare_names")
     df = spark.createDataFrame([(1, "b", None), (2, "a", 5), (3, "a", 1)], "x int, y string, z int")
     assert [r[0] for r in cat.order_by_positions(df, 2, 3).collect()] == [3, 2, 1]
+
+
+def test_shares_of_a_folder_given_as_url(spark, odd_dir):
+    for job, sql in CASES[2:5]:
+        check_against_sql(job(spark, f"file://{odd_dir}"), odd_dir, sql)

@@ -104,6 +104,28 @@ def closure(memberships: DataFrame) -> DataFrame:
     )
 
 
+def refreshed(stored: DataFrame, old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bring a stored closure (member, group_name, depth) from the ``old`` to the ``new`` distinct edges.
+
+    Only members that reach the start of a changed edge can gain, lose or reach
+    groups at another depth. Paths are searched among those members alone; where
+    one leaves them, the stored pairs of the member it arrives at still hold.
+    Returns the affected members and all their pairs as they are now.
+    """
+    starts = old.subtract(new).union(new.subtract(old)).select(MEMBER).distinct()
+    reaching = stored.join(starts.withColumnRenamed(MEMBER, GROUP), GROUP, "left_semi").select(MEMBER)
+    affected = materialize(starts.union(reaching).distinct())
+    edges = new.join(affected, MEMBER, "left_semi")
+    among = edges.join(affected.withColumnRenamed(MEMBER, GROUP), GROUP, "left_semi")
+    inside = affected.select(MEMBER, F.col(MEMBER).alias(GROUP), F.lit(0).alias("depth")).unionByName(closure(among))
+    onward = edges.select(F.col(MEMBER).alias("_via"), F.col(GROUP).alias("_next"))
+    left = inside.join(onward, F.col(GROUP) == F.col("_via")).select(MEMBER, F.col("_next").alias(GROUP), (F.col("depth") + 1).alias("depth"))
+    left = left.groupBy(MEMBER, GROUP).agg(F.min("depth").alias("depth"))
+    known = stored.join(affected, MEMBER, "left_anti").select(F.col(MEMBER).alias("_via"), F.col(GROUP).alias("_next"), F.col("depth").alias("_more"))
+    beyond = left.join(known, F.col(GROUP) == F.col("_via")).select(MEMBER, F.col("_next").alias(GROUP), (F.col("depth") + F.col("_more")).alias("depth"))
+    return affected, left.unionByName(beyond).groupBy(MEMBER, GROUP).agg(F.min("depth").cast("int").alias("depth"))
+
+
 def closure_from(memberships: DataFrame, member: str) -> DataFrame:
     """Groups reachable from one member, with shortest depth."""
     edges = edges_of(memberships)

@@ -16,7 +16,7 @@ ancestors (database, catalog).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.operators import membership as mb
@@ -163,6 +163,26 @@ def apply_log(
     return entries_from_latest(latest_actions(statement_privileges(valid)))
 
 
+def entry_periods(stmt_privs: DataFrame) -> DataFrame:
+    """Unbroken periods in which each entry was in force, from the statements' expanded privileges.
+
+    Statements of one moment count as one: the last of them decides. A period starts
+    where an entry comes into force and ends with the next moment that removes it.
+    """
+    key = ["principal", "effect", "privilege", "object_type", "object_key"]
+    sides = F.explode(F.when(F.col("action") == "REVOKE", F.array(F.lit("GRANT"), F.lit("DENY"))).otherwise(F.array("action"))).alias("effect")
+    moments = (
+        stmt_privs.select("*", sides).groupBy(*key, "issued_ts").agg(F.max(F.struct("stmt_id", "action")).alias("_last"))
+        .withColumn("_held", F.col("_last.action") != "REVOKE")
+    )
+    order = Window.partitionBy(*key).orderBy("issued_ts")
+    changes = moments.withColumn("_before", F.coalesce(F.lag("_held").over(order), F.lit(False))).where(F.col("_held") != F.col("_before"))
+    return (
+        changes.withColumn("valid_to", F.lead("issued_ts").over(order)).where(F.col("_held"))
+        .select(*key, F.col("issued_ts").alias("valid_from"), "valid_to")
+    )
+
+
 def ancestors(securables: DataFrame) -> DataFrame:
     """(object_key, ancestor_key) for every object and each object above it, itself included."""
     edges = securables.where(F.col("parent_key").isNotNull()).select(
@@ -259,6 +279,59 @@ def outcomes(
     )
 
 
+def profiles_of(acts_as: DataFrame, entries: DataFrame, subject_col: str = "username") -> DataFrame:
+    """The set of entry-holding principals that each subject acts as; those without any are left out."""
+    return (
+        acts_as.join(entries.select("principal").distinct(), "principal", "left_semi")
+        .groupBy(subject_col)
+        .agg(F.array_sort(F.collect_set("principal")).alias("profile"))
+    )
+
+
+def database_decisions(profiles: DataFrame, entries: DataFrame, securables: DataFrame, object_types: tuple[str, ...]) -> DataFrame:
+    """How many objects of each database every profile may read or modify, without a row per object.
+
+    An entry on a database or above decides for all its objects at once; only
+    entries on single objects are counted one by one, as exceptions. Per profile and
+    database_key with any applicable entry: ``has_usage``, ``can_create``, ``objects``, and for SELECT and
+    MODIFY how many objects are ``denied_`` and how many ``granted_`` but for usage.
+    Objects outside any database count under the empty key, where nobody has usage.
+    """
+    anc = ancestors(securables)
+    databases = securables.where(F.col("object_type") == "DATABASE").select(F.col("object_key").alias("database_key"))
+    above = anc.withColumnRenamed("object_key", "database_key").join(databases, "database_key", "left_semi")
+    objects = (
+        securables.where(F.col("object_type").isin(*object_types)).select("object_key")
+        .join(database_of(securables, anc), "object_key", "left")
+        .select("object_key", F.coalesce("database_key", F.lit("")).alias("database_key"))
+    )
+    below = objects.join(anc, "object_key").join(above, ["database_key", "ancestor_key"], "left_anti")
+    named = entries.select("principal", "effect", "privilege", F.col("object_key").alias("ancestor_key"))
+    for_all = named.join(above, "ancestor_key").where((F.col("privilege") != "USAGE") | (F.col("ancestor_key") == F.col("database_key")))
+    for_one = named.where(F.col("privilege").isin(*AUDITED_PRIVILEGES)).join(below, "ancestor_key")
+    columns = ["principal", "effect", "privilege", "database_key"]
+    marks = for_all.select(*columns, F.lit(None).cast("string").alias("object_key")).union(for_one.select(*columns, "object_key"))
+    subjects = profiles.select("profile").distinct().select("profile", F.explode("profile").alias("principal"))
+    decided = subjects.join(marks, "principal").groupBy("profile", "database_key", "object_key", "privilege").agg(
+        F.max(F.col("effect") == "DENY").alias("deny"), F.max(F.col("effect") == "GRANT").alias("grant")
+    )
+    whole, one = F.col("object_key").isNull(), F.col("object_key").isNotNull()
+    has = lambda privilege, what: F.coalesce(F.max(whole & (F.col("privilege") == privilege) & what), F.lit(False))
+    found = [has("USAGE", F.col("grant") & ~F.col("deny")).alias("has_usage"), has("CREATE", F.col("grant") & ~F.col("deny")).alias("_create")]
+    for p in AUDITED_PRIVILEGES:
+        mine = one & (F.col("privilege") == p)
+        found += [has(p, F.col("deny")).alias(f"_deny_{p}"), has(p, F.col("grant")).alias(f"_grant_{p}"),
+                  F.count_if(mine & F.col("deny")).alias(f"_denied_{p}"), F.count_if(mine & F.col("grant") & ~F.col("deny")).alias(f"_granted_{p}")]
+    totals = objects.groupBy("database_key").agg(F.count(F.lit(1)).alias("objects"))
+    tally = decided.groupBy("profile", "database_key").agg(*found).join(totals, "database_key", "left").na.fill(0, ["objects"])
+    counts = []
+    for p in AUDITED_PRIVILEGES:
+        denied = F.when(F.col(f"_deny_{p}"), F.col("objects")).otherwise(F.col(f"_denied_{p}"))
+        granted = F.when(F.col(f"_deny_{p}"), F.lit(0)).when(F.col(f"_grant_{p}"), F.col("objects") - F.col(f"_denied_{p}")).otherwise(F.col(f"_granted_{p}"))
+        counts += [denied.alias(f"denied_{p}"), granted.alias(f"granted_{p}")]
+    return tally.select("profile", "database_key", "has_usage", (F.col("has_usage") & F.col("_create")).alias("can_create"), "objects", *counts)
+
+
 def principal_profiles(user_principals_df: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Group users acting as the same set of entry-holding principals.
 
@@ -266,12 +339,7 @@ def principal_profiles(user_principals_df: DataFrame, entries: DataFrame) -> tup
     many users share it. Users whose principals hold no entry never get an
     outcome other than ``no_grant`` and belong to no profile.
     """
-    holders = entries.select("principal").distinct()
-    profiles = (
-        user_principals_df.join(holders, "principal", "left_semi")
-        .groupBy("username")
-        .agg(F.array_sort(F.collect_set("principal")).alias("profile"))
-    )
+    profiles = profiles_of(user_principals_df, entries)
     weights = profiles.groupBy("profile").agg(F.count(F.lit(1)).alias("users"))
     subjects = weights.select("profile", F.explode("profile").alias("principal"))
     return subjects, weights

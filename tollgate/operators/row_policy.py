@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.identity import declare_principal, principal_sql
+from tollgate.session import materialize
 
 USER = "username"
 LEVEL = "restriction_level"
@@ -284,3 +285,104 @@ def users_without_rules(principals: DataFrame, entitlements: DataFrame) -> DataF
     return users.join(
         entitlements.select(F.col(USER).alias("principal_name")), "principal_name", "left_anti"
     )
+
+
+def cell_key(levels: Mapping[str, str] = GEO_LEVELS) -> Column:
+    """A text that is equal for facts which the row policy can't tell apart, NULLs included."""
+    return F.to_json(F.struct(*dict.fromkeys(levels.values())))
+
+
+def rules_by_cell(rules: DataFrame, cells: DataFrame, levels: Mapping[str, str] = GEO_LEVELS, all_rows_level: str = ALL_ROWS_LEVEL) -> DataFrame:
+    """Each rule with every geography cell that it shows, all its columns kept.
+
+    ``cells`` holds one row per combination of the policy columns with its ``cell``.
+    """
+    everywhere = rules.where(F.col(LEVEL) == all_rows_level).join(cells.select("cell"))
+    for level, column in levels.items():
+        mine = rules.where(F.col(LEVEL) == level)
+        everywhere = everywhere.union(mine.join(cells.select("cell", F.col(column).alias("_value")), F.col(VALUE) == F.col("_value")).drop("_value"))
+    return everywhere
+
+
+def merged_periods(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Periods [start, stop) of each key with overlapping and touching ones joined; a NULL ``stop`` is open."""
+    order = Window.partitionBy(*keys).orderBy("start")
+    far = F.coalesce("stop", F.lit("9999-12-31").cast("timestamp"))
+    before = F.max(far).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    part = F.sum((F.col("start") > F.coalesce("_before", "start")).cast("int")).over(order)
+    return (
+        periods.withColumn("_before", before).withColumn("_part", part).groupBy(*keys, "_part")
+        .agg(F.min("start").alias("start"), F.when(F.count("stop") == F.count("*"), F.max("stop")).alias("stop")).drop("_part")
+    )
+
+
+def rows_before(facts: DataFrame, points: DataFrame) -> DataFrame:
+    """Facts (cell, ts) before each point (cell, ts): ``rows`` per distinct point.
+
+    Whole days are counted once; only the days that a point lies in are looked at
+    by the moment. So no cell is sorted in one task.
+    """
+    day = F.expr("unix_micros(ts) div 86400000000").alias("day")
+    points = points.select("cell", "ts", day).distinct()
+    days = facts.groupBy("cell", day).agg(F.count("*").alias("n"))
+    marked = points.groupBy("cell", "day").agg(F.lit(0).cast("long").alias("n"))
+    order = Window.partitionBy("cell").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = days.union(marked).groupBy("cell", "day").agg(F.sum("n").alias("n")).withColumn("earlier", F.sum("n").over(order) - F.col("n"))
+    moments = facts.select("cell", "ts", day).join(marked.select("cell", "day"), ["cell", "day"], "left_semi").groupBy("cell", "day", "ts").agg(F.count("*").alias("n"))
+    both = moments.select("cell", "day", "ts", "n", F.lit(False).alias("point")).union(points.select("cell", "day", "ts", F.lit(0), F.lit(True)))
+    within = Window.partitionBy("cell", "day").orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, -1)
+    counted = both.withColumn("within", F.coalesce(F.sum("n").over(within), F.lit(0))).where("point")
+    return counted.join(whole.select("cell", "day", "earlier"), ["cell", "day"]).select("cell", "ts", (F.col("earlier") + F.col("within")).alias("rows"))
+
+
+def access_then_and_now(facts: DataFrame, time: str, held: DataFrame, revoked: DataFrame, levels: Mapping[str, str] = GEO_LEVELS) -> DataFrame:
+    """Per user with rules, past ones included: facts seen both at their own ``time`` and now, only then, and only now.
+
+    Facts are reduced to geography cells. A user's rules for a cell give periods
+    of sight, and each period is the difference of two counts: facts before its end
+    and facts before its start.
+    """
+    placed = facts.select(cell_key(levels).alias("cell"), F.col(time).alias("ts"), *dict.fromkeys(levels.values()))
+    cells = materialize(placed.groupBy("cell", *dict.fromkeys(levels.values())).agg(F.count("*").alias("total")))
+    now = rules_by_cell(held.select(USER, LEVEL, VALUE).distinct(), cells, levels).select(USER, "cell").distinct().withColumn("now", F.lit(True))
+    columns = [USER, LEVEL, VALUE, F.col("granted_ts").alias("start")]
+    spells = held.select(*columns, F.lit(None).cast("timestamp").alias("stop")).union(revoked.where("revoked_ts > granted_ts").select(*columns, "revoked_ts"))
+    seen = materialize(merged_periods(rules_by_cell(spells.distinct(), cells, levels), [USER, "cell"]))
+    points = seen.select("cell", F.col("start").alias("ts")).union(seen.where("stop is not null").select("cell", "stop"))
+    before = materialize(rows_before(placed.select("cell", "ts"), points))
+    then = (
+        seen.join(before.toDF("cell", "start", "_from"), ["cell", "start"]).join(before.toDF("cell", "stop", "_to"), ["cell", "stop"], "left")
+        .join(cells.select("cell", "total"), "cell").groupBy(USER, "cell").agg(F.sum(F.coalesce("_to", "total") - F.col("_from")).alias("then"))
+    )
+    both = now.join(then, [USER, "cell"], "full").join(cells.select("cell", "total"), "cell")
+    count = F.coalesce("then", F.lit(0))
+    sums = both.groupBy(USER).agg(
+        F.sum(F.when(F.col("now"), count).otherwise(0)).alias("then_and_now"),
+        F.sum(F.when(F.col("now"), 0).otherwise(count)).alias("then_only"),
+        F.sum(F.when(F.col("now"), F.col("total") - count).otherwise(0)).alias("now_only"),
+    )
+    users = held.select(USER).union(revoked.select(USER)).distinct()
+    return users.join(sums, USER, "left").select(USER, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("then_and_now", "then_only", "now_only")])
+
+
+#: Sketches of 2^14 registers: a standard error of 0.8 %.
+SKETCH_BITS = 14
+
+
+def visible_distinct(facts: DataFrame, column: str, entitlements: DataFrame, levels: Mapping[str, str] = GEO_LEVELS) -> DataFrame:
+    """Per user with rules, about how many different values of ``column`` (``approx_distinct``) they can see.
+
+    One scan makes a sketch for each geography cell. Users who see the same cells
+    share one union of sketches.
+    """
+    cells = materialize(
+        facts.groupBy(cell_key(levels).alias("cell"), *dict.fromkeys(levels.values())).agg(F.hll_sketch_agg(column, SKETCH_BITS).alias("sketch"))
+    )
+    seen = rules_by_cell(entitlements.select(USER, LEVEL, VALUE).distinct(), cells, levels)
+    views = materialize(seen.groupBy(USER).agg(F.array_sort(F.collect_set("cell")).alias("cells")))
+    counts = (
+        views.select("cells").distinct().select("cells", F.explode("cells").alias("cell")).join(cells.select("cell", "sketch"), "cell")
+        .groupBy("cells").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+    )
+    found = views.join(counts, "cells").select(USER, "n")
+    return entitlements.select(USER).distinct().join(found, USER, "left").select(USER, F.coalesce("n", F.lit(0)).cast("bigint").alias("approx_distinct"))

@@ -92,7 +92,7 @@ def card_number_validation(spark: SparkSession, data_dir: str, quarantine_path:
     return write_quarantine(spark, flagged, quarantine_path or results_path(spark, data_dir, "card_number_issues"))
 
 
-def _luhn_sql(d: str) -> str:
+def luhn_sql(d: str) -> str:
     digit = f"CAST(substr({d}, length({d}) - i, 1) AS INTEGER)"
     return (
         f"list_sum(list_transform(range(length({d})), lambda i: CASE WHEN i % 2 = 1 THEN "
@@ -106,7 +106,7 @@ SELECT * FROM (
     CASE
       WHEN credit_card_number IS NULL THEN 'missing'
       WHEN NOT regexp_full_match(normalized, '[0-9]{{13,19}}') THEN 'bad_format'
-      WHEN NOT ({_luhn_sql("normalized")}) THEN 'bad_check_digit'
+      WHEN NOT ({luhn_sql("normalized")}) THEN 'bad_check_digit'
     END AS issue
   FROM (SELECT *, regexp_replace(credit_card_number, '[ -]', '', 'g') AS normalized FROM card_holders)
 ) WHERE issue IS NOT NULL
@@ -135,7 +135,7 @@ WITH runs AS (
   FROM card_holders WHERE notes IS NOT NULL
 ),
 d AS (SELECT customer_id, own, regexp_replace(run, '[ -]', '', 'g') AS digits FROM runs),
-ok AS (SELECT * FROM d WHERE length(digits) BETWEEN 13 AND 19 AND {_luhn_sql("digits")})
+ok AS (SELECT * FROM d WHERE length(digits) BETWEEN 13 AND 19 AND {luhn_sql("digits")})
 SELECT customer_id, CAST(count(*) AS INTEGER) AS leaks,
   coalesce(bool_or(digits = own), false) AS matches_own_card
 FROM ok GROUP BY customer_id

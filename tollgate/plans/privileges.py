@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.operators import membership as mb
 from tollgate.operators import privileges as pv
 from tollgate.sources.storage import BatchTable, write_quarantine
 from tollgate.session import materialize, results_path
@@ -431,3 +432,113 @@ FROM outcomes b JOIN outcomes_after a
 WHERE a.outcome <> b.outcome
 """
 )
+
+
+def group_power_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each group may do in each database, and how many of its tables and views it can read or modify."""
+    t = Tables(spark, data_dir)
+    held = entries(spark, data_dir)
+    groups = t.principals.where(F.col("kind") == "GROUP").select(F.col("principal_name").alias("group_name"))
+    above = mb.closure(t.memberships).select(F.col(mb.MEMBER).alias("group_name"), F.col(mb.GROUP).alias("principal"))
+    acts_as = groups.withColumn("principal", F.col("group_name")).union(above.join(groups, "group_name", "left_semi"))
+    profiles = materialize(pv.profiles_of(acts_as, held, "group_name"))
+    power = pv.database_decisions(profiles, held, t.securables, pv.DATA_OBJECT_TYPES)
+    databases = t.securables.where(F.col("object_type") == "DATABASE").select(F.col("object_key").alias("database_key"))
+    count = lambda p: F.when(F.col("has_usage"), F.col(f"granted_{p}")).otherwise(0).cast("bigint")
+    # A row for each group and database is what the comparison asks for.
+    return groups.crossJoin(databases).join(profiles, "group_name", "left").join(power, ["profile", "database_key"], "left").select(
+        "group_name", "database_key", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("has_usage", "can_create")],
+        count("SELECT").alias("readable_objects"), count("MODIFY").alias("modifiable_objects"),
+    )
+
+
+GROUP_POWER_BY_DATABASE_SQL = (
+    "WITH RECURSIVE " + _entries_sql() + "," + _ANCESTRY_CTE + ",\n"
+    + "u AS (SELECT principal_name AS name FROM principals WHERE kind = 'GROUP'),"
+    + _OUTCOME_SQL
+    + """,
+held AS (
+  SELECT sj.username, a.object_key AS db, e.object_key, e.privilege, e.effect FROM subj sj JOIN entries e ON e.principal = sj.principal
+  JOIN anc a ON a.ancestor_key = e.object_key JOIN securables s ON s.object_key = a.object_key AND s.object_type = 'DATABASE'
+),
+r AS (
+  SELECT u.name, d.object_key AS db,
+    coalesce(bool_or(h.effect = 'GRANT') FILTER (WHERE h.privilege = 'USAGE' AND h.object_key = h.db), false)
+      AND NOT coalesce(bool_or(h.effect = 'DENY') FILTER (WHERE h.privilege = 'USAGE' AND h.object_key = h.db), false) AS has_usage,
+    coalesce(bool_or(h.effect = 'GRANT') FILTER (WHERE h.privilege = 'CREATE'), false)
+      AND NOT coalesce(bool_or(h.effect = 'DENY') FILTER (WHERE h.privilege = 'CREATE'), false) AS creates
+  FROM u CROSS JOIN (SELECT object_key FROM securables WHERE object_type = 'DATABASE') d
+  LEFT JOIN held h ON h.username = u.name AND h.db = d.object_key GROUP BY ALL
+),
+o AS (
+  SELECT x.username, b.db, count(*) FILTER (WHERE privilege = 'SELECT') AS readable, count(*) FILTER (WHERE privilege = 'MODIFY') AS modifiable
+  FROM outcomes x JOIN dbof b ON b.object_key = x.object_key WHERE x.outcome = 'allowed' GROUP BY ALL
+)
+SELECT r.name AS group_name, r.db AS database_key, r.has_usage, r.has_usage AND r.creates AS can_create,
+  coalesce(o.readable, 0) AS readable_objects, coalesce(o.modifiable, 0) AS modifiable_objects
+FROM r LEFT JOIN o ON o.username = r.name AND o.db = r.db
+"""
+)
+
+
+def any_file_bypass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, whether they may read files directly, and the tables refused to them that this would open."""
+    t = Tables(spark, data_dir)
+    held = entries(spark, data_dir)
+    acts_as = pv.user_principals(t.memberships, t.principals)
+    profiles = materialize(pv.profiles_of(acts_as, held))
+    tables = pv.database_decisions(profiles, held, t.securables, ("TABLE",)).groupBy("profile").agg(
+        F.sum("denied_SELECT").alias("denied"), F.sum("granted_SELECT").alias("granted"),
+        F.sum(F.when(~F.col("has_usage"), F.col("granted_SELECT")).otherwise(0)).alias("no_usage"),
+    )
+    on_files = held.where((F.col("object_key") == "ANY FILE") & (F.col("privilege") == "SELECT"))
+    files = (
+        profiles.select("profile").distinct().select("profile", F.explode("profile").alias("principal"))
+        .join(on_files, "principal").groupBy("profile").agg(F.every(F.col("effect") == "GRANT").alias("reads_files"))
+    )
+    every = t.securables.where(F.col("object_type") == "TABLE").select(F.count(F.lit(1))).scalar()
+    users = t.principals.where(F.col("kind") == "USER").select(F.col("principal_name").alias("username"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return users.join(profiles, "username", "left").join(tables, "profile", "left").join(files, "profile", "left").select(
+        "username", F.coalesce("reads_files", F.lit(False)).alias("reads_files"), number(F.col("denied")).alias("denied_tables"),
+        (every - number(F.col("denied")) - number(F.col("granted"))).alias("no_grant_tables"), number(F.col("no_usage")).alias("no_usage_tables"),
+    )
+
+
+ANY_FILE_BYPASS_SQL = (
+    "WITH RECURSIVE " + _entries_sql() + "," + _ANCESTRY_CTE + ",\n"
+    + "u AS (SELECT principal_name AS name FROM principals WHERE kind = 'USER'),"
+    + _OUTCOME_SQL
+    + """,
+f AS (
+  SELECT sj.username, bool_and(e.effect = 'GRANT') AS reads FROM subj sj JOIN entries e ON e.principal = sj.principal
+  WHERE e.object_key = 'ANY FILE' AND e.privilege = 'SELECT' GROUP BY ALL
+)
+SELECT u.name AS username, coalesce(any_value(f.reads), false) AS reads_files,
+  count(*) FILTER (WHERE x.outcome = 'denied') AS denied_tables, count(*) FILTER (WHERE x.outcome = 'no_grant') AS no_grant_tables,
+  count(*) FILTER (WHERE x.outcome = 'no_usage') AS no_usage_tables
+FROM u LEFT JOIN outcomes x ON x.username = u.name AND x.object_type = 'TABLE' AND x.privilege = 'SELECT'
+LEFT JOIN f ON f.username = u.name GROUP BY u.name
+"""
+)
+
+
+def privilege_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each privilege entry was in force."""
+    t = Tables(spark, data_dir)
+    valid = pv.classify(t.grant_log, t.securables, t.principals).where(F.col("reason").isNull())
+    return pv.entry_periods(pv.statement_privileges(valid))
+
+
+PRIVILEGE_PERIODS_SQL = "WITH " + _entries_sql() + """,
+e AS (SELECT *, 'GRANT' AS effect FROM sp WHERE action <> 'DENY' UNION ALL SELECT *, 'DENY' FROM sp WHERE action <> 'GRANT'),
+m AS (
+  SELECT principal, effect, privilege, object_type, object_key, issued_ts, arg_max(action, stmt_id) <> 'REVOKE' AS held FROM e GROUP BY ALL
+)
+SELECT a.principal, a.effect, a.privilege, a.object_type, a.object_key, a.issued_ts AS valid_from,
+  (SELECT min(b.issued_ts) FROM m b WHERE b.principal = a.principal AND b.effect = a.effect AND b.privilege = a.privilege
+   AND b.object_key = a.object_key AND b.issued_ts > a.issued_ts AND NOT b.held) AS valid_to
+FROM m a
+WHERE a.held AND NOT coalesce((SELECT arg_max(b.held, b.issued_ts) FROM m b WHERE b.principal = a.principal AND b.effect = a.effect
+  AND b.privilege = a.privilege AND b.object_key = a.object_key AND b.issued_ts < a.issued_ts), false)
+"""

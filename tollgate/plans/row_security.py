@@ -208,3 +208,35 @@ FROM (
   WHERE granted_ts <= TIMESTAMP '2024-07-01' AND revoked_ts > TIMESTAMP '2024-07-01'
 ) GROUP BY ALL
 """
+
+
+def rls_access_when_placed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, how the orders they see today differ from those they could see when each was placed."""
+    t = Tables(spark, data_dir)
+    return rp.access_then_and_now(t.geo_orders, "order_ts", t.entitlements, t.revoked_entitlements)
+
+
+RLS_ACCESS_WHEN_PLACED_SQL = """
+WITH r AS (
+  SELECT username, restriction_level, data_restriction_level, granted_ts, NULL AS revoked_ts, true AS held FROM entitlements
+  UNION ALL SELECT username, restriction_level, data_restriction_level, granted_ts, revoked_ts, false FROM revoked_entitlements
+),
+o AS (SELECT row_number() OVER () AS id, order_ts, sub_region, country_code FROM geo_orders),
+seen AS (
+  SELECT r.username, o.id, bool_or(r.held) AS now,
+    bool_or(r.granted_ts <= o.order_ts AND (r.revoked_ts IS NULL OR r.revoked_ts > o.order_ts)) AS then_seen
+  FROM r JOIN o ON r.restriction_level = 'Region'
+    OR (r.restriction_level = 'Sub Region' AND r.data_restriction_level = o.sub_region)
+    OR (r.restriction_level = 'Country' AND r.data_restriction_level = o.country_code)
+  GROUP BY ALL
+)
+SELECT u.username, count(*) FILTER (WHERE now AND then_seen) AS then_and_now,
+  count(*) FILTER (WHERE NOT now AND then_seen) AS then_only, count(*) FILTER (WHERE now AND NOT then_seen) AS now_only
+FROM (SELECT DISTINCT username FROM r) u LEFT JOIN seen s ON s.username = u.username GROUP BY u.username
+"""
+
+
+def rls_visible_customers_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user with rules, about how many different customers they can see."""
+    t = Tables(spark, data_dir)
+    return rp.visible_distinct(t.geo_orders, "customer_id", t.entitlements).withColumnRenamed("approx_distinct", "approx_customers")

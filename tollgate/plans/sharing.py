@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollgate.plans.cards import luhn_sql
 from tollgate.sources import sharing as sg
 from tollgate.sources.tables import Tables
 
@@ -86,3 +87,37 @@ SELECT share_name || '.' || schema_name || '.' || table_name AS qualified_name,
 FROM e LEFT JOIN sizes s ON s.location = e.location
 GROUP BY share_name, schema_name, table_name
 """
+
+
+def share_card_number_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared text columns and the card numbers they would hand to recipients in clear."""
+    return sg.card_number_exposure(spark, Tables(spark, data_dir).share_manifest, data_dir)
+
+
+SHARED_TEXT_COLUMNS = {
+    "taxi_trips": ["vendor_code", "payment_type", "source_file"],
+    "expectation_suites": ["suite_name", "expectation", "column_name"],
+    "geo_orders": ["order_country", "country_code", "country_name", "sub_region", "super_region", "currency", "status"],
+    "card_holders": ["customer_name", "city", "state", "zip_code", "brand", "credit_card_number", "notes"],
+    "silver_payments": ["currency", "status"],
+    "payment_csv_lines": ["file_name", "line"],
+}
+
+SHARE_CARD_NUMBER_EXPOSURE_SQL = f"""
+WITH texts AS (
+  {" UNION ALL ".join(f"SELECT '{t}.parquet' AS location, '{c}' AS column_name, row_number() OVER () AS r, {c} AS v FROM {t}" for t, cs in SHARED_TEXT_COLUMNS.items() for c in cs)}
+),
+runs AS (
+  SELECT location, column_name, r, unnest(regexp_extract_all(v, '[0-9](?:[ -]?[0-9])*')) AS run FROM texts WHERE v IS NOT NULL
+),
+d AS (SELECT location, column_name, r, regexp_replace(run, '[ -]', '', 'g') AS digits FROM runs),
+ok AS (
+  SELECT location, column_name, count(DISTINCT r) AS rows_found, count(DISTINCT digits) AS numbers
+  FROM (SELECT * FROM d WHERE length(digits) BETWEEN 13 AND 19) WHERE {luhn_sql("digits")} GROUP BY ALL
+)
+SELECT m.share_name || '.' || m.schema_name || '.' || m.table_name AS qualified_name, m.location, c.column_name,
+  coalesce(ok.rows_found, 0) AS exposed_rows, coalesce(ok.numbers, 0) AS distinct_numbers
+FROM (SELECT DISTINCT * FROM share_manifest WHERE format = 'parquet') m
+JOIN (SELECT DISTINCT location, column_name FROM texts) c ON c.location = m.location
+LEFT JOIN ok ON ok.location = c.location AND ok.column_name = c.column_name
+"""

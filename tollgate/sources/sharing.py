@@ -9,10 +9,12 @@ the recipient reach the file scan instead of a local copy.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tollgate.functions.cards import leaked_numbers
+from tollgate.sources.files import names_in
 
 NAME_COLUMNS = ["share_name", "schema_name", "table_name"]
 READABLE_FORMAT = "parquet"
@@ -47,16 +49,20 @@ def parse_url(url: str) -> tuple[str, str, str]:
 
 
 def data_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-level entry names (files or folders) of the data folder, from a distributed listing."""
-    root = data_dir.rstrip("/")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path")
-    )
-    entry = F.regexp_extract("path", re.escape(root) + "/([^/]+)", 1)
-    return listing.select(entry.alias("location")).where(F.col("location") != "").distinct()
+    """Names of the files and folders in the data folder."""
+    return spark.createDataFrame([(name,) for name in names_in(spark, data_dir)], "location string")
+
+
+def readable(spark: SparkSession, manifest: DataFrame, data_dir: str) -> DataFrame:
+    """Distinct manifest rows that recipients can read: Parquet tables whose file exists."""
+    entries = manifest.select(*NAME_COLUMNS, "location", "format").distinct()
+    return entries.where(F.col("format") == READABLE_FORMAT).join(data_files(spark, data_dir), "location", "left_semi")
+
+
+def shared_files(spark: SparkSession, manifest: DataFrame, data_dir: str) -> dict[str, DataFrame]:
+    """A scan of each different file behind the readable rows of the manifest, by location."""
+    rows = readable(spark, manifest, data_dir).select("location").distinct().collect()
+    return {name: spark.read.parquet(f"{data_dir.rstrip('/')}/{name}") for name in sorted(r[0] for r in rows)}
 
 
 def resolve(manifest: DataFrame, share: str, schema: str, table: str) -> tuple[str, str]:
@@ -127,29 +133,40 @@ def audit(manifest: DataFrame, files: DataFrame) -> DataFrame:
 def row_counts(spark: SparkSession, manifest: DataFrame, data_dir: str, profile: str = "") -> DataFrame:
     """Rows each listed shared table would deliver, NULL when its entry cannot be read.
 
-    All readable files are counted in one scan that reads no data columns,
-    only each row's source file.
+    Counting reads no columns, only what the files say of themselves.
     """
     listed = list_tables(manifest, profile).select(*NAME_COLUMNS, "qualified_name")
-    entries = manifest.select(*NAME_COLUMNS, "location", "format").distinct()
-    files = data_files(spark, data_dir)
-    readable = (
-        entries.where(F.col("location").isNotNull() & (F.col("format") == READABLE_FORMAT))
-        .join(files, "location", "left_semi")
-    )
-    locations = sorted({r[0] for r in readable.select("location").distinct().collect()})
-    root = data_dir.rstrip("/")
-    if locations:
-        scanned = spark.read.parquet(*[f"{root}/{loc}" for loc in locations]).select(
-            F.regexp_extract(F.col("_metadata.file_path"), re.escape(root) + "/([^/]+)", 1).alias("location")
-        )
-        counts = scanned.groupBy("location").agg(F.count(F.lit(1)).alias("_rows"))
-    else:
-        counts = spark.createDataFrame([], "location string, _rows bigint")
-    per_entry = readable.join(counts, "location", "left").select(
-        *NAME_COLUMNS, F.coalesce("_rows", F.lit(0)).alias("_rows")
-    )
+    counts = spark.createDataFrame([], "location string, _rows bigint")
+    for name, rows in shared_files(spark, manifest, data_dir).items():
+        counts = counts.union(rows.agg(F.count("*")).select(F.lit(name), F.col("count(1)")))
+    per_entry = readable(spark, manifest, data_dir).join(counts, "location").select(*NAME_COLUMNS, "_rows")
     per_table = per_entry.groupBy(*NAME_COLUMNS).agg(F.max("_rows").alias("_rows"))
     return listed.join(per_table, NAME_COLUMNS, "left").select(
         "qualified_name", F.col("_rows").cast("bigint").alias("row_count")
     )
+
+
+def card_number_exposure(spark: SparkSession, manifest: DataFrame, data_dir: str) -> DataFrame:
+    """Per readable manifest row and text column of its table: rows and different card numbers in clear.
+
+    The columns come from each file's schema, and one scan of a file looks through
+    all of them. Only rows with a number leave the scan.
+    """
+    found = columns = None
+    for name, rows in shared_files(spark, manifest, data_dir).items():
+        texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+        if not texts:
+            continue
+        each = F.array(*[F.struct(F.lit(c).alias("column_name"), leaked_numbers(F.col(f"`{c}`")).alias("numbers")) for c in texts])
+        hits = rows.select(F.lit(name).alias("location"), F.inline(each)).where(F.size("numbers") > 0)
+        listed = spark.createDataFrame([(name, c) for c in texts], "location string, column_name string")
+        found, columns = (hits, listed) if found is None else (found.union(hits), columns.union(listed))
+    if found is None:
+        return spark.createDataFrame([], "qualified_name string, location string, column_name string, exposed_rows bigint, distinct_numbers bigint")
+    # A row's first number stands for the row.
+    numbers = found.select("location", "column_name", F.posexplode("numbers").alias("place", "number"))
+    counts = numbers.groupBy("location", "column_name").agg(
+        F.count_if(F.col("place") == 0).alias("exposed_rows"), F.count_distinct("number").alias("distinct_numbers"))
+    return (readable(spark, manifest, data_dir).join(columns, "location").join(counts, ["location", "column_name"], "left")
+            .select(qualified_name().alias("qualified_name"), "location", "column_name",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("exposed_rows", "distinct_numbers")]))

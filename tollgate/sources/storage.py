@@ -14,11 +14,12 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tollgate.sources.files import names_in
+
 BATCH_COLUMN = "ingest_batch"
 INITIAL_BATCH = "initial"
 
@@ -117,14 +118,11 @@ class BatchTable:
         self.path = path.rstrip("/")
 
     def _state(self) -> dict | None:
-        """The newest state, or None where the table was never written."""
-        try:
-            states = [json.loads(r[0]) for r in self.spark.read.text(f"{self.path}/_states/*").collect()]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return max(states, key=lambda s: s["number"], default=None)
+        """The newest state, or None where the table was never written. Older ones are listed but not read."""
+        for number in reversed(names_in(self.spark, f"{self.path}/_states")):
+            if state := self.spark.read.text(f"{self.path}/_states/{number}").first():  # a write under way has no rows yet
+                return json.loads(state[0])
+        return None
 
     def _known_state(self) -> dict:
         state = self._state()
@@ -156,14 +154,15 @@ class BatchTable:
         table.overwrite(df)
         return table
 
-    def read(self, with_batch: bool = False) -> DataFrame:
-        """The table's rows in declared column order (plus the batch id when asked)."""
+    def read(self, with_batch: bool = False, only: list[str] | None = None) -> DataFrame:
+        """The table's rows in declared column order (plus the batch id when asked), or those of some batches ``only``."""
         state = self._known_state()
         schema = T.StructType.fromJson(state["schema"])
-        if not state["batches"]:
+        folders = [f for b, f in state["batches"].items() if only is None or b in only]
+        if not folders:
             full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())] * with_batch)
             return self.spark.createDataFrame([], full)
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in state["batches"].values()))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
         if not with_batch:
             return rows
         folder = F.regexp_extract("_metadata.file_path", r"/(rows-[0-9a-f]{32})/", 1)
