@@ -130,3 +130,31 @@ def test_an_unknown_suite_leaves_the_history_alone(spark, sf0001, tmp_path):
     with pytest.raises(ValueError, match="trips_fares"):
         q.checkpoint_run_summary(spark, str(tmp_path), str(tmp_path / "history"))
     assert not q.BatchTable(spark, str(tmp_path / "history")).exists()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_monthly_shift_within_its_bounds(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    trips = pd.read_parquet(f"{d}/taxi_trips.parquet")
+    months = pd.to_datetime(trips.pickup_ts, utc=True).dt.strftime("%Y-%m-01")
+    got = {(r[0], str(r[1])): r[2:] for r in tp.trips_monthly_value_shift(spark, d).collect()}
+    expected = 0
+    for column in tp.SHIFT_MEASURES:
+        before = None
+        for month, values in trips[column].groupby(months):
+            v = np.sort(values.dropna().to_numpy())
+            if not len(v):
+                continue
+            expected += 1
+            n, median, p95, shift = got[column, month]
+            assert n == len(v)
+            for p, q in ((0.5, median), (0.95, p95)):
+                assert q in v and (v < q).mean() <= p + 0.005 and (v <= q).mean() >= p - 0.005
+            if before is None:
+                assert shift is None
+            else:
+                x = np.concatenate([v, before])
+                exact = np.abs(np.searchsorted(v, x, "right") / len(v) - np.searchsorted(before, x, "right") / len(before)).max()
+                assert abs(shift - exact) <= 0.02
+            before = v
+    assert len(got) == expected

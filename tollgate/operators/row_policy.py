@@ -297,7 +297,8 @@ def rules_by_cell(rules: DataFrame, cells: DataFrame, levels: Mapping[str, str]
 
     ``cells`` holds one row per combination of the policy columns with its ``cell``.
     """
-    everywhere = rules.where(F.col(LEVEL) == all_rows_level).join(cells.select("cell"))
+    every = cells.select(F.collect_list("cell")).scalar()
+    everywhere = rules.where(F.col(LEVEL) == all_rows_level).withColumn("cell", F.explode(every))
     for level, column in levels.items():
         mine = rules.where(F.col(LEVEL) == level)
         everywhere = everywhere.union(mine.join(cells.select("cell", F.col(column).alias("_value")), F.col(VALUE) == F.col("_value")).drop("_value"))

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.functions.timefmt import hours_between
+from tollgate.functions.timefmt import hours_between, utc_date
+from tollgate.operators import value_sketches as vs
+from tollgate.session import results_path
+from tollgate.sources.storage import BatchTable
 from tollgate.sources.tables import Tables
 
 NUMERIC_TRIP_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount"]
@@ -238,3 +241,17 @@ SELECT source_file, CAST(count(DISTINCT trip_id) AS BIGINT) AS trips,
   max((epoch_us(ingest_ts) - epoch_us(pickup_ts)) / 3600000000.0) AS max_delay_hours
 FROM taxi_trips GROUP BY source_file
 """
+
+
+SHIFT_MEASURES = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
+
+
+def trips_monthly_value_shift(spark: SparkSession, data_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Median, 95th percentile and shift of each trip measure by month, from summaries stored per pickup day."""
+    daily = vs.summaries(Tables(spark, data_dir).taxi_trips, SHIFT_MEASURES, utc_date(F.col("pickup_ts")))
+    table = BatchTable(spark, summaries_path or results_path(spark, data_dir, "daily_trip_summaries"))
+    table.overwrite(daily)
+    months = vs.merged(table.read(), F.trunc("day", "month").alias("month"))
+    return vs.shifts(months, "month").select(
+        "column_name", "month", "value_count", vs.quantile(0.5).alias("median"), vs.quantile(0.95).alias("p95"), "shift"
+    )
