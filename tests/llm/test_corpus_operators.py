@@ -285,3 +285,35 @@ def test_pipeline_keeps_columns_and_drops_what_it_rejects(spark, sf0001):
         kept = stage(spark, docs, sf0001)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, sf0001).columns == ["doc_id", "n_tokens", "ids", "restored"]
+
+
+def test_articles_inside_marked_elements_are_kept(spark):
+    article = "<article><h1>Head {0}</h1><p>First part of {0}</p><p>Second part of {0}</p></article>"
+    wrapped = ['<body class="single-post has-sidebar">{}</body>', '<body><svg class="icon"/>{}</body>', "<body><form>{}</form></body>",
+               '<body><div class="share-prices">{}</div></body>', '<body><div class="page-header">{}</div><div class="ad">Buy</div></body>']
+    rows = spark.createDataFrame([(i, f"http://h{i}/", w.format(article.format(i)), 1, 2) for i, w in enumerate(wrapped)],
+                                 "page_id long, url string, html string, host int, layout int")
+    assert {r.page_id: r.text for r in wrapper.main_text(rows).collect()} == {i: f"Head {i}\n\nFirst part of {i}\n\nSecond part of {i}" for i in range(len(wrapped))}
+
+
+def texts_in_common(a, b) -> int:
+    """Most equal texts that a matching of two trees can pair, keeping tags, order and levels, by trying all pairs of children."""
+    if a.tag != b.tag:
+        return 0
+    best = np.zeros((len(a.children) + 1, len(b.children) + 1), int)
+    for i, x in enumerate(a.children):
+        for j, y in enumerate(b.children):
+            best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + texts_in_common(x, y))
+    return int(not a.tag and a.hash == b.hash) + int(best[-1, -1])
+
+
+def test_alignment_pairs_as_many_texts_as_full_matching():
+    rng = random.Random(4)
+    tree = lambda page: wrapper.Tree.build(*wrapper.flat(wrapper.parse(page))[:3])
+    block = lambda: rng.choice(["<p>{}</p>", "<div><p>{}</p></div>", "<ul><li>{}</li></ul>"]).format(rng.randrange(10**9))
+    some = lambda: "".join(block() for _ in range(rng.randrange(6)))
+    for _ in range(200):
+        site = [f"<div><b>Site</b> {i}</div>" for i in range(3)]
+        one, other = (tree(f"<body>{site[0]}{some()}<section>{some()}{site[1]}{some()}</section>{some()}{site[2]}</body>") for _ in range(2))
+        kept = [i for i in wrapper.align(one, other) if i >= 0]
+        assert kept == sorted(kept) and len(kept) == texts_in_common(one, other) == 3
