@@ -317,3 +317,24 @@ def test_alignment_pairs_as_many_texts_as_full_matching():
         one, other = (tree(f"<body>{site[0]}{some()}<section>{some()}{site[1]}{some()}</section>{some()}{site[2]}</body>") for _ in range(2))
         kept = [i for i in wrapper.align(one, other) if i >= 0]
         assert kept == sorted(kept) and len(kept) == texts_in_common(one, other) == 3
+
+
+def test_tiny_items_are_leaks_as_whole_words(spark):
+    items = [(1, "Blue Whale."), (2, "42"), (3, "é x"), (4, "blue")]
+    texts = ["it was a blue\nwhale. Yes", "the answer is 42!", "421 or 142", "é x", "aé x", "BLUE", "bluebell", None]
+    rows = decontaminate.leaks(spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, item_id string"),
+                               spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in rows.collect()} == {(0, 1), (0, 4), (1, 2), (3, 3), (5, 4)}
+
+
+def test_repeated_characters_take_little_memory():
+    import resource
+    import time
+
+    rule = "| a | b |\n" + "-" * 100 + "\nsome more text below the rule, and then the end of this item"
+    index, words = decontaminate.WindowIndex([(1, rule), (2, "=-" * 60)]), "plain words here "
+    text = (words + "-" * 1_000_000 + words + "=-" * 200_000 + words + " " * 300_000 + rule + words).encode()
+    before, began = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss, time.time()
+    found = index.search(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert {index.items[w] for _, w in found} == {1, 2} and len(found) == len(index.windows)
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 300_000 and time.time() - began < 30

@@ -6,7 +6,8 @@ diagonals at most ``k`` apart (the q-gram lemma). Shared q-grams are counted in
 overlapping bands of diagonals; bands that reach the bound are aligned.
 
 Short windows start so closely that every passage of ``PASSAGE`` bytes, about a dozen
-words, holds a whole one. Long windows allow more edits in one place.
+words, holds a whole one. Long windows allow more edits in one place. Items too short
+for a q-gram are looked up as whole words.
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ SHORT_WINDOW, WINDOW = 60, 100
 STEPS = {SHORT_WINDOW: PASSAGE - SHORT_WINDOW + 1, WINDOW: 50}
 #: Edits allowed per character of a window.
 EDITS = 0.06
-#: Items shorter than this share too few q-grams for the bound; they must occur as they are.
-SHORT = 48
 #: Benchmark text in one index. Larger benchmarks are searched in parts.
 INDEX_BYTES = 2 << 20
 _BLOCK, _BAND = 1 << 19, 8
+#: Shared q-grams held at once. Blocks of text with more are split.
+_MOST_SHARED = 1 << 21
+#: Texts that repeat with such a period are searched near both ends of the repetition only.
+_PERIODS = range(1, 9)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,6 +47,30 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return tb.mix(d[: len(data) - Q + 1] * _FACTOR + c[8:]) | np.uint64(1)
 
 
+def _inside_repetition(gram: np.ndarray) -> np.ndarray:
+    """Positions deep inside a repeated pattern, such as a line of dashes.
+
+    What matches there matches near an end of the repetition too.
+    """
+    deep, far = np.zeros(len(gram), bool), 2 * WINDOW
+    for period in _PERIODS:
+        same = np.concatenate([[0], np.cumsum(gram[period:] == gram[:-period])])
+        if len(same) > 2 * far:
+            deep[far : far + len(same) - 2 * far] |= same[2 * far :] - same[: -2 * far] == 2 * far
+    return deep
+
+
+def _starts_of(word: bytes, data: bytes) -> list[int]:
+    """Where ``word`` stands in ``data`` between other characters than letters and digits."""
+    out, at = [], data.find(word)
+    while at >= 0:
+        around = data[max(0, at - 1) : at] + data[at + len(word) : at + len(word) + 1]
+        if not any(c > 127 or chr(c).isalnum() for c in around):
+            out.append(at)
+        at = data.find(word, at + 1)
+    return out
+
+
 def normal(data: np.ndarray) -> np.ndarray:
     """Lower-case A-Z, and white space as blanks."""
     return np.where(tb.WHITE[data], np.uint8(32), tb.folded(data))
@@ -74,9 +101,12 @@ class WindowIndex:
 
     def __init__(self, items: list[tuple]):
         self.items, self.windows, grams, owners, places = [], [], [], [], []
+        self.words: dict[int, dict[bytes, list]] = {}
         for item, text in items:
             data = normal(np.frombuffer((text or "").strip().encode(), np.uint8))
             if len(data) < Q:
+                if len(data):
+                    self.words.setdefault(len(data), {}).setdefault(data.tobytes(), []).append(item)
                 continue
             spans = set()
             for size, step in STEPS.items():
@@ -90,8 +120,9 @@ class WindowIndex:
                 self.items.append(item)
                 self.windows.append(part.tobytes())
         size = np.array([len(w) for w in self.windows], np.int64)
-        self.edits = np.where(size >= SHORT, (EDITS * size).astype(np.int64), 0)
-        self.least = np.maximum(1, size + 1 - Q * (self.edits + 1))
+        # Short windows allow as many edits as still leave a q-gram in common.
+        self.edits = np.minimum((EDITS * size).astype(np.int64), size // Q - 1)
+        self.least = size + 1 - Q * (self.edits + 1)
         gram = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(gram, kind="stable")
         keys, self.first, self.n = np.unique(gram[order], return_index=True, return_counts=True)
@@ -107,15 +138,20 @@ class WindowIndex:
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         if not self.windows:
             return found
-        for at in range(0, len(data), _BLOCK):
-            part = normal(data[at : at + _BLOCK + 2 * WINDOW])
+        blocks = [(at, _BLOCK) for at in range(0, len(data), _BLOCK)]
+        while blocks:
+            at, length = blocks.pop()
+            part = normal(data[at : at + length + 2 * WINDOW])
             if len(part) < Q:
-                break
+                continue
             gram = _grams(part)
-            hit = np.flatnonzero(self.maybe[gram >> np.uint64(43)])
+            hit = np.flatnonzero(self.maybe[gram >> np.uint64(43)] & ~_inside_repetition(gram))
             number = self.table.find(gram[hit])
             hit, number = hit[number >= 0], number[number >= 0]
             n = self.n[number]
+            if n.sum() > _MOST_SHARED and length > 4 * WINDOW:
+                blocks += [(at, length // 2), (at + length // 2, length - length // 2)]
+                continue
             each = np.repeat(self.first[number] - np.cumsum(n) + n, n) + np.arange(n.sum())
             window, diagonal = self.owner[each], np.repeat(hit, n) - self.place[each] + WINDOW
             band = diagonal // _BAND
@@ -135,11 +171,33 @@ class WindowIndex:
                         found[doc, w] = cost, a - int(offsets[doc]), b - int(offsets[doc])
         return found
 
+    def search_words(self, data: np.ndarray, offsets: np.ndarray) -> dict[tuple, tuple[int, int, int]]:
+        """First place of each item that is shorter than a q-gram, by text and item."""
+        found: dict[tuple, tuple[int, int, int]] = {}
+        if not self.words:
+            return found
+        plain = normal(data)
+        for length, words in self.words.items():
+            if len(plain) < length:
+                continue
+            # A number for the bytes from each position picks the few places worth comparing.
+            number = lambda b: sum((b[k : len(b) - length + k + 1].astype(np.uint64) * _FACTOR ** np.uint64(k + 1) for k in range(length)), np.uint64(0))
+            wanted = np.unique(np.concatenate([number(np.frombuffer(w, np.uint8)) for w in words]))
+            for at in np.flatnonzero(np.isin(number(plain), wanted)).tolist():
+                doc = int(np.searchsorted(offsets, at, side="right")) - 1
+                a, b = int(offsets[doc]), int(offsets[doc + 1])
+                word = plain[at : min(at + length, b)].tobytes()
+                if word in words and (doc, words[word][0]) not in found and _starts_of(word, plain[max(a, at - 1) : min(at + length + 1, b)].tobytes()):
+                    found |= {(doc, item): (0, at - a, at - a + length) for item in words[word]}
+        return found
+
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a passage of a benchmark item: one row for each document and item.
 
-    Any ``PASSAGE`` bytes of an item are such a passage, and so are shorter items as a whole.
+    Any ``PASSAGE`` bytes of an item are such a passage, and so are shorter items as a whole;
+    those of under ``Q`` bytes must stand as whole words.
+    Further columns are ignored. Rows that repeat an id count as one document.
     ``edits`` are those of the closest window, ``first_byte`` and ``last_byte`` bound the
     matching region. Null or empty texts and items match nothing. Case and the kind of
     white space don't matter.
@@ -162,6 +220,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for (doc, w), match in windows.search(data, offsets).items():
                     key = doc, windows.items[w]
                     rows[key] = min(rows.get(key, match), match)
+                for key, match in windows.search_words(data, offsets).items():
+                    rows[key] = min(rows.get(key, match), match)
                 if rows:
                     ids = batch.column("doc_id").take(pa.array([d for d, _ in rows]))
                     yield pa.RecordBatch.from_arrays([ids, pa.array([i for _, i in rows]), *(pa.array([m[k] for m in rows.values()], pa.int64()) for k in range(3))], names)
