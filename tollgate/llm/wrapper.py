@@ -276,7 +276,11 @@ def references(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def aligned(rows: DataFrame) -> DataFrame:
-    """Each page's texts with the ``places`` in its reference where they stand unchanged."""
+    """Each page's texts with the ``places`` in its reference where they stand unchanged.
+
+    This is computed where it is read, once to learn templates and once to apply
+    them, since a stored copy would hold all texts a second time.
+    """
     trees, used = references(rows)
     names = ["page_id", "url", "host", "content", "reference", "texts", "places"]
 
@@ -298,7 +302,7 @@ def aligned(rows: DataFrame) -> DataFrame:
 
     kind = rows.schema["page_id"].dataType.simpleString()
     both = rows.join(used, ["host", "layout"], "left").join(trees, ["host", "reference"], "left")
-    return stored(both.mapInArrow(align_all, f"page_id {kind}, url string, host string, content long, reference long, texts array<string>, places array<int>"), "aligned-pages")
+    return both.mapInArrow(align_all, f"page_id {kind}, url string, host string, content long, reference long, texts array<string>, places array<int>")
 
 
 def templates(pages: DataFrame) -> DataFrame:
