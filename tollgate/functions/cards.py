@@ -45,13 +45,20 @@ def card_issue(number: Column) -> Column:
     )
 
 
+def _is_number(digits: Column) -> Column:
+    return (F.length(digits) >= MIN_DIGITS) & (F.length(digits) <= MAX_DIGITS) & luhn_valid(digits)
+
+
 def leaked_numbers(text: Column) -> Column:
     """Digit runs in ``text`` that have a card number's length and pass the Luhn check, as digits."""
-    runs = F.transform(F.regexp_extract_all(text, F.lit(DIGIT_RUN), 0), normalized)
-    return F.filter(
-        runs,
-        lambda d: (F.length(d) >= MIN_DIGITS) & (F.length(d) <= MAX_DIGITS) & luhn_valid(d),
-    )
+    return F.filter(F.transform(F.regexp_extract_all(text, F.lit(DIGIT_RUN), 0), normalized), _is_number)
+
+
+def redacted(text: Column) -> Column:
+    """The text with the mask in place of each card number, separators between its digits included."""
+    runs = F.transform(F.regexp_extract_all(text, F.lit(DIGIT_RUN), 0), lambda r: F.when(_is_number(normalized(r)), F.lit(MASK)).otherwise(r))
+    between = F.split(text, DIGIT_RUN, -1)
+    return F.array_join(F.zip_with(between, runs, lambda b, r: F.concat(b, F.coalesce(r, F.lit("")))), "")
 
 
 def masked(value: Column, visible: Column) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.operators import expectations as ex
 from tollgate.sources.storage import BatchTable
 
 # Schema issues that reject a whole file under strict enforcement.
@@ -130,3 +131,32 @@ def changed_columns(parsed: DataFrame, stored: DataFrame, key: str, compared: li
     return parsed.join(one, key).select(
         "file_name", "line_no", key, F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("changed_columns")
     )
+
+
+def folder_verdicts(folders: DataFrame, rows: DataFrame, checks: list[ex.Expectation], most_unexpected: float) -> DataFrame:
+    """Per landed folder its rows, the positions of its failed checks and whether it may be published.
+
+    All folders are checked in one grouped pass. A folder without rows fails nothing.
+    """
+    results = ex.validate(rows, checks, by=["folder"])
+    failed = F.when(F.col("unexpected_percent") > F.lit(most_unexpected), F.col("position"))
+    judged = results.groupBy("folder").agg(F.max("element_count").alias("_rows"), F.array_sort(F.collect_list(failed)).alias("_failed"))
+    failed = F.coalesce("_failed", F.array().cast("array<int>"))
+    return folders.join(judged, "folder", "left").select(
+        "folder", F.coalesce("_rows", F.lit(0)).cast("bigint").alias("row_count"), failed.alias("failed_checks"), (F.size(failed) == 0).alias("published")
+    )
+
+
+def append_folders(target: BatchTable, rows: DataFrame, verdicts: DataFrame, columns: list[str]) -> None:
+    """Append all rows of the folders that passed and are not in the target yet.
+
+    Rows and folder records become visible at once, so a folder is added whole or not
+    at all, and never twice.
+    """
+    seen = target.ingested()
+    passed = verdicts.where("published").select(F.col("folder").alias("file_name"))
+    fresh = passed if seen is None else passed.join(seen.select("file_name"), "file_name", "left_anti")
+    batch = batch_id_of(fresh)
+    if batch is not None:
+        new = rows.join(fresh.withColumnRenamed("file_name", "folder"), "folder", "left_semi")
+        target.append(new.select(*columns), batch, ingested=fresh)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.operators import expectations as ex
 from tollgate.operators import ingest as ig
-from tollgate.session import results_path, run_path
+from tollgate.session import materialize, results_path, run_path
 from tollgate.sources import csv_lines as cl
 from tollgate.sources.storage import BatchTable, write_quarantine
 from tollgate.sources.tables import Tables
@@ -274,3 +275,49 @@ SELECT g.file_name, g.line_no, g.row_id,
   ], lambda x: x IS NOT NULL) AS changed_columns
 FROM good g JOIN (SELECT DISTINCT * FROM silver_payments) s ON s.row_id = g.row_id
 """
+
+
+def payments_audited_publish(
+    spark: SparkSession, data_dir: str, most_unexpected: float = 5.0, target_path: str | None = None, held_path: str | None = None
+) -> DataFrame:
+    """Landed folders of payment files, each added whole to the target table only if it passes the saved payments suite.
+
+    A check fails with more than ``most_unexpected`` percent unexpected values. By default the
+    target is kept for the data folder, so that a later run skips what is already published.
+    Held-back rows lie in a table of their own, with the positions of their failed checks.
+    """
+    t = Tables(spark, data_dir)
+    target = _target(spark, t, target_path or results_path(spark, data_dir, "audited_payments"))
+    folder = F.regexp_extract("file_name", "(?s)^(.*)/", 1).alias("folder")
+    rows = materialize(_parse(t)[0].select(folder, *TARGET_COLUMNS))
+    checks = ex.load_suite(t.expectation_suites, "payments_silver")
+    verdicts = ig.folder_verdicts(t.payment_csv_lines.select(folder).distinct(), rows, checks, most_unexpected)
+    verdicts = materialize(verdicts)
+    ig.append_folders(target, rows, verdicts, TARGET_COLUMNS)
+    held = rows.join(verdicts.where(~F.col("published")).select("folder", "failed_checks"), "folder")
+    write_quarantine(spark, held, held_path or results_path(spark, data_dir, "held_payments"))
+    return verdicts
+
+
+PAYMENTS_AUDITED_PUBLISH_SQL = _PARSE_CTE + """,
+batch AS (SELECT regexp_extract(file_name, '^(.*)/', 1, 's') AS folder, * FROM good),
+s AS (SELECT DISTINCT * FROM expectation_suites WHERE suite_name = 'payments_silver'),
+long AS (
+  SELECT folder, 'row_id' AS column_name, row_id IS NULL AS missing, CAST(row_id AS DOUBLE) AS v FROM batch
+  UNION ALL SELECT folder, 'date_transaction', date_transaction IS NULL, NULL FROM batch
+  UNION ALL SELECT folder, 'paid_amount', paid_amount IS NULL, paid_amount FROM batch
+  UNION ALL SELECT folder, 'funded_amount', funded_amount IS NULL, funded_amount FROM batch
+  UNION ALL SELECT folder, 'status', status IS NULL, NULL FROM batch
+),
+failed AS (
+  SELECT l.folder, s.position FROM long l JOIN s ON s.column_name = l.column_name
+  GROUP BY l.folder, s.position, s.expectation
+  HAVING CASE WHEN s.expectation = 'expect_column_values_to_not_be_null' THEN 100.0 * count(*) FILTER (WHERE l.missing) / count(*)
+    ELSE 100.0 * count(*) FILTER (WHERE NOT l.missing AND (isnan(l.v) OR coalesce(l.v < s.min_value, false)
+      OR coalesce(l.v > s.max_value, false))) / nullif(count(*) FILTER (WHERE NOT l.missing), 0) END > 5
+)
+SELECT f.folder, (SELECT count(*) FROM batch b WHERE b.folder = f.folder) AS row_count,
+  coalesce((SELECT list(CAST(position AS INTEGER) ORDER BY position) FROM failed x WHERE x.folder = f.folder), []) AS failed_checks,
+  NOT EXISTS (SELECT 1 FROM failed x WHERE x.folder = f.folder) AS published
+FROM (SELECT DISTINCT regexp_extract(file_name, '^(.*)/', 1, 's') AS folder FROM payment_csv_lines) f
+"""

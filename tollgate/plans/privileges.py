@@ -542,3 +542,45 @@ FROM m a
 WHERE a.held AND NOT coalesce((SELECT arg_max(b.held, b.issued_ts) FROM m b WHERE b.principal = a.principal AND b.effect = a.effect
   AND b.privilege = a.privilege AND b.object_key = a.object_key AND b.issued_ts < a.issued_ts), false)
 """
+
+
+def redundant_privilege_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries that could each be removed without changing what anyone can read or modify, for clean-ups before an audit."""
+    t = Tables(spark, data_dir)
+    return pv.redundant_entries(t.memberships, t.principals, entries(spark, data_dir), t.securables)
+
+
+REDUNDANT_PRIVILEGE_ENTRIES_SQL = (
+    "WITH RECURSIVE " + _entries_sql() + "," + _ANCESTRY_CTE + ",\n"
+    + "u AS (SELECT principal_name AS name FROM principals WHERE kind = 'USER'),"
+    + _SUBJECT_SQL
+    + """,
+scoped AS (
+  SELECT row_number() OVER () AS id, * FROM entries
+  WHERE privilege IN ('USAGE', 'SELECT', 'MODIFY') AND object_type IN ('CATALOG', 'DATABASE', 'TABLE', 'VIEW')
+),
+hits AS (
+  SELECT j.username, o.object_key, e.privilege, count(*) FILTER (WHERE e.effect = 'DENY') AS denies, count(*) FILTER (WHERE e.effect = 'GRANT') AS grants,
+    max(e.id) FILTER (WHERE e.effect = 'DENY') AS a_deny, max(e.id) FILTER (WHERE e.effect = 'GRANT') AS a_grant
+  FROM subj j JOIN scoped e ON e.principal = j.principal AND e.privilege <> 'USAGE'
+  JOIN anc a ON a.ancestor_key = e.object_key JOIN objs o ON o.object_key = a.object_key
+  GROUP BY ALL
+),
+usages AS (
+  SELECT j.username, e.object_key AS db, count(*) FILTER (WHERE e.effect = 'DENY') AS denies, count(*) FILTER (WHERE e.effect = 'GRANT') AS grants,
+    max(e.id) FILTER (WHERE e.effect = 'DENY') AS a_deny, max(e.id) FILTER (WHERE e.effect = 'GRANT') AS a_grant
+  FROM subj j JOIN scoped e ON e.principal = j.principal AND e.privilege = 'USAGE'
+  GROUP BY ALL
+),
+open AS (SELECT DISTINCT h.username, d.db FROM hits h JOIN dbof d ON d.object_key = h.object_key WHERE h.denies = 0 AND h.grants > 0),
+needed AS (
+  SELECT a_deny AS id FROM hits WHERE denies = 1
+  UNION SELECT a_grant FROM hits WHERE denies = 0 AND grants = 1
+  UNION SELECT a_deny FROM usages JOIN open USING (username, db) WHERE denies = 1 AND grants > 0
+  UNION SELECT a_grant FROM usages JOIN open USING (username, db) WHERE denies = 0 AND grants = 1
+)
+SELECT principal, effect, privilege, object_type, object_key,
+  (SELECT count(*) FROM subj j WHERE j.principal = e.principal) AS user_count
+FROM scoped e WHERE id NOT IN (SELECT id FROM needed)
+"""
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.plans.cards import luhn_sql
+from tollgate.session import results_path
 from tollgate.sources import sharing as sg
 from tollgate.sources.tables import Tables
 
@@ -121,3 +122,9 @@ FROM (SELECT DISTINCT * FROM share_manifest WHERE format = 'parquet') m
 JOIN (SELECT DISTINCT location, column_name FROM texts) c ON c.location = m.location
 LEFT JOIN ok ON ok.location = c.location AND ok.column_name = c.column_name
 """
+
+
+def publish_redacted_shares(spark: SparkSession, data_dir: str, published_root: str | None = None) -> DataFrame:
+    """Copies of the shared tables with every card number blotted out, and the texts this changed."""
+    root = published_root or results_path(spark, data_dir, "published_shares")
+    return sg.publish_redacted(spark, Tables(spark, data_dir).share_manifest, data_dir, root)

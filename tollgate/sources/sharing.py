@@ -9,12 +9,15 @@ the recipient reach the file scan instead of a local copy.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgate.functions.cards import leaked_numbers
+from tollgate.functions.cards import MASK, leaked_numbers, redacted
 from tollgate.sources.files import names_in
+from tollgate.sources.storage import BatchTable
 
 NAME_COLUMNS = ["share_name", "schema_name", "table_name"]
 READABLE_FORMAT = "parquet"
@@ -170,3 +173,43 @@ def card_number_exposure(spark: SparkSession, manifest: DataFrame, data_dir: str
     return (readable(spark, manifest, data_dir).join(columns, "location").join(counts, ["location", "column_name"], "left")
             .select(qualified_name().alias("qualified_name"), "location", "column_name",
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("exposed_rows", "distinct_numbers")]))
+
+
+CARD_COLUMN = "credit_card_number"
+
+
+def published_path(root: str, share: str, schema: str, table: str, location: str) -> str:
+    """Where the published copy of one manifest row is kept below ``root``."""
+    return "/".join([root.rstrip("/"), *(quote(part, safe="") for part in (share, schema, table, location))])
+
+
+def publish_redacted(spark: SparkSession, manifest: DataFrame, data_dir: str, root: str) -> DataFrame:
+    """Write a copy of the table behind each readable manifest row, without card numbers, below ``root``.
+
+    The card column is masked throughout, NULLs included; in other text columns only the
+    numbers are. Returns each different text that a replacement produced, with its rows.
+    Publishing again replaces the copies; readers of the older ones are not disturbed.
+    """
+    entries = readable(spark, manifest, data_dir)
+    listed = entries.select(*NAME_COLUMNS, "location").collect()
+    replaced = spark.createDataFrame([], "location string, column_name string, published_value string")
+    for name, rows in shared_files(spark, manifest, data_dir).items():
+        clean, changed = {}, []
+        for field in rows.schema.fields:
+            value = F.col(f"`{field.name}`")
+            if field.name == CARD_COLUMN:
+                clean[field.name], found = F.lit(MASK), F.lit(True)
+            elif isinstance(field.dataType, T.StringType):
+                found = F.size(leaked_numbers(value)) > 0
+                clean[field.name] = F.when(found, redacted(value)).otherwise(value)
+            else:
+                continue
+            changed.append(F.when(found, F.struct(F.lit(field.name).alias("column_name"), clean[field.name].alias("published_value"))))
+        copy = rows.select(*[clean.get(c, F.col(f"`{c}`")).alias(c) for c in rows.columns])
+        for entry in listed:
+            if entry["location"] == name:
+                BatchTable(spark, published_path(root, *entry)).overwrite(copy)
+        if changed:
+            replaced = replaced.union(rows.select(F.lit(name), F.inline(F.filter(F.array(*changed), lambda x: x.isNotNull()))))
+    counts = replaced.groupBy("location", "column_name", "published_value").agg(F.count("*").alias("row_count"))
+    return entries.join(counts, "location").select(qualified_name().alias("qualified_name"), "location", "column_name", "published_value", "row_count")
