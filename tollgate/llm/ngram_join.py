@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tollgate.llm import textbuf as tb
 from tollgate.llm.store import components, near, stored
+from tollgate.llm.units import drop_units
 
 SHINGLE_WORDS = 5
 THRESHOLD = 80  # per cent
@@ -45,6 +46,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Hashes of the shingles that recur most over all documents, sorted."""
 
     def count(batches):
+        drop_units()
         for batch in tb.slices(batches, "text", COUNTED_BYTES):
             found, n = np.unique(_shingles(batch, "text", size)[0], return_counts=True)
             often = n >= SLICE_COUNT
@@ -66,6 +68,7 @@ def signatures(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int = THRE
     bits = 64 * BITMAP_LONGS
 
     def sign(batches):
+        drop_units()
         late = frequent.value
         maybe = np.zeros(1 << 20, bool)
         maybe[late & np.uint64(len(maybe) - 1)] = True

@@ -224,3 +224,8 @@ def kept_units(key: tuple, encode: Callable[[], Callable], most: int = MOST_UNIT
             del _open[old]
         _open[key] = UnitTable(encode(), most, kind)
     return _open[key]
+
+
+def drop_units() -> None:
+    """Free the tables of this Python worker. Workers outlive jobs, so one that needs much memory starts with this."""
+    _open.clear()
