trip_violation_hotspots: add up rows of slices before shuffling them

Symptom: the search shuffled about ten times the size of the trips table, most of it while counting the rows of each slice.
Evidence: over 2 million trips, each combination of values was sent ten times to a join with the candidate slices before anything was added up: 14.8 million rows for slices of two columns, and as many for three.
Fix: each task adds up its rows by slice first, so a common slice costs one row per task. Up to 100,000 candidates go to the tasks as hashes, so other slices are dropped before the shuffle; more candidates are joined after the counts, without a broadcast.
Effect: at 1 GB of input CPU 1462 -> 831 s, shuffle 2.95 -> 1.55 GB, spill 0.04 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 976 -> 403 MB; at 6 GB of input CPU 8585 -> 3672 s, shuffle 39.60 -> 19.81 GB, spill 0.52 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 1075 -> 537 MB; with hot keys, at 1 GB of input CPU 1072 -> 736 s, shuffle 2.56 -> 1.43 GB, spill 0.01 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1178 -> 302 MB.

@@ -4,7 +4,7 @@ A slice is all rows that share given values in a few columns. The rows are first
 counted by all the columns together. Then slices of one column are searched, then of
 two, and so on. A slice's excess of unexpected rows is never greater than its number of
 unexpected rows allows, so slices with too few of them to reach the best found so far
-are left out before their rows are counted.
+are left out.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from tollgate.operators import expectations as ex
 from tollgate.session import materialize
 
 SLICE_SCHEMA = "position int, slice array<string>, element_count bigint, unexpected_count bigint, excess decimal(38,0)"
+# Hashes of so many slices, a few MB, can be sent to every task.
+MOST_SENT = 100_000
 
 
 def _product(a: Column, b: Column) -> Column:
@@ -29,6 +31,19 @@ def _labels(columns: list[str]) -> dict[str, Column]:
     return {c: F.coalesce(F.concat(F.lit(f"{c}="), F.col(c).cast("string")), F.lit(f"{c} IS NULL")) for c in columns}
 
 
+def _element_counts(cells: DataFrame, slices: list[Column], candidates: DataFrame) -> DataFrame:
+    """How many rows each of ``slices`` has, at least for those among ``candidates``.
+
+    Each task adds up its rows before they are shuffled, so large slices cost little.
+    If candidates are few, their hashes are sent to all tasks, which then leave out other slices.
+    """
+    rows = cells.select("_rows", F.explode(F.array(*slices)).alias("slice"))
+    if candidates.count() <= MOST_SENT:
+        hashes = candidates.select(F.xxhash64("slice").alias("_hash"))
+        rows = rows.withColumn("_hash", F.xxhash64("slice")).join(F.broadcast(hashes), "_hash", "left_semi")
+    return rows.groupBy("slice").agg(F.sum("_rows").alias("element_count"))
+
+
 def hotspots(df: DataFrame, checks: list[ex.Expectation], columns: list[str], most_columns: int = 3, most_slices: int = 20, times: int = 2) -> DataFrame:
     """Per check, the slices with the greatest excess of unexpected rows over their share, ranked.
 
@@ -58,8 +73,7 @@ def hotspots(df: DataFrame, checks: list[ex.Expectation], columns: list[str], mo
         possible = _product(F.col("unexpected_count"), F.col("_n") - F.col("_u"))
         candidates = materialize(unexpected.join(F.broadcast(totals), "position").join(F.broadcast(needed), "position", "left")
                                  .where(F.col("_needed").isNull() | (possible >= F.col("_needed"))))
-        sizes = (cells.select("_rows", F.explode(F.array(*slices.values())).alias("slice")).join(candidates.select("slice").distinct(), "slice", "left_semi")
-                 .groupBy("slice").agg(F.sum("_rows").alias("element_count")))
+        sizes = _element_counts(cells, list(slices.values()), candidates)
         found = candidates.join(sizes, "slice").withColumn("_share", _product(F.col("element_count"), F.col("_u"))).withColumn("_own", _product(F.col("unexpected_count"), F.col("_n")))
         found = found.where(F.col("_own") >= times * F.col("_share")).select("position", "slice", "element_count", "unexpected_count", (F.col("_own") - F.col("_share")).cast("decimal(38,0)").alias("excess"))
         order = Window.partitionBy("position").orderBy(F.desc("excess"), F.size("slice"), "slice")
