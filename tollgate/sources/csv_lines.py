payment_files_stream_ingest: read and judge landed lines less often

Symptom: each micro-batch of payment files scanned its lines seven times, and worked out the outcome of each file three times.
Evidence: over 450,450 lines the query read 5.03 million rows. The stage that types the lines ran twice for a micro-batch, on different executors, as its first use needed the typed lines in two places at once.
Fix: header lines and file outcomes are kept for the length of the micro-batch. Bad lines are quarantined before the append, which types all lines in one pass for everything that follows. A repeated micro-batch still replaces its own rows.
Effect: at 1 GB of input CPU 934 -> 874 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 7.91 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 237 -> 203 MB; at 6 GB of input CPU 2569 -> 2538 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 102.72 -> 44.51 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 238 -> 203 MB; with hot keys, at 1 GB of input CPU 870 -> 864 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 16.54 -> 7.83 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 237 -> 203 MB.

@@ -78,16 +78,21 @@ def _raw_name(name: str) -> str:
     return f"_raw_{name}"
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") == 1).select(
+        "file_name", header_names(strip_cr(F.col("line"))).alias("_header")
+    ).dropDuplicates(["file_name"])
+
+
+def split_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines joined to their file's header, split into fields.
 
     Returns file_name, line_no, line (unchanged), ``_header`` and ``_fields``;
     header lines and lines that are empty after removing a trailing CR are dropped.
+    ``headers`` are the files' first lines, where they are at hand.
     """
     cleaned = lines.withColumn("_clean", strip_cr(F.col("line")))
-    headers = cleaned.where(F.col("line_no") == 1).select(
-        "file_name", header_names(F.col("_clean")).alias("_header")
-    ).dropDuplicates(["file_name"])
+    headers = _headers(lines if headers is None else headers)
     data = cleaned.where((F.col("line_no") > 1) & (F.col("_clean") != ""))
     return data.join(headers, "file_name").select(
         "file_name", "line_no", "line", "_header", split_fields(F.col("_clean")).alias("_fields")
@@ -164,10 +169,7 @@ def file_schema_issues(lines: DataFrame, target: T.StructType, split: DataFrame
     type_names = {f.name: f.dataType.simpleString().upper() for f in target.fields}
     target_names = F.array(*[F.lit(n) for n in type_names])
     target_types = F.create_map(*[x for n, t in type_names.items() for x in (F.lit(n), F.lit(t))])
-    cleaned = lines.withColumn("_clean", strip_cr(F.col("line")))
-    headers = cleaned.where(F.col("line_no") == 1).select(
-        "file_name", header_names(F.col("_clean")).alias("_header")
-    ).dropDuplicates(["file_name"])
+    headers = _headers(lines)
     extra = headers.select(
         "file_name", F.explode(F.array_except("_header", target_names)).alias("column_name")
     ).select("file_name", "column_name", F.lit("extra").alias("issue"),

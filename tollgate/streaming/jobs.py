@@ -75,15 +75,18 @@ def payment_file_stream(
     columns = target_schema.fieldNames()
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        typed = cl.typed(cl.split_lines(batch)).persist()
+        headers = batch.where(F.col("line_no") == 1).persist()
+        typed = cl.typed(cl.split_lines(batch, headers)).persist()
+        issues = cl.file_schema_issues(headers, target_schema, split=typed)
+        outcomes = ig.file_outcomes(batch, typed, issues, ig.STRICT_REJECTS).persist()
         try:
             good, bad = cl.parsed_and_quarantined(typed)
-            issues = cl.file_schema_issues(batch, target_schema, split=typed)
-            outcomes = ig.file_outcomes(batch, typed, issues, ig.STRICT_REJECTS)
-            ig.append_files(target, good, outcomes, columns)
+            # This reads the typed lines once. A first use that reads them twice could type them twice.
             quarantine.append_or_create(bad, epoch_batch(epoch_id))
+            ig.append_files(target, good, outcomes, columns)
         finally:
-            typed.unpersist()
+            for kept in (outcomes, typed, headers):
+                kept.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
 
